@@ -126,11 +126,6 @@ def bar_ops_schema():
     )
 
 
-# DuckDB SQL for the final bar table: the batch definition over the whole
-# trades table.
-TRADE_BARS_STREAM_SQL = None  # filled below from the shared trade-bar SQL
-
-
 def trade_bars_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the trades table into the one-minute bar table and return the
     bar table once every available print is processed."""
@@ -154,6 +149,8 @@ def live_signal_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _trade_bars_stream_sql() -> str:
+    """DuckDB SQL for the final bar table: the batch definition over the
+    whole trades table."""
     from barwise.plans.bars import TRADE_BARS_SQL
 
     return (
