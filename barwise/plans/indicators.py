@@ -356,3 +356,31 @@ a AS (
 )
 SELECT coin, ts, CAST(CASE WHEN rn >= 10 THEN CASE WHEN body <= 0.1 * ar THEN 100 ELSE 0 END END AS INTEGER) AS doji
 FROM a"""
+
+
+# ---------------------------------------------------------------- candle patterns
+
+
+def candle_patterns_one_bar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Single-candle patterns (hammer, hanging man, marubozu, spinning top,
+    long and short lines, doji variants and others) as -100, 0 or 100."""
+    from barwise.operators import candles
+
+    return candles.patterns(clean_bars(spark, base_dir), candles.pattern_names({1}))
+
+
+def candle_patterns_two_bar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two-candle patterns (engulfing, harami, piercing, dark cloud, kicking,
+    counterattack, necks and others)."""
+    from barwise.operators import candles
+
+    return candles.patterns(clean_bars(spark, base_dir), candles.pattern_names({2}))
+
+
+def candle_patterns_multi_bar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Three- to five-candle patterns (stars, three soldiers and crows, three
+    methods, breakaway, hikkake and others); hikkake confirmations are
+    +-200."""
+    from barwise.operators import candles
+
+    return candles.patterns(clean_bars(spark, base_dir), candles.pattern_names({3, 4, 5}))
