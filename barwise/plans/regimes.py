@@ -23,6 +23,7 @@ class RegimeInputs:
         self.changes = rolling.period_changes(self.bars, periods=rolling.PERIODS).select(
             "coin", "ts", *rg.FEATURES
         )
+        self._fits = None
 
     def split(self) -> DataFrame:
         return rg.with_split(self.bars.select("coin", "ts"), self.bounds)
@@ -32,7 +33,11 @@ class RegimeInputs:
         return rg.long_features(self.changes.join(train, on=["coin", "ts"]))
 
     def fits(self) -> DataFrame:
-        return rg.fit_regimes(self.train_values())
+        """The fitted regimes (a small table: at most ten rows per coin and
+        feature), computed once per job and kept in memory."""
+        if self._fits is None:
+            self._fits = rg.fit_regimes(self.train_values()).persist()
+        return self._fits
 
     def labels(self) -> DataFrame:
         return rg.assign_labels(self.changes, rg.midpoint_table(self.fits()))
