@@ -442,25 +442,49 @@ class Sweep:
         self.spark = spark
         self.base_dir = base_dir
         self.inputs = RegimeInputs(spark, base_dir)
-        self.prepared = prepared_rows(self.inputs).checkpoint()
+        self._prepared = None
+
+    @property
+    def prepared(self) -> DataFrame:
+        if self._prepared is None:
+            self._prepared = prepared_rows(self.inputs).checkpoint()
+        return self._prepared
 
     def metrics(self) -> DataFrame:
         return fold_metrics(cv_predictions(fold_rows(self.prepared))).checkpoint()
 
+    def paths(self) -> dict[str, str]:
+        return {
+            "log": workspace_path(self.spark, self.base_dir, "experiment_log"),
+            "models": workspace_path(self.spark, self.base_dir, "model_store"),
+            "components": workspace_path(self.spark, self.base_dir, "scoring_components"),
+        }
+
+    def stored(self) -> dict[str, str] | None:
+        """The artifacts of an earlier complete run over the same input, if
+        any."""
+        from barwise.sources.components import path_exists
+
+        paths = self.paths()
+        needed = [paths["log"], paths["models"], paths["components"] + "/centres", paths["components"] + "/forests"]
+        return paths if all(path_exists(self.spark, p + "/_SUCCESS") for p in needed) else None
+
+    def ensure(self) -> dict[str, str]:
+        return self.stored() or self.run()
+
     def run(self) -> dict[str, str]:
         metrics = self.metrics()
         lb = leaderboard(metrics)
-        log_path = workspace_path(self.spark, self.base_dir, "experiment_log")
+        paths = self.paths()
+        log_path, models_path, comp_path = paths["log"], paths["models"], paths["components"]
         lb.coalesce(1).write.mode("overwrite").parquet(log_path)
         best = self.spark.read.parquet(log_path).filter((F.col("rank") == 1) & (F.col("status") == "ok"))
-        models_path = workspace_path(self.spark, self.base_dir, "model_store")
         save_models(final_models(self.prepared, best), models_path)
-        comp_path = workspace_path(self.spark, self.base_dir, "scoring_components")
         from barwise.sources import components
 
         forests = self.forest_table()
         components.write_components(self.inputs.fits(), comp_path, feature_order=FEATURES, forests=forests)
-        return {"log": log_path, "models": models_path, "components": comp_path}
+        return paths
 
     def forest_table(self) -> DataFrame:
         split = self.inputs.split().select("coin", "ts", (F.col("split") == "train").alias("is_train"))
@@ -493,16 +517,19 @@ def experiment_log(spark: SparkSession, base_dir: str) -> DataFrame:
     from barwise.config import checkpoint_root
 
     checkpoint_root(spark)
-    sweep = Sweep(spark, base_dir)
-    lb = leaderboard(sweep.metrics())
-    path = workspace_path(spark, base_dir, "experiment_log")
-    lb.coalesce(1).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    paths = Sweep(spark, base_dir).ensure()
+    return spark.read.parquet(paths["log"])
 
 
 def model_store(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Save the winning model per coin and horizon and load it back."""
-    return training_sweep(spark, base_dir)
+    """The winning model per coin and horizon with its ordered feature list,
+    as saved by the sweep (run first when the store is empty) and loaded
+    back."""
+    from barwise.config import checkpoint_root
+
+    checkpoint_root(spark)
+    paths = Sweep(spark, base_dir).ensure()
+    return load_models(spark, paths["models"])
 
 
 SCORE_SCHEMA = StructType(
@@ -534,7 +561,7 @@ def batch_score(spark: SparkSession, base_dir: str) -> DataFrame:
 
     checkpoint_root(spark)
     sweep = Sweep(spark, base_dir)
-    paths = sweep.run()
+    paths = sweep.ensure()
     inputs = sweep.inputs
     centres = components.read_centres(spark, paths["components"])
     labels = rg.assign_labels(inputs.changes, rg.midpoint_table(centres))
