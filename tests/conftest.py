@@ -10,8 +10,13 @@ def data_dir(scale: str) -> str:
     return os.path.join(root, scale)
 
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the library from the launch environment.
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (REPO, os.environ.get("PYTHONPATH", "")) if p)
     scratch = tempfile.mkdtemp(prefix="barwise-tests-")
     session = (
         SparkSession.builder.master("local[*]")
