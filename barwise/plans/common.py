@@ -1,4 +1,4 @@
-"""Inputs shared by the jobs, and the reference SQL that derives them.
+"""Inputs shared by the jobs, and the DuckDB SQL that derives them.
 
 Each job is a function ``(spark, base_dir)`` that reads the raw tables under
 ``base_dir``.  Jobs that work on clean bars derive them in the same plan

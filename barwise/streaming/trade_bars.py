@@ -95,7 +95,7 @@ class TradeBarStream:
         with sc.dynamic_overwrite(spark):
             sc.with_partition_cols(out).write.mode("overwrite").partitionBy(*sc.PART_COLS).parquet(self.signals_path)
 
-    # -- driver
+    # -- running the stream
     def run(self, base_dir: str, files_per_trigger: int | None = None) -> None:
         src = sc.stream_table(self.spark, base_dir, "trades", schemas.TRADES, files_per_trigger)
         sc.run_available(src, self.checkpoint, self.process, None)
