@@ -12,7 +12,7 @@ from barwise.functions.guards import safe_div, ts_from_millis
 from barwise.operators import bars as bar_ops
 from barwise.operators import grid
 from barwise.operators.rolling import period_change_columns
-from barwise.plans.common import CLEAN_BARS_SQL, clean_bars, raw_klines
+from barwise.plans.common import CLEAN_BARS_SQL, PRICES_ONLY, WITH_QUOTE, WITH_TRADES, clean_bars, raw_klines
 from barwise.sources import klines as kl
 from barwise.sources import tables
 
@@ -43,7 +43,7 @@ def load_bars_range(spark: SparkSession, base_dir: str, start_date=None, end_dat
     (all versions of a bar share its open_time), so it reaches the parquet
     scan as a pushed filter."""
     raw = raw_klines(spark, base_dir).filter(kl.date_range_filter(start_date, end_date))
-    return kl.clean_bars_from(raw).select(
+    return kl.clean_bars_from(raw, WITH_TRADES).select(
         "coin", "ts", "open", "high", "low", "close", "volume", "number_of_trades"
     )
 
@@ -143,7 +143,7 @@ FROM per_coin"""
 
 def column_arithmetic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Product and ratio columns; a zero or missing divisor gives NULL."""
-    b = clean_bars(spark, base_dir)
+    b = clean_bars(spark, base_dir, WITH_QUOTE)
     return b.select(
         "coin",
         "ts",
@@ -161,7 +161,7 @@ FROM clean"""
 def vector_math(spark: SparkSession, base_dir: str) -> DataFrame:
     """Element-wise maths of bar values and of the one-bar return r; NULL
     outside each function's domain."""
-    b = clean_bars(spark, base_dir)
+    b = clean_bars(spark, base_dir, PRICES_ONLY)
     r = period_change_columns(periods=(1,))["pct_change_1"]
     b = b.withColumn("r", r)
     return b.select("coin", "ts", *[c.alias(k) for k, c in mathfn.vector_math_columns("close", "open", "r").items()])
@@ -194,7 +194,7 @@ FROM r"""
 
 
 def ta_price_transforms(spark: SparkSession, base_dir: str) -> DataFrame:
-    b = clean_bars(spark, base_dir)
+    b = clean_bars(spark, base_dir, PRICES_ONLY)
     return b.select("coin", "ts", *[c.alias(k) for k, c in prices.price_transform_columns().items()])
 
 
@@ -223,7 +223,7 @@ FROM klines GROUP BY coin, open_time"""
 
 
 def align_grid(spark: SparkSession, base_dir: str) -> DataFrame:
-    b = clean_bars(spark, base_dir)
+    b = clean_bars(spark, base_dir, WITH_TRADES)
     return grid.align_grid(b)
 
 
@@ -234,7 +234,7 @@ FROM coins c CROSS JOIN times t LEFT JOIN clean b ON b.coin = c.coin AND b.ts =
 
 
 def resample_bars(spark: SparkSession, base_dir: str, minutes: int = 60) -> DataFrame:
-    b = clean_bars(spark, base_dir)
+    b = clean_bars(spark, base_dir, WITH_QUOTE)
     return bar_ops.resample(b, minutes).select(
         "coin", "bucket", "open", "high", "low", "close", "volume", "quote_volume", "number_of_trades", "bars"
     )
@@ -249,7 +249,7 @@ FROM clean GROUP BY 1, 2"""
 
 
 def basket_average(spark: SparkSession, base_dir: str) -> DataFrame:
-    return grid.basket_average(clean_bars(spark, base_dir))
+    return grid.basket_average(clean_bars(spark, base_dir, PRICES_ONLY))
 
 
 BASKET_AVERAGE_SQL = f"""WITH {CLEAN_BARS_SQL}
@@ -263,7 +263,7 @@ def join_external_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Attach external readings by exact time: corrections are averaged per
     (series, obs_time), the series are pivoted to columns with a fixed list,
     then one left join on ts."""
-    b = clean_bars(spark, base_dir).select("coin", "ts", "open")
+    b = clean_bars(spark, base_dir, PRICES_ONLY).select("coin", "ts", "open")
     ext = tables.read_ext_series(spark, base_dir).filter(F.col("series").isin(*EXT_SERIES_NAMES))
     wide = ext.groupBy(F.col("obs_time").alias("ts")).agg(
         *[F.avg(F.when(F.col("series") == s, F.col("value"))).alias(s) for s in EXT_SERIES_NAMES]
@@ -284,7 +284,7 @@ FROM clean c LEFT JOIN ext e ON e.ts = c.ts"""
 
 
 def merge_bar_sources(spark: SparkSession, base_dir: str) -> DataFrame:
-    k = clean_bars(spark, base_dir)
+    k = clean_bars(spark, base_dir, WITH_TRADES)
     t = bar_ops.bars_from_trades(tables.read_trades(spark, base_dir))
     return bar_ops.merge_sources(k, t)
 

@@ -33,8 +33,8 @@ clean AS (
       loaded_at AT TIME ZONE 'UTC' AS loaded_at,
       row_number() OVER (PARTITION BY coin, open_time
                          ORDER BY loaded_at DESC, open DESC, high DESC, low DESC, close DESC,
-                                  volume DESC, quote_volume DESC, taker_buy_base_volume DESC,
-                                  taker_buy_quote_volume DESC, number_of_trades DESC, close_time DESC) AS version_rank
+                                  volume DESC, number_of_trades DESC, quote_volume DESC,
+                                  taker_buy_base_volume DESC, taker_buy_quote_volume DESC, close_time DESC) AS version_rank
     FROM klines
   ) v
   WHERE version_rank = 1 AND coin IS NOT NULL AND open_time IS NOT NULL
@@ -46,5 +46,13 @@ def raw_klines(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.read_klines(spark, base_dir)
 
 
-def clean_bars(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kl.clean_bars_from(raw_klines(spark, base_dir))
+PRICES_ONLY: tuple[str, ...] = ()
+WITH_VOLUME = ("volume",)
+WITH_TRADES = ("volume", "number_of_trades")
+WITH_QUOTE = ("volume", "number_of_trades", "quote_volume")
+
+
+def clean_bars(spark: SparkSession, base_dir: str, measures=None) -> DataFrame:
+    """Clean bars; ``measures`` names the measure columns a job needs
+    besides the prices, so the scan reads only those (None reads all)."""
+    return kl.clean_bars_from(raw_klines(spark, base_dir), measures)

@@ -11,7 +11,7 @@ from barwise.functions.prices import medprice
 from barwise.operators import cycles as cy
 from barwise.operators.kernels import double_outputs, run_kernel
 from barwise.operators.series import BARS, masked
-from barwise.plans.common import clean_bars
+from barwise.plans.common import PRICES_ONLY, clean_bars
 
 MAMA_LOOKBACK = 32
 CYCLE_LOOKBACK = 63
@@ -19,7 +19,7 @@ CYCLE_LOOKBACK = 63
 
 def ta_sar(spark: SparkSession, base_dir: str, acceleration: float = 0.02, maximum: float = 0.2) -> DataFrame:
     """Parabolic SAR from highs and lows, acceleration 0.02 up to 0.2."""
-    b = clean_bars(spark, base_dir)
+    b = clean_bars(spark, base_dir, PRICES_ONLY)
 
     def kern(a):
         return {
@@ -45,7 +45,7 @@ def ta_sarext(
 ) -> DataFrame:
     """Extended SAR with separate long and short accelerations, a start
     value and a reversal offset; values are negative while short."""
-    b = clean_bars(spark, base_dir)
+    b = clean_bars(spark, base_dir, PRICES_ONLY)
 
     def kern(a):
         return {
@@ -70,7 +70,7 @@ def ta_mama(spark: SparkSession, base_dir: str, fast_limit: float = 0.5, slow_li
         h = cy.hilbert(a["x"], fast_limit, slow_limit)
         return {k: cy.masked_from(h[k], MAMA_LOOKBACK) for k in ("mama", "fama")}
 
-    return run_kernel(_median_price(clean_bars(spark, base_dir)), kern, ["x"], double_outputs("mama", "fama"))
+    return run_kernel(_median_price(clean_bars(spark, base_dir, PRICES_ONLY)), kern, ["x"], double_outputs("mama", "fama"))
 
 
 def ta_hilbert_cycles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def ta_hilbert_cycles(spark: SparkSession, base_dir: str) -> DataFrame:
 
     outputs = double_outputs("dcperiod", "dcphase", "inphase", "quadrature", "sine", "leadsine", "trendline")
     outputs.append(("trendmode", IntegerType()))
-    return run_kernel(_median_price(clean_bars(spark, base_dir)), kern, ["x"], outputs)
+    return run_kernel(_median_price(clean_bars(spark, base_dir, PRICES_ONLY)), kern, ["x"], outputs)
 
 
 def mavp_frame(df: DataFrame, x: str, period: str, min_period: int = 2, max_period: int = 30) -> DataFrame:
@@ -117,7 +117,7 @@ def ta_mavp(spark: SparkSession, base_dir: str, min_period: int = 2, max_period:
     """Moving average of the close whose period follows the market's own
     dominant cycle: each bar's period is the Hilbert dominant cycle period
     of the median price (from row 32), bounded to [2, 30] rows."""
-    b = clean_bars(spark, base_dir)
+    b = clean_bars(spark, base_dir, PRICES_ONLY)
     d = b.select("coin", "ts", "close", medprice().alias("x"))
 
     def kern(a):

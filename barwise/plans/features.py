@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barwise.operators import grid
 from barwise.operators import rolling
 from barwise.operators.series import BARS, masked
-from barwise.plans.common import CLEAN_BARS_SQL, clean_bars
+from barwise.plans.common import CLEAN_BARS_SQL, PRICES_ONLY, WITH_TRADES, clean_bars
 
 # ---------------------------------------------------------------- rolling
 
@@ -17,7 +17,7 @@ from barwise.plans.common import CLEAN_BARS_SQL, clean_bars
 def rolling_window_stats(spark: SparkSession, base_dir: str, n: int = 60) -> DataFrame:
     """Rolling statistics of the open over the row and up to n-1 earlier
     rows of each coin, from the first row on."""
-    return rolling.rolling_stats(clean_bars(spark, base_dir), "open", n)
+    return rolling.rolling_stats(clean_bars(spark, base_dir, PRICES_ONLY), "open", n)
 
 
 ROLLING_WINDOW_STATS_SQL = f"""WITH {CLEAN_BARS_SQL}
@@ -38,7 +38,7 @@ WINDOW w AS (PARTITION BY coin ORDER BY ts ROWS BETWEEN 59 PRECEDING AND CURRENT
 def daily_rolling_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean, deviation and 5-row change of the open with frames restarting
     at each UTC date."""
-    return rolling.daily_rolling(clean_bars(spark, base_dir), "open", 60, 5)
+    return rolling.daily_rolling(clean_bars(spark, base_dir, PRICES_ONLY), "open", 60, 5)
 
 
 DAILY_ROLLING_STATS_SQL = f"""WITH {CLEAN_BARS_SQL},
@@ -56,7 +56,7 @@ WINDOW w AS (PARTITION BY coin, day ORDER BY ts ROWS BETWEEN 59 PRECEDING AND CU
 def period_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Relative price change and absolute volume and trade-count changes over
     1, 5, 10, 60 and 180 rows."""
-    return rolling.period_changes(clean_bars(spark, base_dir))
+    return rolling.period_changes(clean_bars(spark, base_dir, WITH_TRADES))
 
 
 def _period_changes_sql() -> str:
@@ -83,7 +83,7 @@ PERIOD_CHANGES_SQL = _period_changes_sql()
 def gap_fill(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forward fill and linear interpolation (by row) of each coin's open on
     the common time grid."""
-    g = grid.align_grid(clean_bars(spark, base_dir))
+    g = grid.align_grid(clean_bars(spark, base_dir, PRICES_ONLY), values=("open",))
     return grid.gap_fill(g, "open")
 
 
@@ -146,7 +146,7 @@ def basket_beta_frame(bars: DataFrame, n: int = 60) -> DataFrame:
 
 
 def basket_beta(spark: SparkSession, base_dir: str) -> DataFrame:
-    return basket_beta_frame(clean_bars(spark, base_dir))
+    return basket_beta_frame(clean_bars(spark, base_dir, PRICES_ONLY))
 
 
 BASKET_BETA_SQL = f"""WITH {GRID_SQL},
@@ -206,7 +206,7 @@ def sma_cross_frame(bars: DataFrame, fast: int = 60, slow: int = 180, keep: int
 
 
 def sma_cross(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sma_cross_frame(clean_bars(spark, base_dir))
+    return sma_cross_frame(clean_bars(spark, base_dir, PRICES_ONLY))
 
 
 SMA_CROSS_SQL = f"""WITH {CLEAN_BARS_SQL},

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barwise.operators import indicators as ind
 from barwise.operators.series import BARS, masked
-from barwise.plans.common import CLEAN_BARS_SQL, clean_bars
+from barwise.plans.common import CLEAN_BARS_SQL, PRICES_ONLY, WITH_VOLUME, clean_bars
 
 ANCHOR = "ORBXUSDT"
 
@@ -32,7 +32,7 @@ def _lag_sum_sql(x: str, weights: list[float]) -> str:
 
 
 def ta_sma_wma_trima(spark: SparkSession, base_dir: str, n: int = 30) -> DataFrame:
-    b = clean_bars(spark, base_dir)
+    b = clean_bars(spark, base_dir, PRICES_ONLY)
     m1, m2 = ind.trima_periods(n)
     r = ind.rn()
     d = b.select(
@@ -68,7 +68,7 @@ FROM a"""
 
 
 def ta_bbands(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
-    b = clean_bars(spark, base_dir)
+    b = clean_bars(spark, base_dir, PRICES_ONLY)
     cols = ind.bbands("close", n, 2.0, 2.0)
     return b.select("coin", "ts", *[c.alias(k) for k, c in cols.items()])
 
@@ -86,7 +86,7 @@ FROM a"""
 
 
 def ta_midpoint_midprice(spark: SparkSession, base_dir: str, n: int = 14) -> DataFrame:
-    b = clean_bars(spark, base_dir)
+    b = clean_bars(spark, base_dir, PRICES_ONLY)
     return b.select(
         "coin", "ts", ind.midpoint("close", n).alias("midpoint"), ind.midprice("high", "low", n).alias("midprice")
     )
@@ -100,7 +100,7 @@ FROM clean"""
 
 
 def ta_apo_ppo(spark: SparkSession, base_dir: str) -> DataFrame:
-    b = clean_bars(spark, base_dir)
+    b = clean_bars(spark, base_dir, PRICES_ONLY)
     return b.select("coin", "ts", *[c.alias(k) for k, c in ind.apo_ppo("close", 12, 26).items()])
 
 
@@ -116,7 +116,7 @@ FROM a"""
 
 
 def ta_aroon(spark: SparkSession, base_dir: str, n: int = 14) -> DataFrame:
-    b = clean_bars(spark, base_dir)
+    b = clean_bars(spark, base_dir, PRICES_ONLY)
     return b.select("coin", "ts", *[c.alias(k) for k, c in ind.aroon("high", "low", n).items()])
 
 
@@ -136,7 +136,7 @@ FROM b"""
 
 
 def ta_bop_cci_willr(spark: SparkSession, base_dir: str, n: int = 14) -> DataFrame:
-    b = clean_bars(spark, base_dir)
+    b = clean_bars(spark, base_dir, PRICES_ONLY)
     return b.select(
         "coin",
         "ts",
@@ -162,7 +162,7 @@ FROM c"""
 
 
 def ta_momentum(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
-    b = clean_bars(spark, base_dir)
+    b = clean_bars(spark, base_dir, PRICES_ONLY)
     return b.select("coin", "ts", *[c.alias(k) for k, c in ind.momentum("close", n).items()])
 
 
@@ -178,7 +178,7 @@ FROM a"""
 
 
 def ta_regression(spark: SparkSession, base_dir: str, n: int = 14) -> DataFrame:
-    b = clean_bars(spark, base_dir)
+    b = clean_bars(spark, base_dir, PRICES_ONLY)
     return b.select("coin", "ts", *[c.alias(k) for k, c in ind.linear_regression("close", n).items()])
 
 
@@ -200,7 +200,7 @@ FROM c"""
 
 
 def ta_rolling_extremes(spark: SparkSession, base_dir: str, n: int = 30) -> DataFrame:
-    b = clean_bars(spark, base_dir)
+    b = clean_bars(spark, base_dir, PRICES_ONLY)
     return b.select("coin", "ts", *[c.alias(k) for k, c in ind.rolling_extremes("close", n).items()])
 
 
@@ -216,7 +216,7 @@ FROM a"""
 
 
 def ta_stddev_var(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
-    b = clean_bars(spark, base_dir)
+    b = clean_bars(spark, base_dir, PRICES_ONLY)
     v = ind.var_pop("close", n)
     return b.select("coin", "ts", ind.stddev_guarded(v, 1.0).alias("stddev"), v.alias("var"))
 
@@ -230,7 +230,7 @@ FROM a"""
 
 
 def ta_mfi(spark: SparkSession, base_dir: str, n: int = 14) -> DataFrame:
-    b = clean_bars(spark, base_dir)
+    b = clean_bars(spark, base_dir, WITH_VOLUME)
     d = b.select("coin", "ts", *[c.alias(k) for k, c in ind.mfi_inputs().items()])
     return d.select("coin", "ts", ind.mfi(n=n).alias("mfi"))
 
@@ -249,7 +249,7 @@ FROM c"""
 
 
 def ta_ultosc(spark: SparkSession, base_dir: str) -> DataFrame:
-    b = clean_bars(spark, base_dir)
+    b = clean_bars(spark, base_dir, PRICES_ONLY)
     d = b.select("coin", "ts", *[c.alias(k) for k, c in ind.ultosc_inputs().items()])
     return d.select("coin", "ts", ind.ultosc(7, 14, 28).alias("ultosc"))
 
@@ -313,7 +313,7 @@ def beta_correl_frame(bars: DataFrame, anchor: str = ANCHOR, beta_n: int = 5, co
 
 
 def ta_beta_correl(spark: SparkSession, base_dir: str) -> DataFrame:
-    return beta_correl_frame(clean_bars(spark, base_dir))
+    return beta_correl_frame(clean_bars(spark, base_dir, PRICES_ONLY))
 
 
 TA_BETA_CORREL_SQL = f"""WITH {CLEAN_BARS_SQL},
@@ -344,7 +344,7 @@ FROM s"""
 
 
 def candle_doji(spark: SparkSession, base_dir: str) -> DataFrame:
-    b = clean_bars(spark, base_dir)
+    b = clean_bars(spark, base_dir, PRICES_ONLY)
     return b.select("coin", "ts", ind.doji().alias("doji"))
 
 
@@ -366,7 +366,7 @@ def candle_patterns_one_bar(spark: SparkSession, base_dir: str) -> DataFrame:
     long and short lines, doji variants and others) as -100, 0 or 100."""
     from barwise.operators import candles
 
-    return candles.patterns(clean_bars(spark, base_dir), candles.pattern_names({1}))
+    return candles.patterns(clean_bars(spark, base_dir, PRICES_ONLY), candles.pattern_names({1}))
 
 
 def candle_patterns_two_bar(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -374,7 +374,7 @@ def candle_patterns_two_bar(spark: SparkSession, base_dir: str) -> DataFrame:
     counterattack, necks and others)."""
     from barwise.operators import candles
 
-    return candles.patterns(clean_bars(spark, base_dir), candles.pattern_names({2}))
+    return candles.patterns(clean_bars(spark, base_dir, PRICES_ONLY), candles.pattern_names({2}))
 
 
 def candle_patterns_multi_bar(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -383,4 +383,4 @@ def candle_patterns_multi_bar(spark: SparkSession, base_dir: str) -> DataFrame:
     +-200."""
     from barwise.operators import candles
 
-    return candles.patterns(clean_bars(spark, base_dir), candles.pattern_names({3, 4, 5}))
+    return candles.patterns(clean_bars(spark, base_dir, PRICES_ONLY), candles.pattern_names({3, 4, 5}))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barwise.config import workspace_path
 from barwise.operators import leadlag as ll
-from barwise.plans.common import CLEAN_BARS_SQL, clean_bars
+from barwise.plans.common import CLEAN_BARS_SQL, PRICES_ONLY, clean_bars
 from barwise.sources import tables
 
 
@@ -23,7 +23,7 @@ def cross_corr_range(spark: SparkSession, base_dir: str, max_lag: int = 60) -> D
     """Correlation of the left coin's open with the right coin's shifted by
     each lag from -max_lag to max_lag rows (positive: right leads)."""
     pairs = listed_pairs(spark, base_dir, "leadlag")
-    series = ll.pair_series(clean_bars(spark, base_dir), pairs)
+    series = ll.pair_series(clean_bars(spark, base_dir, PRICES_ONLY), pairs)
     return ll.lagged_correlations(series, list(range(-max_lag, max_lag + 1)))
 
 
@@ -60,7 +60,7 @@ def lead_lag_discovery(spark: SparkSession, base_dir: str, max_lag: int = 48) ->
     lags spread over [-max_lag, max_lag]; the edge table is written and read
     back.  ``max_lag`` is 2880 minutes (two days) for long minute histories;
     the default suits a few days of bars."""
-    edges = lead_lag_edges(clean_bars(spark, base_dir), max_lag)
+    edges = lead_lag_edges(clean_bars(spark, base_dir, PRICES_ONLY), max_lag)
     path = workspace_path(spark, base_dir, "lead_lag_edges")
     edges.coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

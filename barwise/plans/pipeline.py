@@ -23,7 +23,7 @@ from barwise.operators import recurrences as rec
 from barwise.operators import rolling
 from barwise.operators.kernels import double_outputs, run_kernel
 from barwise.operators.series import BARS, masked
-from barwise.plans.common import clean_bars
+from barwise.plans.common import WITH_TRADES, WITH_VOLUME, clean_bars
 from barwise.plans.features import basket_beta_frame
 from barwise.plans.signals import dtw_alignment_frame
 
@@ -81,7 +81,7 @@ def feature_frame_of(bars: DataFrame) -> DataFrame:
 def feature_frame(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the feature frame from raw klines and write it partitioned by
     UTC date; return the table as written."""
-    frame = feature_frame_of(clean_bars(spark, base_dir))
+    frame = feature_frame_of(clean_bars(spark, base_dir, WITH_TRADES))
     path = workspace_path(spark, base_dir, "feature_frame")
     frame.withColumn("date", utc_date("ts")).write.mode("overwrite").partitionBy("date").parquet(path)
     return spark.read.parquet(path).drop("date")
@@ -248,4 +248,4 @@ DEFAULT_SPECS = [
 def indicator_by_name(spark: SparkSession, base_dir: str) -> DataFrame:
     """A typical list of indicators chosen by name (trend, momentum,
     volatility and stops) over every coin's bars in one job."""
-    return with_indicators(clean_bars(spark, base_dir), DEFAULT_SPECS)
+    return with_indicators(clean_bars(spark, base_dir, WITH_VOLUME), DEFAULT_SPECS)

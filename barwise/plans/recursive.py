@@ -13,12 +13,12 @@ from barwise.operators import indicators as ind
 from barwise.operators import recurrences as rec
 from barwise.operators.kernels import double_outputs, run_kernel
 from barwise.operators.series import BARS, masked
-from barwise.plans.common import clean_bars
+from barwise.plans.common import PRICES_ONLY, WITH_VOLUME, clean_bars
 
 
 def ta_ema_family(spark: SparkSession, base_dir: str, n: int = 30) -> DataFrame:
     """EMA, DEMA, TEMA (n = 30) and T3 (5, 0.7) of the close."""
-    b = clean_bars(spark, base_dir)
+    b = clean_bars(spark, base_dir, PRICES_ONLY)
     return run_kernel(
         b, lambda a: rec.ema_family(a["close"], n), ["close"], double_outputs("ema", "dema", "tema", "t3")
     )
@@ -38,14 +38,14 @@ def _macd_kernel(a):
 
 
 def ta_macd(spark: SparkSession, base_dir: str) -> DataFrame:
-    b = clean_bars(spark, base_dir)
+    b = clean_bars(spark, base_dir, PRICES_ONLY)
     return run_kernel(
         b, _macd_kernel, ["close"], double_outputs("macd", "signal", "hist", "macdfix", "macdfix_signal")
     )
 
 
 def ta_rsi_cmo(spark: SparkSession, base_dir: str, n: int = 14) -> DataFrame:
-    b = clean_bars(spark, base_dir)
+    b = clean_bars(spark, base_dir, PRICES_ONLY)
     return run_kernel(b, lambda a: rec.rsi_cmo(a["close"], n), ["close"], double_outputs("rsi", "cmo"))
 
 
@@ -53,7 +53,7 @@ DIRECTIONAL_COLUMNS = ("plus_dm", "minus_dm", "plus_di", "minus_di", "dx", "adx"
 
 
 def ta_directional(spark: SparkSession, base_dir: str, n: int = 14) -> DataFrame:
-    b = clean_bars(spark, base_dir)
+    b = clean_bars(spark, base_dir, PRICES_ONLY)
     return run_kernel(
         b,
         lambda a: rec.directional(a["high"], a["low"], a["close"], n),
@@ -64,26 +64,26 @@ def ta_directional(spark: SparkSession, base_dir: str, n: int = 14) -> DataFrame
 
 def ta_volatility(spark: SparkSession, base_dir: str, n: int = 14) -> DataFrame:
     """True range (window), Wilder-smoothed ATR (kernel) and NATR."""
-    b = clean_bars(spark, base_dir).select("coin", "ts", "close", ind.true_range().alias("trange"))
+    b = clean_bars(spark, base_dir, PRICES_ONLY).select("coin", "ts", "close", ind.true_range().alias("trange"))
     k = run_kernel(b, lambda a: {"atr": rec.atr(a["trange"], n)}, ["trange"], double_outputs("atr"), passthrough=["close", "trange"])
     natr = F.when(F.col("close") < EPS, F.lit(0.0)).otherwise(F.lit(100.0) * F.col("atr") / F.col("close"))
     return k.select("coin", "ts", "trange", "atr", F.when(F.col("atr").isNotNull(), natr).alias("natr"))
 
 
 def ta_trix(spark: SparkSession, base_dir: str, n: int = 30) -> DataFrame:
-    b = clean_bars(spark, base_dir)
+    b = clean_bars(spark, base_dir, PRICES_ONLY)
     return run_kernel(b, lambda a: {"trix": rec.trix(a["close"], n)}, ["close"], double_outputs("trix"))
 
 
 def ta_kama(spark: SparkSession, base_dir: str, n: int = 30) -> DataFrame:
-    b = clean_bars(spark, base_dir)
+    b = clean_bars(spark, base_dir, PRICES_ONLY)
     return run_kernel(b, lambda a: {"kama": rec.kama(a["close"], n)}, ["close"], double_outputs("kama"))
 
 
 def ta_volume_flow(spark: SparkSession, base_dir: str) -> DataFrame:
     """A/D line and OBV as running sums (window); the A/D oscillator is a
     pair of first-value-seeded EMAs (kernel)."""
-    b = clean_bars(spark, base_dir)
+    b = clean_bars(spark, base_dir, WITH_VOLUME)
     w = BARS.window()
     v = F.coalesce(F.col("volume"), F.lit(0.0))
     rng = F.col("high") - F.col("low")
@@ -108,7 +108,7 @@ def ta_volume_flow(spark: SparkSession, base_dir: str) -> DataFrame:
 def ta_stochastic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Slow and fast stochastics (windows) and stochastic RSI (the RSI
     kernel, then the same windows over its values)."""
-    b = clean_bars(spark, base_dir)
+    b = clean_bars(spark, base_dir, PRICES_ONLY)
     k = run_kernel(
         b,
         lambda a: {"rsi": rec.rsi_cmo(a["close"], 14)["rsi"]},
@@ -175,7 +175,7 @@ def rsi_bollinger_frame(bars: DataFrame, price: str = "open") -> DataFrame:
 
 
 def rsi_bollinger(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rsi_bollinger_frame(clean_bars(spark, base_dir))
+    return rsi_bollinger_frame(clean_bars(spark, base_dir, PRICES_ONLY))
 
 
 def directional_movement_frame(bars: DataFrame, n: int = 60, price: str = "open") -> DataFrame:
@@ -200,4 +200,4 @@ def directional_movement_frame(bars: DataFrame, n: int = 60, price: str = "open"
 
 
 def directional_movement(spark: SparkSession, base_dir: str) -> DataFrame:
-    return directional_movement_frame(clean_bars(spark, base_dir))
+    return directional_movement_frame(clean_bars(spark, base_dir, PRICES_ONLY))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barwise.config import workspace_path
 from barwise.operators import regimes as rg
 from barwise.operators import rolling
-from barwise.plans.common import CLEAN_BARS_SQL, clean_bars
+from barwise.plans.common import CLEAN_BARS_SQL, PRICES_ONLY, clean_bars
 from barwise.sources import components
 
 
@@ -18,7 +18,7 @@ class RegimeInputs:
     per job."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
-        self.bars = clean_bars(spark, base_dir)
+        self.bars = clean_bars(spark, base_dir, PRICES_ONLY)
         self.bounds = rg.split_bounds(spark, self.bars)
         self.changes = rolling.period_changes(self.bars, periods=rolling.PERIODS).select(
             "coin", "ts", *rg.FEATURES

@@ -18,7 +18,7 @@ from barwise.functions.guards import epoch_day
 from barwise.operators import grid
 from barwise.operators import signal as sg
 from barwise.operators.kernels import double_outputs, run_kernel
-from barwise.plans.common import clean_bars
+from barwise.plans.common import PRICES_ONLY, clean_bars
 from barwise.plans.leadlag import listed_pairs
 from barwise.sources import tables
 
@@ -45,7 +45,7 @@ def band_split_frame(bars: DataFrame, fs: float = FS_MINUTES, low: float = 10.0,
 def band_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Low (< 10 cycles a day), middle (10-50) and high (> 50) frequency
     parts of each coin's open."""
-    return band_split_frame(clean_bars(spark, base_dir))
+    return band_split_frame(clean_bars(spark, base_dir, PRICES_ONLY))
 
 
 def frequency_filters_frame(
@@ -70,7 +70,7 @@ def frequency_filters_frame(
 def frequency_filters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Zero-phase low-, high- and band-pass filtering of each coin's open
     (fs 1440 rows a day, cutoffs 10 and 50 cycles a day, order 5)."""
-    return frequency_filters_frame(clean_bars(spark, base_dir))
+    return frequency_filters_frame(clean_bars(spark, base_dir, PRICES_ONLY))
 
 
 def _interpolated_pair_coins(bars: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def phase_synchrony_frame(bars: DataFrame, pairs: DataFrame, fs: float = FS_MINU
 
 def phase_synchrony(spark: SparkSession, base_dir: str) -> DataFrame:
     pairs = tables.read_coin_pairs(spark, base_dir).select("pair_id", "left_coin", "right_coin")
-    return phase_synchrony_frame(clean_bars(spark, base_dir), pairs)
+    return phase_synchrony_frame(clean_bars(spark, base_dir, PRICES_ONLY), pairs)
 
 
 DTW_SCHEMA = StructType(
@@ -164,4 +164,4 @@ def dtw_alignment_frame(bars: DataFrame, pairs: DataFrame, daily: bool = True) -
 
 def dtw_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
     pairs = listed_pairs(spark, base_dir, "dtw")
-    return dtw_alignment_frame(clean_bars(spark, base_dir), pairs)
+    return dtw_alignment_frame(clean_bars(spark, base_dir, PRICES_ONLY), pairs)

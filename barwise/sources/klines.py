@@ -8,7 +8,7 @@ NaN and infinities turned into NULL, kept only when its prices are valid.
 A rejected latest version goes to quarantine with a reason and the bar is
 absent; an older valid version never stands in for it.
 
-Version resolution is one hash aggregate keyed by ``(coin, open_time)`` with a
+Version resolution is one aggregate keyed by ``(coin, open_time)`` with a
 map-side partial ``max`` over a struct led by ``loaded_at``: the shuffle moves
 one row per key and map task, never whole groups, and the struct order makes
 the choice deterministic even when two revisions share a load time.
@@ -28,6 +28,11 @@ MEASURE_COLS = [
     "taker_buy_base_volume",
     "taker_buy_quote_volume",
 ]
+# Fields of a bar version in the order that breaks ties between versions
+# loaded at the same time.  A job that needs only some measures keeps a
+# prefix of this list: the maximum of a prefix is the prefix of the maximum,
+# so every job picks the same version, and the scan reads only the columns
+# of the prefix.
 VERSION_FIELDS = [
     "loaded_at",
     "open",
@@ -35,30 +40,40 @@ VERSION_FIELDS = [
     "low",
     "close",
     "volume",
+    "number_of_trades",
     "quote_volume",
     "taker_buy_base_volume",
     "taker_buy_quote_volume",
-    "number_of_trades",
     "close_time",
 ]
+OHLC_PREFIX = 5
+
 
+def version_prefix(measures=None) -> list[str]:
+    """The shortest prefix of VERSION_FIELDS holding the prices and the
+    requested measures (all fields when ``measures`` is None)."""
+    if measures is None:
+        return list(VERSION_FIELDS)
+    unknown = [m for m in measures if m not in VERSION_FIELDS]
+    if unknown:
+        raise ValueError(f"unknown bar columns {unknown}")
+    last = max([OHLC_PREFIX - 1] + [VERSION_FIELDS.index(m) for m in measures])
+    return VERSION_FIELDS[: last + 1]
 
-def latest_versions(raw: DataFrame) -> DataFrame:
+
+def latest_versions(raw: DataFrame, fields=None) -> DataFrame:
     """One row per (coin, open_time): the version with the latest loaded_at."""
-    agg = raw.groupBy("coin", "open_time").agg(
-        F.max(F.struct(*[F.col(c) for c in VERSION_FIELDS])).alias("v")
-    )
-    return agg.select("coin", "open_time", *[F.col("v." + c).alias(c) for c in VERSION_FIELDS])
+    fields = list(VERSION_FIELDS) if fields is None else fields
+    agg = raw.groupBy("coin", "open_time").agg(F.max(F.struct(*[F.col(c) for c in fields])).alias("v"))
+    return agg.select("coin", "open_time", *[F.col("v." + c).alias(c) for c in fields])
 
 
 def _finite_cols(df: DataFrame) -> DataFrame:
+    doubles = set(PRICE_COLS + MEASURE_COLS)
     return df.select(
         "coin",
         "open_time",
-        *[finite(c).alias(c) for c in PRICE_COLS + MEASURE_COLS],
-        "number_of_trades",
-        "close_time",
-        "loaded_at",
+        *[finite(c).alias(c) if c in doubles else F.col(c) for c in df.columns if c not in ("coin", "open_time")],
     )
 
 
@@ -75,10 +90,10 @@ def reject_reason():
     )
 
 
-def classify_versions(raw: DataFrame) -> DataFrame:
+def classify_versions(raw: DataFrame, fields=None) -> DataFrame:
     """Latest versions with NaN/inf nulled, a ``reason`` column (NULL for
     valid bars), the bar time ``ts`` and its UTC ``date``."""
-    kept = _finite_cols(latest_versions(raw))
+    kept = _finite_cols(latest_versions(raw, fields))
     return kept.withColumns(
         {
             "reason": reject_reason(),
@@ -87,17 +102,18 @@ def classify_versions(raw: DataFrame) -> DataFrame:
     ).withColumn("date", utc_date("ts"))
 
 
-def clean_bars_from(raw: DataFrame) -> DataFrame:
-    """The clean bars computed from raw klines (no table written)."""
-    c = classify_versions(raw)
-    return c.filter(F.col("reason").isNull()).select(
-        "coin",
-        "ts",
-        *PRICE_COLS,
-        *MEASURE_COLS,
-        "number_of_trades",
-        "loaded_at",
-    )
+CLEAN_ORDER = ["open", "high", "low", "close", "volume", "quote_volume", "taker_buy_base_volume",
+               "taker_buy_quote_volume", "number_of_trades", "loaded_at"]
+
+
+def clean_bars_from(raw: DataFrame, measures=None) -> DataFrame:
+    """The clean bars computed from raw klines (no table written).  With
+    ``measures`` only the prices and those measure columns are read and
+    returned; by default every column is."""
+    fields = version_prefix(measures)
+    c = classify_versions(raw, fields)
+    keep = [f for f in CLEAN_ORDER if f in fields]
+    return c.filter(F.col("reason").isNull()).select("coin", "ts", *keep)
 
 
 def quarantine_from(raw: DataFrame) -> DataFrame:
