@@ -41,9 +41,22 @@ def rolling_columns(x: str, n: int, spec: SeriesSpec = BARS) -> dict[str, Column
     }
 
 
-def rolling_stats(df: DataFrame, x: str = "open", n: int = 60, spec: SeriesSpec = BARS) -> DataFrame:
-    cols = rolling_columns(x, n, spec)
-    return df.select(*spec.keys, spec.ts, *[c.alias(k) for k, c in cols.items()])
+def rolling_stats(df: DataFrame, x: str = "open", n: int = 60, spec: SeriesSpec = BARS, chunk_ms: int | None = None) -> DataFrame:
+    """Rolling statistics of ``x``.  With ``chunk_ms`` each series is cut
+    into time buckets of that width and evaluated per (key, bucket) with an
+    exact halo of the previous n-1 rows, so one long or hot series is spread
+    over many tasks; results are identical."""
+    names = list(rolling_columns(x, n, spec))
+    if chunk_ms is None:
+        cols = rolling_columns(x, n, spec)
+        return df.select(*spec.keys, spec.ts, *[c.alias(k) for k, c in cols.items()])
+    from barwise.operators.chunks import chunked
+
+    def build(rows, cspec, _pos):
+        return rows.withColumns(rolling_columns(x, n, cspec))
+
+    out = chunked(df.select(*spec.keys, spec.ts, x), spec, n - 1, chunk_ms, build)
+    return out.select(*spec.keys, spec.ts, *names)
 
 
 def daily_rolling(df: DataFrame, x: str = "open", n: int = 60, k: int = 5, spec: SeriesSpec = BARS) -> DataFrame:

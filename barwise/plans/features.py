@@ -14,10 +14,11 @@ from barwise.plans.common import CLEAN_BARS_SQL, PRICES_ONLY, WITH_TRADES, clean
 # ---------------------------------------------------------------- rolling
 
 
-def rolling_window_stats(spark: SparkSession, base_dir: str, n: int = 60) -> DataFrame:
+def rolling_window_stats(spark: SparkSession, base_dir: str, n: int = 60, chunk_ms: int | None = None) -> DataFrame:
     """Rolling statistics of the open over the row and up to n-1 earlier
-    rows of each coin, from the first row on."""
-    return rolling.rolling_stats(clean_bars(spark, base_dir, PRICES_ONLY), "open", n)
+    rows of each coin, from the first row on.  ``chunk_ms`` spreads each
+    coin's history over time-bucket chunks (see ``operators.chunks``)."""
+    return rolling.rolling_stats(clean_bars(spark, base_dir, PRICES_ONLY), "open", n, chunk_ms=chunk_ms)
 
 
 ROLLING_WINDOW_STATS_SQL = f"""WITH {CLEAN_BARS_SQL}
