@@ -20,9 +20,8 @@ class RegimeInputs:
     def __init__(self, spark: SparkSession, base_dir: str):
         self.bars = clean_bars(spark, base_dir, PRICES_ONLY)
         self.bounds = rg.split_bounds(spark, self.bars)
-        self.changes = rolling.period_changes(self.bars, periods=rolling.PERIODS).select(
-            "coin", "ts", *rg.FEATURES
-        )
+        changes = rolling.period_change_columns(periods=rolling.PERIODS)
+        self.changes = self.bars.select("coin", "ts", *[changes[f].alias(f) for f in rg.FEATURES])
         self._fits = None
 
     def split(self) -> DataFrame:
