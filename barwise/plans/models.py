@@ -365,10 +365,14 @@ def leaderboard(metrics: DataFrame) -> DataFrame:
 
 def classification_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per (model, coin, horizon, fold) metrics of every candidate, with the
-    candidate's rank by mean AUC within its coin and horizon."""
-    rows = fold_rows(prepared_rows(RegimeInputs(spark, base_dir)))
-    metrics = fold_metrics(cv_predictions(rows))
-    ranks = leaderboard(metrics).select("coin", "horizon", "model", "rank")
+    candidate's rank by mean AUC within its coin and horizon, from the
+    stored selection run (run first when there is none)."""
+    from barwise.config import checkpoint_root
+
+    checkpoint_root(spark)
+    paths = Sweep(spark, base_dir).ensure()
+    metrics = spark.read.parquet(paths["metrics"])
+    ranks = spark.read.parquet(paths["log"]).select("coin", "horizon", "model", "rank")
     return metrics.join(ranks, on=["coin", "horizon", "model"])
 
 
@@ -455,6 +459,7 @@ class Sweep:
 
     def paths(self) -> dict[str, str]:
         return {
+            "metrics": workspace_path(self.spark, self.base_dir, "fold_metrics"),
             "log": workspace_path(self.spark, self.base_dir, "experiment_log"),
             "models": workspace_path(self.spark, self.base_dir, "model_store"),
             "components": workspace_path(self.spark, self.base_dir, "scoring_components"),
@@ -466,16 +471,17 @@ class Sweep:
         from barwise.sources.components import path_exists
 
         paths = self.paths()
-        needed = [paths["log"], paths["models"], paths["components"] + "/centres", paths["components"] + "/forests"]
+        needed = [paths["metrics"], paths["log"], paths["models"], paths["components"] + "/centres", paths["components"] + "/forests"]
         return paths if all(path_exists(self.spark, p + "/_SUCCESS") for p in needed) else None
 
     def ensure(self) -> dict[str, str]:
         return self.stored() or self.run()
 
     def run(self) -> dict[str, str]:
-        metrics = self.metrics()
-        lb = leaderboard(metrics)
         paths = self.paths()
+        self.metrics().coalesce(1).write.mode("overwrite").parquet(paths["metrics"])
+        metrics = self.spark.read.parquet(paths["metrics"])
+        lb = leaderboard(metrics)
         log_path, models_path, comp_path = paths["log"], paths["models"], paths["components"]
         lb.coalesce(1).write.mode("overwrite").parquet(log_path)
         best = self.spark.read.parquet(log_path).filter((F.col("rank") == 1) & (F.col("status") == "ok"))
