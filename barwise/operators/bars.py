@@ -100,3 +100,32 @@ def merge_sources(clean_bars: DataFrame, trade_bars: DataFrame) -> DataFrame:
         *[F.when(from_k, F.col(c)).otherwise(F.col("t_" + c)).alias(c) for c in MERGED_COLUMNS],
         F.when(from_k, F.lit("klines")).otherwise(F.lit("trades")).alias("source"),
     )
+
+
+AGGREGATES = {
+    "first": lambda c, ts: F.min_by(c, ts),
+    "last": lambda c, ts: F.max_by(c, ts),
+    "max": lambda c, ts: F.max(c),
+    "min": lambda c, ts: F.min(c),
+    "sum": lambda c, ts: F.sum(c),
+    "mean": lambda c, ts: F.avg(c),
+    "count": lambda c, ts: F.count(c),
+    "std": lambda c, ts: F.stddev_samp(c),
+    "median": lambda c, ts: F.percentile(c, 0.5),
+}
+
+
+def aggregate(df: DataFrame, minutes: int, spec: dict[str, str] | None = None, key: str = "coin", ts: str = "ts") -> DataFrame:
+    """Group each series into buckets of ``minutes`` and apply one named
+    aggregate per column (default: the sum of every floating-point column).
+    Names: first, last, max, min, sum, mean, count, std, median."""
+    width = minutes * MS_PER_MINUTE
+    bucket = ts_from_millis(F.floor(F.unix_millis(F.col(ts)) / F.lit(width)).cast("long") * F.lit(width))
+    if spec is None:
+        spec = {f.name: "sum" for f in df.schema.fields if f.dataType.typeName() in ("double", "float")}
+    unknown = [v for v in spec.values() if v not in AGGREGATES]
+    if unknown:
+        raise ValueError(f"unknown aggregates {unknown}")
+    return df.withColumn("bucket", bucket).groupBy(key, "bucket").agg(
+        *[AGGREGATES[fn](F.col(c), F.col(ts)).alias(c) for c, fn in spec.items()]
+    )

@@ -107,3 +107,32 @@ def keep_latest(df: DataFrame, n: int, spec: SeriesSpec = BARS) -> DataFrame:
     """The last n rows of each series."""
     w = Window.partitionBy(*spec.keys).orderBy(F.col(spec.ts).desc())
     return df.withColumn("_rk", F.row_number().over(w)).filter(F.col("_rk") <= n).drop("_rk")
+
+
+def add_data(frame: DataFrame, other: DataFrame, on=("coin", "ts"), lsuffix: str = "", rsuffix: str = "_right") -> DataFrame:
+    """Left join of ``other`` on the key and time, renaming clashing value
+    columns with the given suffixes."""
+    keys = list(on)
+    clash = [c for c in other.columns if c in frame.columns and c not in keys]
+    left = frame.select(*[F.col(c).alias(c + lsuffix) if c in clash and lsuffix else F.col(c) for c in frame.columns])
+    right = other.select(*[F.col(c).alias(c + rsuffix) if c in clash else F.col(c) for c in other.columns])
+    return left.join(right, on=keys, how="left")
+
+
+def dedup_keep_first(df: DataFrame, keys, priority: str) -> DataFrame:
+    """One row per key: the row with the smallest ``priority`` (the earlier
+    source wins), as one aggregate rather than a sort of each group."""
+    cols = [c for c in df.columns if c not in keys]
+    best = df.groupBy(*keys).agg(F.min(F.struct(F.col(priority), *[F.col(c) for c in cols if c != priority])).alias("_r"))
+    return best.select(*keys, *[F.col("_r." + c).alias(c) for c in cols])
+
+
+def time_slice(df: DataFrame, start=None, end=None, ts: str = "ts") -> DataFrame:
+    """Rows with start <= ts <= end (either bound optional), as a filter the
+    optimizer can push down."""
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col(ts) >= F.lit(start).cast("timestamp"))
+    if end is not None:
+        cond = cond & (F.col(ts) <= F.lit(end).cast("timestamp"))
+    return df.filter(cond)

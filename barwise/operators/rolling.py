@@ -41,6 +41,30 @@ def rolling_columns(x: str, n: int, spec: SeriesSpec = BARS) -> dict[str, Column
     }
 
 
+def rolling_other_columns(x: str, n: int, spec: SeriesSpec = BARS) -> dict[str, Column]:
+    """Further rolling statistics over the row and up to n-1 earlier rows:
+    bias-corrected excess kurtosis (NULL under four values or a constant
+    frame), standard error of the mean as ``std / sqrt(m - 1)`` (NULL under
+    two values), and the
+    average rank of the row's value within its frame (ties share the mean
+    rank)."""
+    check_period(n, minimum=1)
+    w = spec.trailing(n)
+    v = F.col(x)
+    m = F.count(v).over(w)
+    g2 = F.kurtosis(v).over(w)
+    kurt = F.when((m >= 4) & (F.max(v).over(w) != F.min(v).over(w)),
+                  ((m + 1) * g2 + 6) * (m - 1) / ((m - 2) * (m - 3)))
+    vals = F.collect_list(v).over(w)
+    below = F.aggregate(vals, F.lit(0), lambda acc, e: acc + F.when(e < v, 1).otherwise(0))
+    equal = F.aggregate(vals, F.lit(0), lambda acc, e: acc + F.when(e == v, 1).otherwise(0))
+    return {
+        "kurt": kurt,
+        "sem": F.when(m >= 2, F.stddev_samp(v).over(w) / F.sqrt(m - 1)),
+        "rank": F.when(v.isNotNull(), below + (equal + 1) / 2.0),
+    }
+
+
 def rolling_stats(df: DataFrame, x: str = "open", n: int = 60, spec: SeriesSpec = BARS, chunk_ms: int | None = None) -> DataFrame:
     """Rolling statistics of ``x``.  With ``chunk_ms`` each series is cut
     into time buckets of that width and evaluated per (key, bucket) with an

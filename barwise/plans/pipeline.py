@@ -19,8 +19,10 @@ from barwise.functions import mathfn, prices
 from barwise.functions.guards import EPS, utc_date
 from barwise.operators import cycles as cy
 from barwise.operators import indicators as ind
+from barwise.operators import moving as mv
 from barwise.operators import recurrences as rec
 from barwise.operators import rolling
+from barwise.operators.rolling import rolling_columns, rolling_other_columns
 from barwise.operators.kernels import double_outputs, run_kernel
 from barwise.operators.series import BARS, masked
 from barwise.plans.common import WITH_TRADES, WITH_VOLUME, clean_bars
@@ -138,6 +140,11 @@ for _name in ("ACOS", "ASIN", "ATAN", "COS", "SIN", "TAN", "COSH", "SINH", "TANH
 for _name in ("ADD", "SUB", "MULT", "DIV"):
     WINDOW[_name] = (lambda fn: lambda q: {"": mathfn.binary_columns(_p(q, "x", "close"), _p(q, "y", "open"))[fn]})(_name.lower())
 
+for _metric in ("mean", "var", "std", "min", "max", "median", "sum", "count", "skew"):
+    WINDOW["ROLLING_" + _metric.upper()] = (lambda key: lambda q: {"": rolling_columns(_p(q, "x", "open"), _p(q, "n", 60))[key]})(_metric)
+for _metric in ("kurt", "sem", "rank"):
+    WINDOW["ROLLING_" + _metric.upper()] = (lambda key: lambda q: {"": rolling_other_columns(_p(q, "x", "open"), _p(q, "n", 60))[key]})(_metric)
+
 KERNEL: dict[str, tuple[list[str], KernelBuilder]] = {
     "EMA": (["close"], lambda a, q: {"": rec.ema(a["close"], _p(q, "n", 30))}),
     "DEMA": (["close"], lambda a, q: {"": rec.ema_family(a["close"], _p(q, "n", 30))["dema"]}),
@@ -156,6 +163,12 @@ KERNEL: dict[str, tuple[list[str], KernelBuilder]] = {
     "HT_DCPERIOD": (["high", "low"], lambda a, q: {"": cy.masked_from(cy.hilbert((a["high"] + a["low"]) / 2)["smooth_period"], 32)}),
     "HT_TRENDLINE": (["high", "low"], lambda a, q: {"": cy.masked_from(cy.hilbert((a["high"] + a["low"]) / 2)["trendline"], 63)}),
 }
+KERNEL["MA"] = (["close"], lambda a, q: {"": mv.ma(a[_p(q, "x", "close")] if _p(q, "x", "close") in a else a["close"], _p(q, "n", 30), _p(q, "matype", 0))})
+KERNEL["TRIMA"] = (["close"], lambda a, q: {"": mv.trima(a["close"], _p(q, "n", 30))})
+KERNEL["MACDEXT"] = (["close"], lambda a, q: mv.macd_ext(
+    a["close"], _p(q, "fast", 12), _p(q, "fast_matype", 0), _p(q, "slow", 26), _p(q, "slow_matype", 0),
+    _p(q, "signal", 9), _p(q, "signal_matype", 0)))
+KERNEL["BBANDS_MA"] = (["close"], lambda a, q: mv.bbands(a["close"], _p(q, "n", 5), _p(q, "up", 2.0), _p(q, "dn", 2.0), _p(q, "matype", 0)))
 for _name in ("PLUS_DM", "MINUS_DM", "PLUS_DI", "MINUS_DI", "DX", "ADX", "ADXR"):
     KERNEL[_name] = (["high", "low", "close"], (lambda key: lambda a, q: {"": rec.directional(a["high"], a["low"], a["close"], _p(q, "n", 14))[key]})(_name.lower()))
 
@@ -191,6 +204,8 @@ def with_indicators(bars: DataFrame, specs: list[tuple[str, dict]]) -> DataFrame
     kern_specs = []
     for name, params in specs:
         key = name.upper()
+        if key == "BBANDS" and params.get("matype", 0) != 0:
+            key = "BBANDS_MA"
         if key in WINDOW:
             for part, col in WINDOW[key](params).items():
                 win[_column_name(key, params, part)] = col

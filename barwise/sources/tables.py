@@ -31,3 +31,13 @@ def read_ext_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_coin_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "coin_pairs")
+
+
+def read_csv_series(spark: SparkSession, path: str, schema, timestamp_format: str | None = None) -> DataFrame:
+    """A delivered CSV file (or folder of files) with a header row, read with
+    an explicit schema; join it to bars by time with
+    ``operators.grid.add_data``."""
+    reader = spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
+    if timestamp_format:
+        reader = reader.option("timestampFormat", timestamp_format)
+    return reader.csv(path)
