@@ -11,17 +11,20 @@ from pyspark.sql import functions as F
 from barwise.functions.guards import EPS
 from barwise.operators import indicators as ind
 from barwise.operators import recurrences as rec
-from barwise.operators.kernels import double_outputs, run_kernel
+from barwise.operators.kernels import double_outputs, run_kernel, run_kernel_chunked
 from barwise.operators.series import BARS, masked
 from barwise.plans.common import PRICES_ONLY, WITH_VOLUME, clean_bars
 
 
-def ta_ema_family(spark: SparkSession, base_dir: str, n: int = 30) -> DataFrame:
-    """EMA, DEMA, TEMA (n = 30) and T3 (5, 0.7) of the close."""
-    b = clean_bars(spark, base_dir, PRICES_ONLY)
-    return run_kernel(
-        b, lambda a: rec.ema_family(a["close"], n), ["close"], double_outputs("ema", "dema", "tema", "t3")
-    )
+def ta_ema_family(spark: SparkSession, base_dir: str, n: int = 30, chunk_ms: int | None = None) -> DataFrame:
+    """EMA, DEMA, TEMA (n = 30) and T3 (5, 0.7) of the close.  With
+    ``chunk_ms`` long series are evaluated in time-bucket chunks with a halo
+    of 40 * (n + 1) rows, which reproduces the whole-series values."""
+    b = clean_bars(spark, base_dir, PRICES_ONLY).select("coin", "ts", "close")
+    outputs = double_outputs("ema", "dema", "tema", "t3")
+    if chunk_ms is not None:
+        return run_kernel_chunked(b, lambda a: rec.ema_family(a["close"], n), ["close"], outputs, chunk_ms, 40 * (n + 1))
+    return run_kernel(b, lambda a: rec.ema_family(a["close"], n), ["close"], outputs)
 
 
 def _macd_kernel(a):

@@ -35,3 +35,13 @@ def test_chunked_positions_and_warm_up(spark):
     want = [None] * 19 + [np.mean(np.arange(i - 19, i + 1)) for i in range(19, len(rows))]
     assert out["sma"].iloc[:19].isna().all()
     assert np.allclose(out["sma"].iloc[19:].to_numpy(dtype=float), np.array(want[19:], dtype=float))
+
+
+def test_decaying_recurrences_chunked_equal_whole_series(spark, sf001):
+    from barwise.plans import recursive as R
+
+    whole = R.ta_ema_family(spark, sf001, n=5).toPandas()
+    # hourly chunks with a 240-row halo: from the fifth hour on, a chunk's
+    # state is rebuilt from its halo, not from the start of the series
+    split = R.ta_ema_family(spark, sf001, n=5, chunk_ms=HOUR_MS).toPandas()
+    assert_frames_match(split, whole, ["coin", "ts"], rtol=1e-9, atol=1e-9)
