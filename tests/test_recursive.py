@@ -287,3 +287,37 @@ def test_stochastic_ranges(spark, sf001):
     for c in ["stochrsi_k", "stochrsi_d"]:
         v = d[c].dropna()
         assert len(v) > 0 and v.between(-1e-9, 100 + 1e-9).all(), c
+
+
+def test_stochastics_match_definition(spark, sf001, bars):
+    got = R.ta_stochastic(spark, sf001).toPandas()
+    frames = []
+    for coin, g in bars.groupby("coin", sort=True):
+        g = g.sort_values("ts").reset_index(drop=True)
+        hh = g["high"].rolling(5).max()
+        ll = g["low"].rolling(5).min()
+        k_raw = np.where(hh == ll, 0.0, 100 * (g["close"] - ll) / (hh - ll))
+        k_raw = pd.Series(np.where(hh.isna(), np.nan, k_raw))
+        slow_k = k_raw.rolling(3).mean()
+        slow_d = slow_k.rolling(3).mean()
+        rsi = expected_rsi(g)["rsi"]
+        rmax, rmin = rsi.rolling(5).max(), rsi.rolling(5).min()
+        srsi = pd.Series(np.where(rmax == rmin, 0.0, 100 * (rsi - rmin) / (rmax - rmin)))
+        srsi[rmax.isna()] = np.nan
+        idx = pd.Series(np.arange(len(g)))
+        frames.append(
+            pd.DataFrame(
+                {
+                    "coin": coin,
+                    "ts": g["ts"],
+                    "slow_k": slow_k.where(idx >= 8),
+                    "slow_d": slow_d.where(idx >= 8),
+                    "fast_k": k_raw.where(idx >= 6),
+                    "fast_d": slow_k.where(idx >= 6),
+                    "stochrsi_k": srsi.where(idx >= 20),
+                    "stochrsi_d": srsi.rolling(3).mean().where(idx >= 20),
+                }
+            )
+        )
+    want = pd.concat(frames, ignore_index=True)
+    assert_frames_match(got, want[got.columns.tolist()], ["coin", "ts"], rtol=1e-7, atol=1e-7)

@@ -4,7 +4,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
-from _oracle import assert_frames_match, check_against_sql
+from _oracle import assert_frames_match, check_against_sql, duck
 
 from barwise.plans import bars as P
 from barwise.plans.common import CLEAN_BARS_SQL
@@ -90,3 +90,40 @@ def test_live_signals_incremental_equals_single_batch(spark, sf001, scratch):
     want = one.signals().toPandas()
     assert len(want) > 0
     assert_frames_match(got, want, ["strategy_id", "coin", "ts"])
+
+
+def test_live_signals_match_rules_evaluated_by_duckdb(spark, sf001, scratch):
+    """Rules evaluated by DuckDB over the batch trade bars, latched row by
+    row in Python, against the streamed signal table."""
+    import numpy as np
+
+    from barwise.sources import strategies as st
+    from barwise.sources import tables
+
+    rules = st.valid_rules(spark, tables.read_strategies(spark, sf001)).toPandas()
+    job = TradeBarStream(spark, os.path.join(scratch, "out"), rules_loader=lambda: st.valid_rules(spark, tables.read_strategies(spark, sf001)))
+    job.run(sf001)
+    got = job.signals().toPandas()
+    checked = 0
+    for _, r in rules.iterrows():
+        exit_sql = r.exit_query if r.exit_query is not None else "false"
+        sql = (
+            f"WITH {P.TRADE_BARS_SQL} SELECT coin, ts, coalesce(({r.enter_query}), false) AS e, "
+            f"coalesce(({exit_sql}), false) AS x FROM tb ORDER BY coin, ts"
+        )
+        want = duck(sf001, sql)
+        rows = []
+        for coin, g in want.groupby("coin", sort=False):
+            s = 0
+            for e, x in zip(g["e"], g["x"]):
+                if r.exit_query is None:
+                    s = int(e)
+                else:
+                    s = 0 if x else (1 if e else s)
+                rows.append(s)
+        want["signal"] = rows
+        mine = got[got.strategy_id == r.strategy_id].sort_values(["coin", "ts"])
+        assert len(mine) == len(want)
+        assert np.array_equal(mine["signal"].to_numpy(), want.sort_values(["coin", "ts"])["signal"].to_numpy())
+        checked += 1
+    assert checked > 5
