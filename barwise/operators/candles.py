@@ -20,13 +20,21 @@ from barwise.operators.series import BARS, SeriesSpec
 PRICES = ("open", "high", "low", "close")
 
 
-def candle_frame(bars: DataFrame, settings=SETTINGS, spec: SeriesSpec = BARS) -> DataFrame:
+LOOKBACK_ROWS = 14  # four candles back plus a ten-row threshold average
+
+
+def candle_frame(bars: DataFrame, settings=SETTINGS, spec: SeriesSpec = BARS, pos: Column | None = None, carry=()) -> DataFrame:
+    """Lagged prices, candle parts and thresholds; ``pos`` is the row's
+    position in its series (row number by default) and ``carry`` lists
+    extra columns to keep."""
     avgs = average_columns(settings)
+    position = (F.row_number().over(spec.window()) - 1) if pos is None else pos
     stage1 = bars.select(
         *spec.keys,
         spec.ts,
         *PRICES,
-        (F.row_number().over(spec.window()) - 1).alias("_rn"),
+        *carry,
+        position.alias("_rn"),
         *[F.avg(expr).over(spec.before(int(name.rsplit("_", 1)[1]))).alias(name) for name, expr in avgs.items()],
     )
     w = spec.window()
@@ -38,10 +46,10 @@ def candle_frame(bars: DataFrame, settings=SETTINGS, spec: SeriesSpec = BARS) ->
         base = name[len("_avg_"):]
         for k in range(MAX_BACK + 1):
             lagged.append((F.col(name) if k == 0 else F.lag(name, k).over(w)).alias(f"_t_{base}_{k}"))
-    stage2 = stage1.select(*spec.keys, spec.ts, "_rn", *lagged)
+    stage2 = stage1.select(*spec.keys, spec.ts, "_rn", *carry, *lagged)
     parts = part_columns(settings)
     keep = [f"{p[0]}{k}" for p in PRICES for k in range(MAX_BACK + 1)]
-    return stage2.select(*spec.keys, spec.ts, "_rn", *keep, *[c.alias(n) for n, c in parts.items()])
+    return stage2.select(*spec.keys, spec.ts, "_rn", *carry, *keep, *[c.alias(n) for n, c in parts.items()])
 
 
 def pattern_column(p, c: Candles) -> Column:
@@ -93,12 +101,31 @@ def hikkake_columns(frame: DataFrame, c: Candles, spec: SeriesSpec = BARS) -> Da
     return d
 
 
-def patterns(bars: DataFrame, names: Iterable[str] | None = None, settings=SETTINGS, spec: SeriesSpec = BARS) -> DataFrame:
+def patterns(
+    bars: DataFrame,
+    names: Iterable[str] | None = None,
+    settings=SETTINGS,
+    spec: SeriesSpec = BARS,
+    chunk_ms: int | None = None,
+) -> DataFrame:
     """One int column per requested pattern (lower-case name), NULL during
-    each pattern's warm-up."""
+    each pattern's warm-up.  With ``chunk_ms`` each series is evaluated in
+    time-bucket chunks with an exact 14-row halo (see ``operators.chunks``)."""
+    if chunk_ms is not None:
+        from barwise.operators.chunks import chunked
+
+        def build(rows, cspec, pos):
+            return _patterns(rows, names, settings, cspec, pos, ("_own",))
+
+        out = chunked(bars.select(*spec.keys, spec.ts, *PRICES), spec, LOOKBACK_ROWS, chunk_ms, build)
+        return out
+    return _patterns(bars, names, settings, spec, None, ())
+
+
+def _patterns(bars, names, settings, spec, pos, carry) -> DataFrame:
     wanted = [n.upper() for n in names] if names is not None else [p.name for p in PATTERNS] + ["CDLHIKKAKE", "CDLHIKKAKEMOD"]
     c = Candles(settings)
-    frame = candle_frame(bars, settings, spec)
+    frame = candle_frame(bars, settings, spec, pos, carry)
     stateful = [n for n in wanted if n in ("CDLHIKKAKE", "CDLHIKKAKEMOD")]
     if stateful:
         frame = hikkake_columns(frame, c, spec)
@@ -109,7 +136,7 @@ def patterns(bars: DataFrame, names: Iterable[str] | None = None, settings=SETTI
             cols.append(pattern_column(by_name[n], c).alias(n.lower()))
         else:
             cols.append(F.col(n.lower()))
-    return frame.select(*spec.keys, spec.ts, *cols)
+    return frame.select(*spec.keys, spec.ts, *carry, *cols)
 
 
 def pattern_names(bars_in_pattern: set[int]) -> list[str]:

@@ -361,26 +361,26 @@ FROM a"""
 # ---------------------------------------------------------------- candle patterns
 
 
-def candle_patterns_one_bar(spark: SparkSession, base_dir: str) -> DataFrame:
+def candle_patterns_one_bar(spark: SparkSession, base_dir: str, chunk_ms: int | None = None) -> DataFrame:
     """Single-candle patterns (hammer, hanging man, marubozu, spinning top,
     long and short lines, doji variants and others) as -100, 0 or 100."""
     from barwise.operators import candles
 
-    return candles.patterns(clean_bars(spark, base_dir, PRICES_ONLY), candles.pattern_names({1}))
+    return candles.patterns(clean_bars(spark, base_dir, PRICES_ONLY), candles.pattern_names({1}), chunk_ms=chunk_ms)
 
 
-def candle_patterns_two_bar(spark: SparkSession, base_dir: str) -> DataFrame:
+def candle_patterns_two_bar(spark: SparkSession, base_dir: str, chunk_ms: int | None = None) -> DataFrame:
     """Two-candle patterns (engulfing, harami, piercing, dark cloud, kicking,
     counterattack, necks and others)."""
     from barwise.operators import candles
 
-    return candles.patterns(clean_bars(spark, base_dir, PRICES_ONLY), candles.pattern_names({2}))
+    return candles.patterns(clean_bars(spark, base_dir, PRICES_ONLY), candles.pattern_names({2}), chunk_ms=chunk_ms)
 
 
-def candle_patterns_multi_bar(spark: SparkSession, base_dir: str) -> DataFrame:
+def candle_patterns_multi_bar(spark: SparkSession, base_dir: str, chunk_ms: int | None = None) -> DataFrame:
     """Three- to five-candle patterns (stars, three soldiers and crows, three
     methods, breakaway, hikkake and others); hikkake confirmations are
     +-200."""
     from barwise.operators import candles
 
-    return candles.patterns(clean_bars(spark, base_dir, PRICES_ONLY), candles.pattern_names({3, 4, 5}))
+    return candles.patterns(clean_bars(spark, base_dir, PRICES_ONLY), candles.pattern_names({3, 4, 5}), chunk_ms=chunk_ms)

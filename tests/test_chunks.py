@@ -45,3 +45,14 @@ def test_decaying_recurrences_chunked_equal_whole_series(spark, sf001):
     # state is rebuilt from its halo, not from the start of the series
     split = R.ta_ema_family(spark, sf001, n=5, chunk_ms=HOUR_MS).toPandas()
     assert_frames_match(split, whole, ["coin", "ts"], rtol=1e-9, atol=1e-9)
+
+
+def test_candle_patterns_chunked_equal_whole_series(spark, sf001):
+    from barwise.operators import candles
+    from barwise.plans.common import clean_bars
+
+    bars = clean_bars(spark, sf001, ())
+    names = candles.pattern_names({1, 2, 3, 4, 5})
+    whole = candles.patterns(bars, names).toPandas()
+    split = candles.patterns(bars, names, chunk_ms=HOUR_MS).toPandas()
+    assert_frames_match(split[whole.columns.tolist()], whole, ["coin", "ts"])
