@@ -314,3 +314,40 @@ SELECT coalesce(c.coin, t.coin) AS coin, coalesce(c.ts, t.ts) AS ts,
   CASE WHEN c.coin IS NOT NULL THEN c.number_of_trades ELSE t.number_of_trades END AS number_of_trades,
   CASE WHEN c.coin IS NOT NULL THEN 'klines' ELSE 'trades' END AS source
 FROM clean c FULL OUTER JOIN tb t ON c.coin = t.coin AND c.ts = t.ts"""
+
+
+def kline_quarantine_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Data-quality report of the kline ingest: per coin and rejection
+    reason, how many bars were dropped and over which time range (only the
+    latest version of a bar is judged)."""
+    q = kl.quarantine_from(raw_klines(spark, base_dir))
+    return q.groupBy("coin", "reason").agg(
+        F.count(F.lit(1)).alias("bars"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
+
+
+KLINE_QUARANTINE_REPORT_SQL = """
+WITH v AS (
+  SELECT coin, open_time,
+    CASE WHEN CAST(open AS VARCHAR) NOT IN ('nan', '-nan', 'inf', '-inf') THEN open END AS open,
+    CASE WHEN CAST(high AS VARCHAR) NOT IN ('nan', '-nan', 'inf', '-inf') THEN high END AS high,
+    CASE WHEN CAST(low AS VARCHAR) NOT IN ('nan', '-nan', 'inf', '-inf') THEN low END AS low,
+    CASE WHEN CAST(close AS VARCHAR) NOT IN ('nan', '-nan', 'inf', '-inf') THEN close END AS close,
+    row_number() OVER (PARTITION BY coin, open_time
+                       ORDER BY loaded_at DESC, open DESC, high DESC, low DESC, close DESC,
+                                volume DESC, number_of_trades DESC, quote_volume DESC,
+                                taker_buy_base_volume DESC, taker_buy_quote_volume DESC, close_time DESC) AS version_rank
+  FROM klines
+),
+r AS (
+  SELECT coin, epoch_ms(open_time) AS ts,
+    CASE WHEN coin IS NULL OR open_time IS NULL THEN 'missing key'
+         WHEN open IS NULL OR open <= 0 OR high IS NULL OR high <= 0 OR low IS NULL OR low <= 0
+              OR close IS NULL OR close <= 0 THEN 'price missing or not positive'
+         WHEN high < low THEN 'high below low' END AS reason
+  FROM v WHERE version_rank = 1
+)
+SELECT coin, reason, count(*) AS bars, min(ts) AS first_ts, max(ts) AS last_ts
+FROM r WHERE reason IS NOT NULL GROUP BY coin, reason"""

@@ -16,6 +16,7 @@ CASES = [
     ("ta_price_transforms", P.ta_price_transforms, P.TA_PRICE_TRANSFORMS_SQL, ["coin", "ts"]),
     ("load_bars_range", P.load_bars_from_second_day, P.LOAD_BARS_RANGE_SQL, ["coin", "ts"]),
     ("ingest_klines", P.ingest_klines, P.INGEST_KLINES_SQL, ["coin", "ts"]),
+    ("kline_quarantine_report", P.kline_quarantine_report, P.KLINE_QUARANTINE_REPORT_SQL, ["coin", "reason"]),
 ]
 
 
