@@ -132,17 +132,22 @@ def _candidate_thresholds(X, bins=16):
 def _best_stump(X, Y, w, cands):
     """Weighted classification stump: for each feature and threshold, each
     side predicts its heaviest class; returns (error, feature, threshold,
-    left class, right class)."""
+    left class, right class).  All thresholds of a feature are scored with
+    one matrix product."""
     best = (np.inf, 0, 0.0, 0, 0)
-    total = (w[:, None] * Y).sum(axis=0)
+    WY = w[:, None] * Y
+    total = WY.sum(axis=0)
+    wsum = w.sum()
     for j, ths in enumerate(cands):
-        xj = X[:, j]
-        for t in ths:
-            left = (w[:, None] * Y * (xj <= t)[:, None]).sum(axis=0)
-            right = total - left
-            err = w.sum() - left.max() - right.max()
-            if err < best[0]:
-                best = (err, j, float(t), int(left.argmax()), int(right.argmax()))
+        if len(ths) == 0:
+            continue
+        M = (X[:, j][:, None] <= ths[None, :]).astype(float)
+        left = WY.T @ M  # classes x thresholds
+        right = total[:, None] - left
+        err = wsum - left.max(axis=0) - right.max(axis=0)
+        i = int(np.argmin(err))
+        if err[i] < best[0]:
+            best = (float(err[i]), j, float(ths[i]), int(left[:, i].argmax()), int(right[:, i].argmax()))
     return best
 
 
@@ -182,23 +187,28 @@ def fit_gbt(X, y, classes, rounds=40, rate=0.2):
     base = np.log(Y.mean(axis=0) + 1e-9)
     F_ = np.tile(base, (n, 1))
     cands = _candidate_thresholds(X, 8)
+    masks = [(X[:, j][:, None] <= ths[None, :]).astype(float) for j, ths in enumerate(cands)]
     trees = []
     for _ in range(rounds):
         R = Y - _softmax(F_)
         for c in range(k):
             r = R[:, c]
-            best = (np.inf, 0, 0.0, 0.0, 0.0)
-            for j, ths in enumerate(cands):
-                xj = X[:, j]
-                for t in ths:
-                    m_ = xj <= t
-                    nl = m_.sum()
-                    if nl == 0 or nl == n:
-                        continue
-                    lv, rv = r[m_].mean(), r[~m_].mean()
-                    sse = ((r[m_] - lv) ** 2).sum() + ((r[~m_] - rv) ** 2).sum()
-                    if sse < best[0]:
-                        best = (sse, j, float(t), lv, rv)
+            total = r.sum()
+            best = (-np.inf, 0, 0.0, 0.0, 0.0)
+            for j, M in enumerate(masks):
+                nl = M.sum(axis=0)
+                nr = n - nl
+                ok = (nl > 0) & (nr > 0)
+                if not ok.any():
+                    continue
+                sl = r @ M
+                sr = total - sl
+                # the split with the smallest squared error has the largest
+                # sum of squared side totals over side sizes
+                gain = np.where(ok, sl * sl / np.maximum(nl, 1) + sr * sr / np.maximum(nr, 1), -np.inf)
+                i = int(np.argmax(gain))
+                if gain[i] > best[0]:
+                    best = (gain[i], j, float(cands[j][i]), sl[i] / nl[i], sr[i] / nr[i])
             _, j, t, lv, rv = best
             F_[:, c] += rate * np.where(X[:, j] <= t, lv, rv)
             trees.append([c, j, t, lv, rv])
