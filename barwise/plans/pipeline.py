@@ -217,18 +217,16 @@ def with_indicators(bars: DataFrame, specs: list[tuple[str, dict]]) -> DataFrame
     layer = bars.select("coin", "ts", *base_cols, *[c.alias(n) for n, c in win.items()])
     if not kern_specs:
         return layer.drop(*base_cols)
+    # a kernel's output parts are known only after a call, so each one is
+    # run once on a three-row series to name the output columns
+    probe = {c: np.linspace(1.0, 2.0, 3) for c in ["open", "high", "low", "close", "volume"]}
     outputs: list[str] = []
     plan = []
     for key, params in kern_specs:
-        inputs, fn = KERNEL[key]
-        probe_names = []
-        plan.append((key, params, fn, probe_names))
-    # output names are known only after a call; probe with a tiny series
-    probe = {c: np.linspace(1.0, 2.0, 3) for c in ["open", "high", "low", "close", "volume"]}
-    for key, params, fn, names in plan:
-        for part in fn(probe, params):
-            names.append(part)
-            outputs.append(_column_name(key, params, part))
+        fn = KERNEL[key][1]
+        names = list(fn(probe, params))
+        plan.append((key, params, fn, names))
+        outputs.extend(_column_name(key, params, part) for part in names)
 
     def kernel(a):
         out = {}

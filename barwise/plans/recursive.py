@@ -4,7 +4,6 @@ running sums) stay native Spark expressions before or after the kernel."""
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

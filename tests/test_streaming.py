@@ -7,7 +7,6 @@ import pytest
 from _oracle import assert_frames_match, check_against_sql, duck
 
 from barwise.plans import bars as P
-from barwise.plans.common import CLEAN_BARS_SQL
 from barwise.streaming.kline_upsert import KlineUpsertStream
 from barwise.streaming.trade_bars import TradeBarStream
 
