@@ -120,3 +120,19 @@ def test_cluster_describe_is_within_intervals(spark, sf001):
     m = d.merge(c, on=["coin", "feature", "cluster"])
     assert (m["min"] >= m["lower"] - 1e-12).all() and (m["max"] <= m["upper"] + 1e-12).all()
     assert (m["q25"] <= m["q50"]).all() and (m["q50"] <= m["q75"]).all()
+
+
+def test_lead_lag_on_listed_pairs_agrees_with_all_pairs(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from barwise.plans.common import clean_bars
+    from barwise.plans.leadlag import lead_lag_edges
+
+    bars = clean_bars(spark, sf001, ())
+    everything = lead_lag_edges(bars, 48).toPandas()
+    pairs = spark.createDataFrame([(1, "BABABUSDT", "ORBXUSDT")], "pair_id bigint, left_coin string, right_coin string")
+    listed = lead_lag_edges(bars, 48, pairs=pairs).toPandas()
+    assert len(listed) == 1
+    row = listed.iloc[0]
+    same = everything[(everything.leader == row.leader) & (everything.follower == row.follower)]
+    assert len(same) == 1 and abs(same.iloc[0]["corr"] - row["corr"]) < 1e-12
