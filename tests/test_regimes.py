@@ -123,8 +123,6 @@ def test_cluster_describe_is_within_intervals(spark, sf001):
 
 
 def test_lead_lag_on_listed_pairs_agrees_with_all_pairs(spark, sf001):
-    from pyspark.sql import functions as F
-
     from barwise.plans.common import clean_bars
     from barwise.plans.leadlag import lead_lag_edges
 
