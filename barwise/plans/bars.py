@@ -194,6 +194,7 @@ FROM r"""
 
 
 def ta_price_transforms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Average, median, typical and weighted-close price of every bar."""
     b = clean_bars(spark, base_dir, PRICES_ONLY)
     return b.select("coin", "ts", *[c.alias(k) for k, c in prices.price_transform_columns().items()])
 
@@ -223,6 +224,7 @@ FROM klines GROUP BY coin, open_time"""
 
 
 def align_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every coin at every time any coin has a bar, with ``present`` marking real bars."""
     b = clean_bars(spark, base_dir, WITH_TRADES)
     return grid.align_grid(b)
 
@@ -234,6 +236,7 @@ FROM coins c CROSS JOIN times t LEFT JOIN clean b ON b.coin = c.coin AND b.ts =
 
 
 def resample_bars(spark: SparkSession, base_dir: str, minutes: int = 60) -> DataFrame:
+    """OHLCV bars over epoch-aligned buckets of ``minutes`` (hourly by default) per coin."""
     b = clean_bars(spark, base_dir, WITH_QUOTE)
     return bar_ops.resample(b, minutes).select(
         "coin", "bucket", "open", "high", "low", "close", "volume", "quote_volume", "number_of_trades", "bars"
@@ -249,6 +252,7 @@ FROM clean GROUP BY 1, 2"""
 
 
 def basket_average(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean open over the coins that have a bar at each time, and how many they are."""
     return grid.basket_average(clean_bars(spark, base_dir, PRICES_ONLY))
 
 
@@ -284,6 +288,7 @@ FROM clean c LEFT JOIN ext e ON e.ts = c.ts"""
 
 
 def merge_bar_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exchange minute bars united with bars built from trade prints; the exchange bar wins a shared key."""
     k = clean_bars(spark, base_dir, WITH_TRADES)
     t = bar_ops.bars_from_trades(tables.read_trades(spark, base_dir))
     return bar_ops.merge_sources(k, t)

@@ -43,6 +43,7 @@ clean AS (
 
 
 def raw_klines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw kline table, read with its declared schema."""
     return tables.read_klines(spark, base_dir)
 
 

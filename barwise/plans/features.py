@@ -147,6 +147,7 @@ def basket_beta_frame(bars: DataFrame, n: int = 60) -> DataFrame:
 
 
 def basket_beta(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per coin, 60-row beta of its forward-filled returns against the all-coin basket's returns."""
     return basket_beta_frame(clean_bars(spark, base_dir, PRICES_ONLY))
 
 
@@ -207,6 +208,7 @@ def sma_cross_frame(bars: DataFrame, fast: int = 60, slow: int = 180, keep: int
 
 
 def sma_cross(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per coin, on its latest 1440 bars: whether the 60-row mean is above the 180-row mean, with crossings."""
     return sma_cross_frame(clean_bars(spark, base_dir, PRICES_ONLY))
 
 

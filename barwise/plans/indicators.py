@@ -32,6 +32,7 @@ def _lag_sum_sql(x: str, weights: list[float]) -> str:
 
 
 def ta_sma_wma_trima(spark: SparkSession, base_dir: str, n: int = 30) -> DataFrame:
+    """Simple, weighted and triangular 30-row averages of the close."""
     b = clean_bars(spark, base_dir, PRICES_ONLY)
     m1, m2 = ind.trima_periods(n)
     r = ind.rn()
@@ -68,6 +69,7 @@ FROM a"""
 
 
 def ta_bbands(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
+    """Bollinger bands of the close: 20-row simple mean and two population deviations."""
     b = clean_bars(spark, base_dir, PRICES_ONLY)
     cols = ind.bbands("close", n, 2.0, 2.0)
     return b.select("coin", "ts", *[c.alias(k) for k, c in cols.items()])
@@ -86,6 +88,7 @@ FROM a"""
 
 
 def ta_midpoint_midprice(spark: SparkSession, base_dir: str, n: int = 14) -> DataFrame:
+    """Midpoint of the close range and of the high-low range over 14 rows."""
     b = clean_bars(spark, base_dir, PRICES_ONLY)
     return b.select(
         "coin", "ts", ind.midpoint("close", n).alias("midpoint"), ind.midprice("high", "low", n).alias("midprice")
@@ -100,6 +103,7 @@ FROM clean"""
 
 
 def ta_apo_ppo(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Absolute and percentage price oscillators of 12- and 26-row simple averages."""
     b = clean_bars(spark, base_dir, PRICES_ONLY)
     return b.select("coin", "ts", *[c.alias(k) for k, c in ind.apo_ppo("close", 12, 26).items()])
 
@@ -116,6 +120,7 @@ FROM a"""
 
 
 def ta_aroon(spark: SparkSession, base_dir: str, n: int = 14) -> DataFrame:
+    """Aroon down, up and oscillator over 14 rows (latest extreme wins ties)."""
     b = clean_bars(spark, base_dir, PRICES_ONLY)
     return b.select("coin", "ts", *[c.alias(k) for k, c in ind.aroon("high", "low", n).items()])
 
@@ -136,6 +141,7 @@ FROM b"""
 
 
 def ta_bop_cci_willr(spark: SparkSession, base_dir: str, n: int = 14) -> DataFrame:
+    """Balance of power, 14-row commodity channel index and Williams %R."""
     b = clean_bars(spark, base_dir, PRICES_ONLY)
     return b.select(
         "coin",
@@ -162,6 +168,7 @@ FROM c"""
 
 
 def ta_momentum(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """Momentum and rate-of-change measures of the close over 10 rows."""
     b = clean_bars(spark, base_dir, PRICES_ONLY)
     return b.select("coin", "ts", *[c.alias(k) for k, c in ind.momentum("close", n).items()])
 
@@ -178,6 +185,7 @@ FROM a"""
 
 
 def ta_regression(spark: SparkSession, base_dir: str, n: int = 14) -> DataFrame:
+    """14-row least-squares line of the close: end value, slope, intercept, angle and forecast."""
     b = clean_bars(spark, base_dir, PRICES_ONLY)
     return b.select("coin", "ts", *[c.alias(k) for k, c in ind.linear_regression("close", n).items()])
 
@@ -200,6 +208,7 @@ FROM c"""
 
 
 def ta_rolling_extremes(spark: SparkSession, base_dir: str, n: int = 30) -> DataFrame:
+    """30-row maximum, minimum, their row positions and the sum of the close."""
     b = clean_bars(spark, base_dir, PRICES_ONLY)
     return b.select("coin", "ts", *[c.alias(k) for k, c in ind.rolling_extremes("close", n).items()])
 
@@ -216,6 +225,7 @@ FROM a"""
 
 
 def ta_stddev_var(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
+    """5-row population deviation (0 under 1e-8 variance) and variance of the close."""
     b = clean_bars(spark, base_dir, PRICES_ONLY)
     v = ind.var_pop("close", n)
     return b.select("coin", "ts", ind.stddev_guarded(v, 1.0).alias("stddev"), v.alias("var"))
@@ -230,6 +240,7 @@ FROM a"""
 
 
 def ta_mfi(spark: SparkSession, base_dir: str, n: int = 14) -> DataFrame:
+    """14-row money flow index from typical price and volume."""
     b = clean_bars(spark, base_dir, WITH_VOLUME)
     d = b.select("coin", "ts", *[c.alias(k) for k, c in ind.mfi_inputs().items()])
     return d.select("coin", "ts", ind.mfi(n=n).alias("mfi"))
@@ -249,6 +260,7 @@ FROM c"""
 
 
 def ta_ultosc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ultimate oscillator over 7, 14 and 28 rows."""
     b = clean_bars(spark, base_dir, PRICES_ONLY)
     d = b.select("coin", "ts", *[c.alias(k) for k, c in ind.ultosc_inputs().items()])
     return d.select("coin", "ts", ind.ultosc(7, 14, 28).alias("ultosc"))
@@ -313,6 +325,7 @@ def beta_correl_frame(bars: DataFrame, anchor: str = ANCHOR, beta_n: int = 5, co
 
 
 def ta_beta_correl(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per coin against the anchor coin on common times: 5-row beta of returns and 30-row correlation of closes."""
     return beta_correl_frame(clean_bars(spark, base_dir, PRICES_ONLY))
 
 
@@ -344,6 +357,7 @@ FROM s"""
 
 
 def candle_doji(spark: SparkSession, base_dir: str) -> DataFrame:
+    """100 where the body is at most a tenth of the mean range of the ten previous bars, else 0."""
     b = clean_bars(spark, base_dir, PRICES_ONLY)
     return b.select("coin", "ts", ind.doji().alias("doji"))
 

@@ -13,6 +13,7 @@ from barwise.sources import tables
 
 
 def listed_pairs(spark: SparkSession, base_dir: str, purpose: str) -> DataFrame:
+    """Listed coin pairs of one purpose with two distinct coins."""
     pairs = tables.read_coin_pairs(spark, base_dir)
     return pairs.filter((F.col("purpose") == purpose) & (F.col("left_coin") != F.col("right_coin"))).select(
         "pair_id", "left_coin", "right_coin"

@@ -77,6 +77,7 @@ def outlier_frame(inputs: RegimeInputs) -> DataFrame:
 
 
 def outlier_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per coin, isolation-forest flags of every bar (1 inlier, -1 outlier, NULL when incomplete)."""
     return outlier_frame(RegimeInputs(spark, base_dir))
 
 

@@ -40,6 +40,7 @@ def _macd_kernel(a):
 
 
 def ta_macd(spark: SparkSession, base_dir: str) -> DataFrame:
+    """MACD (12, 26, 9) of the close and its fixed-factor variant."""
     b = clean_bars(spark, base_dir, PRICES_ONLY)
     return run_kernel(
         b, _macd_kernel, ["close"], double_outputs("macd", "signal", "hist", "macdfix", "macdfix_signal")
@@ -47,6 +48,7 @@ def ta_macd(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ta_rsi_cmo(spark: SparkSession, base_dir: str, n: int = 14) -> DataFrame:
+    """Wilder-smoothed 14-row RSI and Chande momentum oscillator of the close."""
     b = clean_bars(spark, base_dir, PRICES_ONLY)
     return run_kernel(b, lambda a: rec.rsi_cmo(a["close"], n), ["close"], double_outputs("rsi", "cmo"))
 
@@ -55,6 +57,7 @@ DIRECTIONAL_COLUMNS = ("plus_dm", "minus_dm", "plus_di", "minus_di", "dx", "adx"
 
 
 def ta_directional(spark: SparkSession, base_dir: str, n: int = 14) -> DataFrame:
+    """Wilder's directional system over 14 rows: movements, indicators, DX, ADX and ADXR."""
     b = clean_bars(spark, base_dir, PRICES_ONLY)
     return run_kernel(
         b,
@@ -73,11 +76,13 @@ def ta_volatility(spark: SparkSession, base_dir: str, n: int = 14) -> DataFrame:
 
 
 def ta_trix(spark: SparkSession, base_dir: str, n: int = 30) -> DataFrame:
+    """One-row percentage change of the triple-smoothed 30-row EMA of the close."""
     b = clean_bars(spark, base_dir, PRICES_ONLY)
     return run_kernel(b, lambda a: {"trix": rec.trix(a["close"], n)}, ["close"], double_outputs("trix"))
 
 
 def ta_kama(spark: SparkSession, base_dir: str, n: int = 30) -> DataFrame:
+    """Kaufman's adaptive 30-row average of the close."""
     b = clean_bars(spark, base_dir, PRICES_ONLY)
     return run_kernel(b, lambda a: {"kama": rec.kama(a["close"], n)}, ["close"], double_outputs("kama"))
 
@@ -177,6 +182,7 @@ def rsi_bollinger_frame(bars: DataFrame, price: str = "open") -> DataFrame:
 
 
 def rsi_bollinger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per coin, RSI(14) and T3-centred bands at one and two deviations with %B, on the open."""
     return rsi_bollinger_frame(clean_bars(spark, base_dir, PRICES_ONLY))
 
 
@@ -202,4 +208,5 @@ def directional_movement_frame(bars: DataFrame, n: int = 60, price: str = "open"
 
 
 def directional_movement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per coin, DX, ADX and smoothed movements over 60 rows from the open's rolling extremes."""
     return directional_movement_frame(clean_bars(spark, base_dir, PRICES_ONLY))

@@ -106,6 +106,7 @@ def phase_synchrony_frame(bars: DataFrame, pairs: DataFrame, fs: float = FS_MINU
 
 
 def phase_synchrony(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per listed pair, phase synchrony of the coins' 10-50 cycles-a-day components at each common time."""
     pairs = tables.read_coin_pairs(spark, base_dir).select("pair_id", "left_coin", "right_coin")
     return phase_synchrony_frame(clean_bars(spark, base_dir, PRICES_ONLY), pairs)
 
@@ -163,5 +164,6 @@ def dtw_alignment_frame(bars: DataFrame, pairs: DataFrame, daily: bool = True) -
 
 
 def dtw_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per listed 'dtw' pair and UTC day, each left row's last matched right row under time warping."""
     pairs = listed_pairs(spark, base_dir, "dtw")
     return dtw_alignment_frame(clean_bars(spark, base_dir, PRICES_ONLY), pairs)
