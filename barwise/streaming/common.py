@@ -59,6 +59,21 @@ def affected(df: DataFrame, cols=PART_COLS) -> DataFrame:
     return df.select(*cols).distinct()
 
 
+def partition_filter(touched: DataFrame, cols=PART_COLS):
+    """A static filter on the partition columns covering the partitions a
+    batch touched, so reads of the logs and tables prune to them.  The
+    touched set is one row per (date, hour) of the batch -- metadata, not
+    data -- and is collected once."""
+    rows = touched.select(*cols).collect()
+    cond = F.lit(False)
+    for r in rows:
+        part = F.lit(True)
+        for c in cols:
+            part = part & (F.col(c) == F.lit(r[c]))
+        cond = cond | part
+    return cond
+
+
 def stream_table(spark: SparkSession, base_dir: str, name: str, schema: StructType, files_per_trigger: int | None = None) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet`` (a file or a folder of files) as a
     stream with an explicit schema."""

@@ -47,7 +47,7 @@ class KlineUpsertStream:
         versions = (
             spark.read.option("basePath", self.versions_log)
             .parquet(self.versions_log)
-            .join(touched, on="date", how="left_semi")
+            .filter(sc.partition_filter(touched, ["date"]))
             .select(*[f.name for f in schemas.KLINES.fields])
         )
         classified = kl.classify_versions(versions)

@@ -52,7 +52,7 @@ class TradeBarStream:
         if touched.isEmpty():
             touched.unpersist()
             return
-        prints = sc.read_log(spark, self.prints_log).join(touched, on=sc.PART_COLS, how="left_semi")
+        prints = sc.read_log(spark, self.prints_log).filter(sc.partition_filter(touched))
         new_bars = sc.with_partition_cols(bar_ops.trade_minute_bars(prints))
         with sc.dynamic_overwrite(spark):
             new_bars.select(*BAR_COLUMNS, *sc.PART_COLS).write.mode("overwrite").partitionBy(*sc.PART_COLS).parquet(
@@ -70,7 +70,9 @@ class TradeBarStream:
         hour), seeded with each (strategy, coin) position before it."""
         spark = self.spark
         rules = ru.collect_rules(self.rules_loader())
-        bars = spark.read.parquet(self.bars_path).filter(F.col("ts") >= F.lit(start))
+        bars = spark.read.parquet(self.bars_path).filter(
+            (F.col("date") >= utc_date(F.lit(start).cast("timestamp"))) & (F.col("ts") >= F.lit(start))
+        )
         ev = ru.evaluate_rules(bars, rules)
         seed = None
         if sc_exists(spark, self.signals_path):
