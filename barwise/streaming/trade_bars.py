@@ -36,6 +36,7 @@ class TradeBarStream:
         self.quarantine_log = f"{root}/prints_quarantine"
         self.bars_path = f"{root}/trade_bars"
         self.signals_path = f"{root}/signals"
+        self.signal_days_path = f"{root}/signal_days"
         self.checkpoint = f"{root}/_checkpoint"
         self.rules_loader = rules_loader
 
@@ -74,10 +75,7 @@ class TradeBarStream:
             (F.col("date") >= utc_date(F.lit(start).cast("timestamp"))) & (F.col("ts") >= F.lit(start))
         )
         ev = ru.evaluate_rules(bars, rules)
-        seed = None
-        if sc_exists(spark, self.signals_path):
-            prior = spark.read.parquet(self.signals_path).filter(F.col("ts") < F.lit(start))
-            seed = prior.groupBy("strategy_id", "coin").agg(F.max_by("signal", "ts").alias("seed"))
+        seed = self.seeds(start)
         if seed is not None:
             ev = ev.join(seed, on=["strategy_id", "coin"], how="left")
         else:
@@ -96,6 +94,37 @@ class TradeBarStream:
         )
         with sc.dynamic_overwrite(spark):
             sc.with_partition_cols(out).write.mode("overwrite").partitionBy(*sc.PART_COLS).parquet(self.signals_path)
+            # the last position of each (strategy, coin) on each rewritten day
+            days = spark.read.parquet(self.signals_path).filter(F.col("date") >= utc_date(F.lit(start).cast("timestamp")))
+            days.groupBy("strategy_id", "coin", "date").agg(
+                F.max("ts").alias("last_ts"), F.max_by("signal", "ts").alias("last_signal")
+            ).write.mode("overwrite").partitionBy("date").parquet(self.signal_days_path)
+
+    def seeds(self, start):
+        """Each (strategy, coin) position just before ``start``: the last
+        signal earlier on the start's day, else the last one of the day
+        summaries before it.  Reads one day of signals and the small
+        summary table, not the whole history."""
+        spark = self.spark
+        if not sc_exists(spark, self.signals_path):
+            return None
+        day = utc_date(F.lit(start).cast("timestamp"))
+        same_day = (
+            spark.read.parquet(self.signals_path)
+            .filter((F.col("date") == day) & (F.col("ts") < F.lit(start)))
+            .groupBy("strategy_id", "coin")
+            .agg(F.max_by("signal", "ts").alias("s1"), F.max("ts").alias("t1"))
+        )
+        if sc_exists(spark, self.signal_days_path):
+            earlier = (
+                spark.read.parquet(self.signal_days_path)
+                .filter(F.col("date") < day)
+                .groupBy("strategy_id", "coin")
+                .agg(F.max_by("last_signal", "last_ts").alias("s0"))
+            )
+            both = earlier.join(same_day, on=["strategy_id", "coin"], how="full_outer")
+            return both.select("strategy_id", "coin", F.coalesce(F.col("s1"), F.col("s0")).alias("seed"))
+        return same_day.select("strategy_id", "coin", F.col("s1").alias("seed"))
 
     # -- running the stream
     def run(self, base_dir: str, files_per_trigger: int | None = None) -> None:

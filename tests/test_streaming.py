@@ -126,3 +126,57 @@ def test_live_signals_match_rules_evaluated_by_duckdb(spark, sf001, scratch):
         assert np.array_equal(mine["signal"].to_numpy(), want.sort_values(["coin", "ts"])["signal"].to_numpy())
         checked += 1
     assert checked > 5
+
+
+def test_live_signals_across_days_with_late_prints(spark, scratch):
+    """Made-up prints over three days, delivered as three daily files and a
+    late file for the first day; streamed file by file, the signals equal a
+    single run over all files."""
+    import datetime as dt
+
+    import numpy as np
+    import pyarrow as pa
+
+    rng = np.random.default_rng(21)
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = []
+    tid = 0
+    for coin in ("AAAUSDT", "BBBUSDT"):
+        price = 100.0
+        for m in range(0, 3 * 1440, 7):
+            price = max(1.0, price * (1 + rng.normal(scale=0.004)))
+            t = start + dt.timedelta(minutes=m)
+            tid += 1
+            rows.append((tid, coin, price, float(rng.integers(1, 5)), None, int(t.timestamp() * 1000), bool(rng.integers(0, 2)), t))
+    table = pa.table(
+        {
+            "trade_id": [r[0] for r in rows], "coin": [r[1] for r in rows], "price": [r[2] for r in rows],
+            "qty": [r[3] for r in rows], "quote_qty": pa.array([None] * len(rows), pa.float64()),
+            "trade_time": [r[5] for r in rows], "is_buyer_maker": [r[6] for r in rows],
+            "received_at": pa.array([r[7] for r in rows], pa.timestamp("us", tz="UTC")),
+        }
+    )
+    day = (np.array([r[5] for r in rows]) - int(start.timestamp() * 1000)) // 86_400_000
+    late = (day == 0) & (np.arange(len(rows)) % 5 == 0)
+    src = os.path.join(scratch, "src")
+    folder = os.path.join(src, "trades.parquet")
+    os.makedirs(folder)
+    for d in range(3):
+        pq.write_table(table.filter(pa.array((day == d) & ~late)), os.path.join(folder, f"part-{d}.parquet"))
+    pq.write_table(table.filter(pa.array(late)), os.path.join(folder, "part-9-late.parquet"))
+    both = os.path.join(scratch, "all")
+    os.makedirs(os.path.join(both, "trades.parquet"))
+    pq.write_table(table, os.path.join(both, "trades.parquet", "all.parquet"))
+    # A rule set made up for the test.
+    rules = spark.createDataFrame(
+        [(1, "up", "close > open", "close < open * 0.999", "close", dt.datetime(2026, 1, 1))],
+        "strategy_id long, name string, enter_query string, exit_query string, price_col string, updated_at timestamp",
+    )
+    many = TradeBarStream(spark, os.path.join(scratch, "many"), rules_loader=lambda: rules)
+    many.run(src, files_per_trigger=1)
+    one = TradeBarStream(spark, os.path.join(scratch, "one"), rules_loader=lambda: rules)
+    one.run(both)
+    got = many.signals().toPandas()
+    want = one.signals().toPandas()
+    assert len(want) > 1000
+    assert_frames_match(got, want, ["strategy_id", "coin", "ts"])
