@@ -39,32 +39,44 @@ def _macd_kernel(a):
     }
 
 
-def ta_macd(spark: SparkSession, base_dir: str) -> DataFrame:
-    """MACD (12, 26, 9) of the close and its fixed-factor variant."""
-    b = clean_bars(spark, base_dir, PRICES_ONLY)
-    return run_kernel(
-        b, _macd_kernel, ["close"], double_outputs("macd", "signal", "hist", "macdfix", "macdfix_signal")
-    )
+def ta_macd(spark: SparkSession, base_dir: str, chunk_ms: int | None = None) -> DataFrame:
+    """MACD (12, 26, 9) of the close and its fixed-factor variant.  With
+    ``chunk_ms``, long series run in time-bucket chunks with a 1,400-row
+    halo (40 times the slow plus signal periods)."""
+    b = clean_bars(spark, base_dir, PRICES_ONLY).select("coin", "ts", "close")
+    outputs = double_outputs("macd", "signal", "hist", "macdfix", "macdfix_signal")
+    if chunk_ms is not None:
+        return run_kernel_chunked(b, _macd_kernel, ["close"], outputs, chunk_ms, 40 * (26 + 9))
+    return run_kernel(b, _macd_kernel, ["close"], outputs)
 
 
-def ta_rsi_cmo(spark: SparkSession, base_dir: str, n: int = 14) -> DataFrame:
-    """Wilder-smoothed 14-row RSI and Chande momentum oscillator of the close."""
-    b = clean_bars(spark, base_dir, PRICES_ONLY)
-    return run_kernel(b, lambda a: rec.rsi_cmo(a["close"], n), ["close"], double_outputs("rsi", "cmo"))
+def ta_rsi_cmo(spark: SparkSession, base_dir: str, n: int = 14, chunk_ms: int | None = None) -> DataFrame:
+    """Wilder-smoothed 14-row RSI and Chande momentum oscillator of the close.
+    With ``chunk_ms``, long series run in chunks with a 40 * (n + 1) row
+    halo."""
+    b = clean_bars(spark, base_dir, PRICES_ONLY).select("coin", "ts", "close")
+    outputs = double_outputs("rsi", "cmo")
+    if chunk_ms is not None:
+        return run_kernel_chunked(b, lambda a: rec.rsi_cmo(a["close"], n), ["close"], outputs, chunk_ms, 40 * (n + 1))
+    return run_kernel(b, lambda a: rec.rsi_cmo(a["close"], n), ["close"], outputs)
 
 
 DIRECTIONAL_COLUMNS = ("plus_dm", "minus_dm", "plus_di", "minus_di", "dx", "adx", "adxr")
 
 
-def ta_directional(spark: SparkSession, base_dir: str, n: int = 14) -> DataFrame:
-    """Wilder's directional system over 14 rows: movements, indicators, DX, ADX and ADXR."""
-    b = clean_bars(spark, base_dir, PRICES_ONLY)
-    return run_kernel(
-        b,
-        lambda a: rec.directional(a["high"], a["low"], a["close"], n),
-        ["high", "low", "close"],
-        double_outputs(*DIRECTIONAL_COLUMNS),
-    )
+def ta_directional(spark: SparkSession, base_dir: str, n: int = 14, chunk_ms: int | None = None) -> DataFrame:
+    """Wilder's directional system over 14 rows: movements, indicators, DX, ADX and ADXR.
+    With ``chunk_ms``, long series run in chunks with a 120 * n row halo
+    (the smoothing is applied twice, then ADXR looks n-1 rows back)."""
+    b = clean_bars(spark, base_dir, PRICES_ONLY).select("coin", "ts", "high", "low", "close")
+    outputs = double_outputs(*DIRECTIONAL_COLUMNS)
+
+    def fn(a):
+        return rec.directional(a["high"], a["low"], a["close"], n)
+
+    if chunk_ms is not None:
+        return run_kernel_chunked(b, fn, ["high", "low", "close"], outputs, chunk_ms, 120 * n)
+    return run_kernel(b, fn, ["high", "low", "close"], outputs)
 
 
 def ta_volatility(spark: SparkSession, base_dir: str, n: int = 14) -> DataFrame:

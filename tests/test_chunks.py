@@ -56,3 +56,15 @@ def test_candle_patterns_chunked_equal_whole_series(spark, sf001):
     whole = candles.patterns(bars, names).toPandas()
     split = candles.patterns(bars, names, chunk_ms=HOUR_MS).toPandas()
     assert_frames_match(split[whole.columns.tolist()], whole, ["coin", "ts"])
+
+
+def test_other_decaying_recurrences_chunked(spark, sf001):
+    from barwise.plans import recursive as R
+
+    for whole, split in [
+        (R.ta_rsi_cmo(spark, sf001, n=5), R.ta_rsi_cmo(spark, sf001, n=5, chunk_ms=HOUR_MS)),
+        (R.ta_directional(spark, sf001, n=3), R.ta_directional(spark, sf001, n=3, chunk_ms=HOUR_MS)),
+        (R.ta_macd(spark, sf001), R.ta_macd(spark, sf001, chunk_ms=HOUR_MS)),
+    ]:
+        w = whole.toPandas()
+        assert_frames_match(split.toPandas()[w.columns.tolist()], w, ["coin", "ts"], rtol=1e-9, atol=1e-9)
