@@ -133,7 +133,7 @@ def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"bucket": seen, "clean": totals[0, seen], "toxic": totals[1, seen]})
 
 
-def fit(labelled: DataFrame, prior: float = 2000.0, z: float = 3.0, drift: float = 0.25) -> ToxicityModel:
+def fit(labelled: DataFrame, prior: float = 8000.0, z: float = 2.5, drift: float = 0.25) -> ToxicityModel:
     """Learn from (text, label) rows with label 1 for toxic.
 
     Three quarters of the texts, by hash, give the token scores.  The others
