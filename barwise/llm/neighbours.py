@@ -131,7 +131,7 @@ def nearest(rows: DataFrame, is_query: Column, count: int = 10, confidence: floa
     distinct = few.groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
     points = tables.stored(distinct.withColumn("flat", projected("vector")))
     total = points.count()
-    sample = points.orderBy(F.xxhash64("ids")).select("flat").limit(SAMPLE).toPandas()
+    sample = tables.spread_sample(points, F.col("ids"), SAMPLE).select("flat").toPandas()
     depth = min(max(0, int(np.ceil(np.log2(max(total, 1) / CELL)))), int(np.log2(SAMPLE / 8)))
     cells = kd_cells(np.array(sample["flat"].tolist(), dtype=float).reshape(-1, DIMENSIONS), depth)
     ratio = chi_square_quantile(confidence, DIMENSIONS)

@@ -29,8 +29,17 @@ def in_fold(key: Column, n: int, k: int) -> Column:
     return F.coalesce(fold(key, n) == k, F.lit(False))
 
 
+def spread_sample(df: DataFrame, key: Column, rows: int) -> DataFrame:
+    """At most ``rows`` rows, spread over the table by the hash of a key: all of a
+    table that is no larger, else about 95 in 100 of that many."""
+    total = df.count()
+    if total <= rows:
+        return df
+    return df.where(F.pmod(F.xxhash64(key), F.lit(1 << 40)) < int(0.95 * rows / total * (1 << 40))).limit(rows)
+
+
 def label_sample(labels: DataFrame, column: str, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` labelled keys as (doc_id, label), in hash order.
+    """At most ``max_rows`` labelled keys as (doc_id, label), chosen by hash.
 
     NULL keys and labels are left out; a key labelled more than once counts
     once, with its largest label.  The bound makes the table safe to
@@ -38,7 +47,7 @@ def label_sample(labels: DataFrame, column: str, max_rows: int) -> DataFrame:
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col(column).isNotNull())
     once = known.groupBy("doc_id").agg(F.max(F.col(column).cast("int")).alias("label"))
-    return once.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    return spread_sample(once, F.col("doc_id"), max_rows)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, column: str, max_rows: int) -> DataFrame:

@@ -129,7 +129,8 @@ def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
     NULL html is an empty payload.  ``date`` is the capture time of all records.
     The dictionary is built from the start of at most ``SAMPLE_ROWS`` pages.
     """
-    few = pages.orderBy(F.xxhash64("page_id", "url"), "page_id").select("page_id", "url", F.substring("html", 1, SAMPLE_BYTES).alias("html")).limit(SAMPLE_ROWS)
+    starts = pages.select("page_id", "url", F.substring("html", 1, SAMPLE_BYTES).alias("html"))
+    few = tables.spread_sample(starts, F.col("page_id"), SAMPLE_ROWS)
     samples = [record(r["page_id"], r["url"], (r["html"] or "").encode(), None, date) for r in few.collect()]
     frames = with_references(pages).mapInPandas(partial(_write, build_dictionary(samples), date), "frame binary")
     frames.select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR.decode()).text(path)
