@@ -9,23 +9,28 @@ what the chunks gave, the chunks are merged and encoded anew until all agree.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barwise.llm import tables
 
 #: Bytes that the rolling hash covers, and mean words of a chunk.
 WINDOW, MEAN_WORDS = 12, 128
-#: A worker forgets all chunks or words when it knows so many.
-MOST_CHUNKS, MOST_WORDS = 30_000, 1_200_000
+#: When a worker knows more chunks or words than this, it forgets the newer half;
+#: what is frequent was met early.
+MOST_CHUNKS, MOST_WORDS = 8_000, 500_000
 #: Texts encoded at once.
-ROWS = 500
+ROWS = 200
+_MARKS = b".,!*%&$#"
+_WORD_MARK = re.compile(rb"([a-z])([.,!*%&$#])")
 
 
 def cut(data: bytes, mean_words: int = MEAN_WORDS) -> list[bytes]:
@@ -56,6 +61,9 @@ class Encoder:
         self.chunks: dict[bytes, bytes] = {}
         self.words: dict[bytes, bytes] = {}
         self.by_word = self._words_stand_alone()
+        self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.any_case = self.by_word and self._same([(a.upper(), a) for a in (b"ab", b"it's", b"x1y")])
+        self.marks_apart = self.by_word and self._same([(b"ab" + m * n + e, b"ab " + m * n + e) for m in (bytes([c]) for c in _MARKS) for n in (1, 3) for e in (b"", b"c", b"1")])
 
     def _encoded(self, pieces: list[bytes]) -> list[bytes]:
         """Each piece's ids as packed 32-bit integers."""
@@ -71,20 +79,35 @@ class Encoder:
                 return False
         return True
 
+    def _same(self, pairs: list[tuple[bytes, bytes]]) -> bool:
+        found = self._encoded([x for pair in pairs for x in pair])
+        return found[::2] == found[1::2]
+
+    def _split(self, piece: bytes) -> list[bytes]:
+        """The words of a chunk in as few different forms as this tokenizer
+        allows: without capitals, and with marks apart from the word before."""
+        if self.any_case:
+            lower = piece.lower()
+            if not any(t in lower for t in self.special):
+                piece = lower
+        if self.marks_apart:
+            piece = _WORD_MARK.sub(rb"\1 \2", piece)
+        return piece.replace(b"\n", b" ").split(b" ")
+
     def _learn(self, pieces: set[bytes]) -> None:
         new = [p for p in pieces if p not in self.chunks]
         if len(self.chunks) + len(new) > MOST_CHUNKS:
-            self.chunks.clear()
-            new = list(pieces)
+            _forget_half(self.chunks)
+            new = [p for p in pieces if p not in self.chunks]
         if not self.by_word:
             self.chunks.update(zip(new, self._encoded(new), strict=True))
             return
-        split = [p.replace(b"\n", b" ").split(b" ") for p in new]
+        split = [self._split(p) for p in new]
         wanted = set(chain.from_iterable(split))
         unknown = [w for w in wanted if w not in self.words]
         if len(self.words) + len(unknown) > MOST_WORDS:
-            self.words.clear()
-            unknown = list(wanted)
+            _forget_half(self.words)
+            unknown = [w for w in wanted if w not in self.words]
         for k in range(0, len(unknown), 20_000):
             part = unknown[k : k + 20_000]
             self.words.update(zip(part, self._encoded(part), strict=True))
@@ -107,6 +130,11 @@ class Encoder:
             docs = [_merged(doc, agrees) for doc in docs]
 
 
+def _forget_half(known: dict[bytes, bytes]) -> None:
+    for _ in range(len(known) // 2):
+        known.popitem()
+
+
 def _join(a: bytes, b: bytes) -> tuple[bytes, bytes]:
     """The last word of one chunk, with what follows it, and the first of the next."""
     last = max(a.rfind(b" ", 0, -1), a.rfind(b"\n", 0, -1)) + 1
@@ -136,33 +164,38 @@ def _pieces(definition: str) -> list[str] | None:
     return None if tokenizer.decoder else [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
 
 
-def encode(definition: str, text: Column) -> Column:
-    """The token ids of a text, array<int>; a NULL text has none.
+def _decoded(definition: str, ids: list[np.ndarray]) -> list[str]:
+    pieces = _pieces(definition)
+    if pieces is None:
+        return _encoder(definition).tokenizer.decode_batch([x.tolist() for x in ids], skip_special_tokens=False)
+    return [" ".join(map(pieces.__getitem__, x.tolist())) for x in ids]
 
-    ``definition`` is the content of a tokenizer's JSON file, so workers need no
-    access to the file.
-    """
 
-    @F.pandas_udf("array<int>")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            rows = texts.tolist()
-            yield pd.Series([ids for k in range(0, len(rows), ROWS) for ids in _encoder(definition).encode(rows[k : k + ROWS])], dtype=object)
+def encode_texts(docs: DataFrame, definition: str, decode: bool = False) -> DataFrame:
+    """``docs`` with ``ids``, the token ids of each text, in place of ``text``.
 
-    return encoded(text)
-
-
-def decode(definition: str, ids: Column) -> Column:
-    """The text that the tokenizer gives for ids, special tokens included."""
+    With ``decode`` there is also ``decoded``, the text that the ids give, special
+    tokens included.  A NULL text has no ids.  Columns with the new names are
+    replaced.  ``definition`` is the content of a tokenizer's JSON file, so
+    workers need no access to the file.
+    """
+    added = ["ids", "decoded"][: 1 + decode]
+    kept = [c for c in docs.columns if c not in ("text", *added)]
 
-    @F.pandas_udf("string")
-    def decoded(batch: pd.Series) -> pd.Series:
-        pieces = _pieces(definition)
-        if pieces is None:
-            return pd.Series(_encoder(definition).tokenizer.decode_batch([list(x) for x in batch], skip_special_tokens=False), dtype=object)
-        return pd.Series([" ".join(map(pieces.__getitem__, x.tolist())) for x in batch], dtype=object)
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(0, batch.num_rows, ROWS):
+                part = batch.slice(k, ROWS)
+                ids = _encoder(definition).encode(part.column("text").to_pylist())
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                columns = [pa.ListArray.from_arrays(ends, np.concatenate(ids))]
+                if decode:
+                    columns.append(pa.array(_decoded(definition, ids), pa.string()))
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *columns], [*kept, *added])
 
-    return decoded(ids)
+    types = [T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())]
+    schema = T.StructType([*(docs.schema[c] for c in kept), *types[: 1 + decode]])
+    return docs.select(*kept, "text").mapInArrow(coded, schema)
 
 
 def tokenizer_definition(path: str | None = None) -> str:
@@ -180,7 +213,6 @@ def document_tokens(spark: SparkSession, base_dir: str, tokenizer: str | None =
     between) and decoded_sha256 (of the text that the ids decode to).
     """
     definition = tokenizer_definition(tokenizer)
-    coded = tables.read(spark, base_dir, "documents").select("doc_id", encode(definition, F.col("text")).alias("ids"))
-    both = coded.select("doc_id", "ids", decode(definition, F.col("ids")).alias("decoded"))
+    both = encode_texts(tables.read(spark, base_dir, "documents").select("doc_id", "text"), definition, decode=True)
     digits = F.array_join(F.col("ids").cast("array<string>"), " ")
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(digits, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
