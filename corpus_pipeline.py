@@ -56,7 +56,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """doc_id, source, n_tokens and the token ids of each document."""
-    ids = docs.select("doc_id", "source", bpe.encode(bpe.tokenizer_definition(), F.col("text")).alias("ids"))
+    ids = bpe.encode_texts(docs.select("doc_id", "source", "text"), bpe.tokenizer_definition())
     return ids.select("doc_id", "source", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
 
