@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwise.functions.guards import MS_PER_MINUTE, ts_from_millis
+from barwise.sources.strategies import strip_ws
 
 
 def resample(bars: DataFrame, minutes: int = 60, key: str = "coin", ts: str = "ts") -> DataFrame:
@@ -49,7 +50,7 @@ def normalize_trades(trades: DataFrame) -> DataFrame:
     minute = F.floor(F.col("trade_time") / F.lit(MS_PER_MINUTE)).cast("long") * F.lit(MS_PER_MINUTE)
     return trades.withColumns(
         {
-            "coin": F.upper(F.trim(F.col("coin"))),
+            "coin": F.upper(strip_ws(F.col("coin"))),
             "reason": reason,
             "ts": ts_from_millis(minute),
         }

@@ -1,29 +1,26 @@
-"""Parabolic stop-and-reverse and the Hilbert-transform cycle family for one
-series (NumPy arrays; run per series by the kernel runner).
-
-Both are state machines whose next value depends on the previous output, so
-they run sequentially within a series.
-
-Hilbert family (Ehlers, "Rocket Science for Traders", 2001): the price is
-smoothed by a 4-row weighted average (4, 3, 2, 1); the in-phase and
-quadrature parts come from the filter
-``(0.0962 v + 0.5769 v[-2] - 0.5769 v[-4] - 0.0962 v[-6]) * (0.075 P + 0.54)``
-with P the previous dominant period; a homodyne discriminator gives the
-period, limited to 0.67..1.5 times its last value and to 6..50 rows, and
-smoothed.  The loop starts after the smoother's 12 warm-up rows with all
-filter state at zero.
+"""Parabolic stop-and-reverse and Ehlers' cycle measures for one series.
+
+Both feed each value into the next, so they run row by row within a series
+(NumPy arrays; the kernel runner calls them per series).
+
+Stop-and-reverse follows Wilder (New Concepts in Technical Trading Systems,
+1978).  The cycle measures follow Ehlers (Rocket Science for Traders, 2001).
+Only the dominant period needs a loop there; phase, sine waves, trendline and
+trend mode are array expressions of the period.
 """
 
 from __future__ import annotations
 
+import cmath
 import math
 
 import numpy as np
 
-A_COEF = 0.0962
-B_COEF = 0.5769
-HILBERT_START = 12
-RAD2DEG = 180.0 / math.pi
+#: Weights of the four-row smoother, newest first, and of the quadrature filter
+#: for rows 0, 2, 4 and 6 back.
+SMOOTHER = np.array([4.0, 3.0, 2.0, 1.0]) / 10.0
+QUADRATURE = (0.0962, 0.5769, -0.5769, -0.0962)
+SHORTEST, LONGEST = 6.0, 50.0
 
 
 def parabolic_sar(
@@ -39,195 +36,145 @@ def parabolic_sar(
     af_max_short: float = 0.2,
     signed: bool = False,
 ) -> np.ndarray:
-    """Parabolic SAR from row 1.
-
-    The first row only seeds the state: without a start value the trade
-    starts short when the first bar-to-bar minus-DM is positive and long
-    otherwise, with the first bar's low (long) or high (short) as the stop
-    and the second bar's extreme as the extreme point.  A positive start
-    value starts long at that stop, a negative one short at its magnitude.
-    On each row the stop is reported, then moved by ``af * (ep - stop)`` and
-    kept outside the last two bars' range; a new extreme raises ``af``; a
-    touch reverses the position to the old extreme (moved by the optional
-    offset).  With ``signed`` the short-side values are negative."""
-    n = len(high)
-    out = np.full(n, np.nan)
-    if n < 2:
+    """The stop of each row from the second on; the first row has none.
+
+    A short position is a long one in prices with the sign turned, so one rule
+    serves both.  The stop moves towards the trade's best price by the
+    acceleration, and never past the two rows before (the first row only starts
+    the first trade).  When a row reaches the
+    stop, the position turns and its stop is the best price of the trade that
+    ended, moved away by ``offset_on_reverse`` of its value.
+
+    The first trade is long unless the second row's midpoint is below the
+    first's.  Its stop is the first row's low or high.  A ``start_value`` above 0
+    makes it long with that stop, one below 0 short with its magnitude.  With
+    ``signed``, stops of short positions are negative.
+    """
+    out = np.full(len(high), np.nan)
+    if len(high) < 2:
         return out
-    h = high.tolist()
-    l = low.tolist()
-    af_init_long = min(af_init_long, af_max_long)
-    af_init_short = min(af_init_short, af_max_short)
-    if start_value == 0:
-        up = h[1] - h[0]
-        dn = l[0] - l[1]
-        is_long = not (dn > 0 and dn > up)
-        stop = l[0] if is_long else h[0]
-    elif start_value > 0:
-        is_long, stop = True, start_value
+    pace = {1: (af_init_long, af_long, af_max_long), -1: (af_init_short, af_short, af_max_short)}
+    #: For each side the prices that favour and that threaten it.
+    good = {1: high.tolist(), -1: (-low).tolist()}
+    bad = {1: low.tolist(), -1: (-high).tolist()}
+    if start_value:
+        side = 1 if start_value > 0 else -1
     else:
-        is_long, stop = False, abs(start_value)
-    ep = h[1] if is_long else l[1]
-    af = af_init_long if is_long else af_init_short
-    for t in range(1, n):
-        prev_h, prev_l = (h[t], l[t]) if t == 1 else (h[t - 1], l[t - 1])
-        nh, nl = h[t], l[t]
-        if is_long:
-            if nl <= stop:
-                is_long = False
-                stop = max(ep, prev_h, nh)
-                if offset_on_reverse:
-                    stop += stop * offset_on_reverse
-                out[t] = -stop if signed else stop
-                af = af_init_short
-                ep = nl
-                stop = max(stop + af * (ep - stop), prev_h, nh)
-            else:
-                out[t] = stop
-                if nh > ep:
-                    ep = nh
-                    af = min(af + af_long, af_max_long)
-                stop = min(stop + af * (ep - stop), prev_l, nl)
-        else:
-            if nh >= stop:
-                is_long = True
-                stop = min(ep, prev_l, nl)
-                if offset_on_reverse:
-                    stop -= stop * offset_on_reverse
-                out[t] = stop
-                af = af_init_long
-                ep = nh
-                stop = min(stop + af * (ep - stop), prev_l, nl)
-            else:
-                out[t] = -stop if signed else stop
-                if nl < ep:
-                    ep = nl
-                    af = min(af + af_short, af_max_short)
-                stop = max(stop + af * (ep - stop), prev_h, nh)
+        side = 1 if high[1] + low[1] >= high[0] + low[0] else -1
+    stop = float(start_value) if start_value else bad[side][0]
+    best, speed = good[side][0], min(pace[side][0], pace[side][2])
+    for t in range(1, len(high)):
+        stop = min([stop, *bad[side][max(t - 2, 1) : t]])
+        if bad[side][t] <= stop:
+            side = -side
+            stop = -best - abs(best) * offset_on_reverse
+            best, speed = good[side][t], min(pace[side][0], pace[side][2])
+        elif good[side][t] > best:
+            best, speed = good[side][t], min(speed + pace[side][1], pace[side][2])
+        out[t] = stop if signed and side < 0 else abs(stop)
+        stop += speed * (best - stop)
+    return out
+
+
+def dominant_cycle(smooth: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The dominant period, smoothed, and the in-phase and quadrature parts.
+
+    The quadrature filter turns a wave by 90 degrees; its gain follows the
+    period.  The angle by which the phasor turns from row to row gives the next
+    period, which changes by half at most and stays within 6 to 50 rows.
+    """
+    lead_in = [0.0] * 6
+    wave, detrended, quadrature, in_phase = (list(lead_in) for _ in range(4))
+
+    def turned(values: list[float]) -> float:
+        return gain * sum(w * v for w, v in zip(QUADRATURE, values[-1:-8:-2], strict=True))
+
+    period = slow = SHORTEST
+    phasor = spin = 0j
+    periods = np.empty(len(smooth))
+    for t, value in enumerate(smooth.tolist()):
+        gain = 0.075 * period + 0.54
+        wave.append(value)
+        detrended.append(turned(wave) if t >= 6 else 0.0)
+        quadrature.append(turned(detrended))
+        in_phase.append(detrended[-4])
+        advanced = complex(in_phase[-1] - turned(quadrature), quadrature[-1] + turned(in_phase))
+        before, phasor = phasor, 0.2 * advanced + 0.8 * phasor
+        spin = 0.2 * phasor * before.conjugate() + 0.8 * spin
+        angle = abs(cmath.phase(spin))
+        measured = 2 * math.pi / angle if angle else period
+        measured = min(max(measured, 0.67 * period, SHORTEST), 1.5 * period, LONGEST)
+        period += 0.2 * (measured - period)
+        slow += 0.33 * (period - slow)
+        periods[t] = slow
+    return periods, np.array(in_phase[6:]), np.array(quadrature[6:])
+
+
+def _over_cycle(values: np.ndarray, length: np.ndarray, weights) -> np.ndarray:
+    """For each row the sum of the last ``length`` values, newest first, times
+    ``weights(length)``; the first value stands for rows before the first."""
+    out = np.zeros(len(values), dtype=complex)
+    padded = np.concatenate([np.full(int(LONGEST), values[0]), values])
+    for n in np.unique(length):
+        rows = np.flatnonzero(length == n)
+        back = padded[rows[:, None] + int(LONGEST) - np.arange(n)]
+        out[rows] = back @ weights(n)
     return out
 
 
-def _tap(arr, t, start):
-    return arr[t] if t >= start else 0.0
+def _weighted(values: np.ndarray) -> np.ndarray:
+    """The four-row smoother, with the first value before the first row."""
+    return np.convolve(np.concatenate([np.full(3, values[0]), values]), SMOOTHER, mode="valid")
+
+
+def adaptive_average(price: np.ndarray, in_phase: np.ndarray, quadrature: np.ndarray, fast: float, slow: float) -> tuple[np.ndarray, np.ndarray]:
+    """MAMA and FAMA: averages that follow faster the less the phase moves."""
+    phase = np.degrees(np.arctan(np.divide(quadrature, in_phase, out=np.zeros_like(quadrature), where=in_phase != 0)))
+    fall = np.maximum(-np.diff(phase, prepend=phase[0]), 1.0)
+    mama, fama = np.empty(len(price)), np.empty(len(price))
+    m = f = float(price[0])
+    for t, (p, alpha) in enumerate(zip(price.tolist(), np.maximum(fast / fall, slow).tolist(), strict=True)):
+        m += alpha * (p - m)
+        f += 0.5 * alpha * (m - f)
+        mama[t], fama[t] = m, f
+    return mama, fama
+
+
+def trend_mode(period: np.ndarray, phase: np.ndarray, sine: np.ndarray, lead: np.ndarray, apart: np.ndarray) -> np.ndarray:
+    """1 in a trend, 0 in a cycle.  It is a cycle for half a period after the
+    sine waves cross, and while the phase advances about as fast as the period
+    says, unless price and trendline are 1.5 % apart."""
+    rows = np.arange(len(period))
+    above = sine > lead
+    crossed = np.concatenate([[True], above[1:] != above[:-1]])
+    since = rows - np.maximum.accumulate(np.where(crossed, rows, 0)) + 1
+    pace = np.diff(phase, prepend=phase[0]) * period / 360.0
+    cycle = (since < 0.5 * period) | ((pace > 0.67) & (pace < 1.5))
+    return (~cycle | (apart >= 0.015)).astype(float)
 
 
 def hilbert(price: np.ndarray, fast_limit: float = 0.5, slow_limit: float = 0.05) -> dict[str, np.ndarray]:
-    """All Hilbert-family outputs of one series, before warm-up masking:
-    period, smooth_period, inphase, quadrature, mama, fama, dcphase, sine,
-    leadsine, trendline, trendmode, and the smoothed price."""
-    n = len(price)
-    keys = ["smooth", "period", "smooth_period", "inphase", "quadrature", "mama", "fama",
-            "dcphase", "sine", "leadsine", "trendline", "trendmode"]
-    out = {k: np.full(n, np.nan) for k in keys}
-    if n <= HILBERT_START:
-        return out
-    p = price.tolist()
-    s0 = HILBERT_START
-    smooth = [0.0] * n
-    for t in range(3, n):
-        smooth[t] = (4 * p[t] + 3 * p[t - 1] + 2 * p[t - 2] + p[t - 3]) / 10.0
-    det = [0.0] * n
-    q1 = [0.0] * n
-    i1 = [0.0] * n
-    itrend = [0.0] * n
-    period = 0.0
-    smooth_period = 0.0
-    i2p = q2p = re_p = im_p = 0.0
-    prev_phase = 0.0
-    mama = fama = 0.0
-    dc_phase = 0.0
-    prev_dc_phase = 0.0
-    prev_sine = prev_lead = None
-    days_in_trend = 0
-
-    def fir(arr, t):
-        return A_COEF * _tap(arr, t, s0) + B_COEF * _tap(arr, t - 2, s0) - B_COEF * _tap(arr, t - 4, s0) - A_COEF * _tap(arr, t - 6, s0)
-
-    for t in range(s0, n):
-        adj = 0.075 * period + 0.54
-        det[t] = fir(smooth, t) * adj
-        q1[t] = fir(det, t) * adj
-        i1[t] = _tap(det, t - 3, s0)
-        ji = fir(i1, t) * adj
-        jq = fir(q1, t) * adj
-        i2 = 0.2 * (i1[t] - jq) + 0.8 * i2p
-        q2 = 0.2 * (q1[t] + ji) + 0.8 * q2p
-        re = 0.2 * (i2 * i2p + q2 * q2p) + 0.8 * re_p
-        im = 0.2 * (i2 * q2p - q2 * i2p) + 0.8 * im_p
-        i2p, q2p, re_p, im_p = i2, q2, re, im
-        prev_period = period
-        if im != 0.0 and re != 0.0:
-            period = 360.0 / (math.atan(im / re) * RAD2DEG)
-        period = min(period, 1.5 * prev_period)
-        period = max(period, 0.67 * prev_period)
-        period = min(max(period, 6.0), 50.0)
-        period = 0.2 * period + 0.8 * prev_period
-        smooth_period = 0.33 * period + 0.67 * smooth_period
-        # MAMA / FAMA
-        phase = math.atan(q1[t] / i1[t]) * RAD2DEG if i1[t] != 0.0 else 0.0
-        delta = max(prev_phase - phase, 1.0)
-        prev_phase = phase
-        alpha = max(fast_limit / delta, slow_limit)
-        mama = alpha * p[t] + (1 - alpha) * mama
-        fama = 0.5 * alpha * mama + (1 - 0.5 * alpha) * fama
-        # dominant cycle phase from a one-cycle DFT of the smoothed price
-        dc_period = int(smooth_period + 0.5)
-        real = imag = 0.0
-        for i in range(dc_period):
-            ang = 2.0 * math.pi * i / dc_period
-            v = smooth[t - i] if t - i >= 0 else 0.0
-            real += math.sin(ang) * v
-            imag += math.cos(ang) * v
-        prev_dc_phase = dc_phase
-        if abs(imag) > 0.0:
-            dc_phase = math.atan(real / imag) * RAD2DEG
-        elif abs(imag) <= 0.01:
-            if real < 0.0:
-                dc_phase -= 90.0
-            elif real > 0.0:
-                dc_phase += 90.0
-        dc_phase += 90.0
-        if smooth_period > 0:
-            dc_phase += 360.0 / smooth_period
-        if imag < 0.0:
-            dc_phase += 180.0
-        if dc_phase > 315.0:
-            dc_phase -= 360.0
-        sine = math.sin(dc_phase / RAD2DEG)
-        lead = math.sin((dc_phase + 45.0) / RAD2DEG)
-        # instantaneous trendline: mean price over the dominant cycle
-        span = max(dc_period, 1)
-        lo = max(0, t - span + 1)
-        itrend[t] = sum(p[lo : t + 1]) / (t + 1 - lo)
-        trendline = (4 * itrend[t] + 3 * itrend[t - 1] + 2 * itrend[t - 2] + itrend[t - 3]) / 10.0
-        # trend mode
-        trend = 1
-        if prev_sine is not None and (
-            (sine > lead and prev_sine <= prev_lead) or (sine < lead and prev_sine >= prev_lead)
-        ):
-            days_in_trend = 0
-        days_in_trend += 1
-        if days_in_trend < 0.5 * smooth_period:
-            trend = 0
-        step = dc_phase - prev_dc_phase
-        if smooth_period != 0 and 0.67 * 360.0 / smooth_period < step < 1.5 * 360.0 / smooth_period:
-            trend = 0
-        if trendline != 0 and abs((smooth[t] - trendline) / trendline) >= 0.015:
-            trend = 1
-        prev_sine, prev_lead = sine, lead
-        out["smooth"][t] = smooth[t]
-        out["period"][t] = period
-        out["smooth_period"][t] = smooth_period
-        out["inphase"][t] = i1[t]
-        out["quadrature"][t] = q1[t]
-        out["mama"][t] = mama
-        out["fama"][t] = fama
-        out["dcphase"][t] = dc_phase
-        out["sine"][t] = sine
-        out["leadsine"][t] = lead
-        out["trendline"][t] = trendline
-        out["trendmode"][t] = trend
-    return out
+    """All cycle measures of one series, from its first row on: smooth,
+    smooth_period, inphase, quadrature, mama, fama, dcphase, sine, leadsine,
+    trendline and trendmode.  Early rows still depend on the start."""
+    names = ["smooth", "smooth_period", "inphase", "quadrature", "mama", "fama", "dcphase", "sine", "leadsine", "trendline", "trendmode"]
+    price = np.asarray(price, dtype=float)
+    if not len(price):
+        return {k: np.zeros(0) for k in names}
+    smooth = _weighted(price)
+    period, in_phase, quadrature = dominant_cycle(smooth)
+    mama, fama = adaptive_average(price, in_phase, quadrature, fast_limit, slow_limit)
+    length = np.rint(period).astype(int)
+    # The phase of one cycle's Fourier component, a quarter turn on, plus the
+    # smoother's delay of one row.
+    component = _over_cycle(smooth, length, lambda n: np.exp(2j * np.pi * np.arange(n) / n))
+    phase = np.degrees(np.arctan2(component.imag, component.real)) + 90 + 360 / period
+    phase = 315 - np.mod(315 - phase, 360)
+    sine, lead = np.sin(np.radians(phase)), np.sin(np.radians(phase + 45))
+    trendline = _weighted(_over_cycle(price, length, lambda n: np.full(n, 1 / n)).real)
+    apart = np.abs(smooth - trendline) / np.maximum(np.abs(trendline), 1e-300)
+    mode = trend_mode(period, phase, sine, lead, apart)
+    return dict(zip(names, (smooth, period, in_phase, quadrature, mama, fama, phase, sine, lead, trendline, mode), strict=True))
 
 
 def masked_from(arr: np.ndarray, first: int) -> np.ndarray:

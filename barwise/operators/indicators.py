@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from barwise.functions.guards import EPS
 from barwise.operators.series import BARS, SeriesSpec, check_period, masked
 
-LAG_LIMIT = 64  # above this, weighted sums use the frame's value list
-
 
 def rn(spec: SeriesSpec = BARS) -> Column:
     return F.row_number().over(spec.window()) - 1
@@ -22,24 +20,12 @@ def rn(spec: SeriesSpec = BARS) -> Column:
 
 def weighted_trailing_sum(x: str, weights: list[float], spec: SeriesSpec = BARS) -> Column:
     """sum(weights[k] * x[t-k]) over the last len(weights) rows (weights[0]
-    applies to the current row).  Short frames use exact lags; long ones
-    fold the frame's value list."""
-    n = len(weights)
-    if n <= LAG_LIMIT:
-        w = spec.window()
-        terms = [F.lit(float(weights[0])) * F.col(x)]
-        terms += [F.lit(float(weights[k])) * F.lag(x, k).over(w) for k in range(1, n)]
-        total = terms[0]
-        for t in terms[1:]:
-            total = total + t
-        return total
-    vals = F.collect_list(F.col(x)).over(spec.trailing(n))
-    wts = F.array(*[F.lit(float(v)) for v in reversed(weights)])
-    return F.aggregate(
-        F.arrays_zip(vals.alias("v"), wts.alias("w")),
-        F.lit(0.0),
-        lambda acc, e: acc + e["v"] * e["w"],
-    )
+    applies to the current row); NULL if any of them is."""
+    w = spec.window()
+    terms = [F.lit(float(v)) * (F.lag(x, k).over(w) if k else F.col(x)) for k, v in enumerate(weights)]
+    while len(terms) > 1:  # added in pairs, so long sums don't nest deeply
+        terms = [a + b for a, b in zip(terms[::2], terms[1::2])] + terms[len(terms) & ~1 :]
+    return terms[0]
 
 
 def sma(x: str, n: int, spec: SeriesSpec = BARS) -> Column:
@@ -124,7 +110,8 @@ def cci(h="high", l="low", c="close", n: int = 14, spec: SeriesSpec = BARS) -> C
     m = F.avg(tp).over(w)
     vals = F.collect_list(tp).over(w)
     md = F.aggregate(vals, F.lit(0.0), lambda acc, v: acc + F.abs(v - m)) / F.size(vals)
-    val = F.when(md == 0, F.lit(0.0)).otherwise((tp - m) / (F.lit(0.015) * md))
+    flat = F.max(tp).over(w) == F.min(tp).over(w)  # where rounding keeps md from 0
+    val = F.when(flat | (md == 0), F.lit(0.0)).otherwise((tp - m) / (F.lit(0.015) * md))
     return masked(val, rn(spec), n - 1)
 
 

@@ -26,7 +26,7 @@ def ingest_klines(spark: SparkSession, base_dir: str) -> DataFrame:
     clean_path = workspace_path(spark, base_dir, "clean_bars")
     quarantine_path = workspace_path(spark, base_dir, "klines_quarantine")
     kl.write_clean_and_quarantine(raw_klines(spark, base_dir), clean_path, quarantine_path)
-    return spark.read.parquet(clean_path).select(
+    return spark.read.parquet(clean_path).where("ts is not null").select(
         "coin", "ts", *kl.PRICE_COLS, *kl.MEASURE_COLS, "number_of_trades", "loaded_at"
     )
 

@@ -62,17 +62,21 @@ def lead_lag_edges(bars: DataFrame, max_lag: int, threshold: float = 0.5, pairs:
     return ll.best_lag_edges(corrs, pairs, threshold)
 
 
-def lead_lag_discovery(spark: SparkSession, base_dir: str, max_lag: int = 48) -> DataFrame:
+def lead_lag_discovery(spark: SparkSession, base_dir: str, max_lag: int = 2880) -> DataFrame:
     """Leader/follower edges between every pair of coins at the best of ten
-    lags spread over [-max_lag, max_lag]; the edge table is written and read
-    back.  ``max_lag`` is 2880 minutes (two days) for long minute histories;
-    the default suits a few days of bars."""
+    lags spread over [-max_lag, max_lag] rows; the edge table is written and
+    read back."""
     edges = lead_lag_edges(clean_bars(spark, base_dir, PRICES_ONLY), max_lag)
     path = workspace_path(spark, base_dir, "lead_lag_edges")
-    edges.coalesce(1).write.mode("overwrite").parquet(path)
+    edges.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
+def short_history_lead_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``lead_lag_discovery`` for histories of a few days: lags up to 48 rows."""
+    return lead_lag_discovery(spark, base_dir, max_lag=48)
+
+
 def influential_leaders(edges: DataFrame, target: str) -> DataFrame:
     """The target coin's leaders with abs(corr) above the threshold."""
     return edges.filter((F.col("follower") == target) & F.col("influential")).select("leader", "lag", "corr")

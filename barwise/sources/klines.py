@@ -132,11 +132,20 @@ def quarantine_from(raw: DataFrame) -> DataFrame:
     )
 
 
+def with_cleared_dates(kept: DataFrame, touched: DataFrame) -> DataFrame:
+    """``kept`` and, for each date of ``touched`` without a kept row, one row with
+    only the date.  Dynamic overwrite replaces just the dates that have rows, so
+    this row is what removes a date's last bar.  Readers skip it: it has no ts."""
+    gone = touched.select("date").distinct().join(kept.select("date").distinct(), "date", "left_anti").where("date is not null")
+    return kept.unionByName(gone, allowMissingColumns=True)
+
+
 def write_clean_and_quarantine(raw: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Write both outputs partitioned by UTC date.
 
     Dynamic partition overwrite replaces exactly the dates present in this
-    input, so a rerun over the same input never duplicates bars.  The version
+    input, also those that have no clean or no rejected bar left, so a rerun
+    never duplicates or keeps stale bars.  The version
     resolution is checkpointed to a shared folder once (``classified``), so
     the two writes do not repeat the aggregation and a lost executor
     recomputes from that table, not from the raw scan.
@@ -147,20 +156,26 @@ def write_clean_and_quarantine(raw: DataFrame, clean_path: str, quarantine_path:
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         (
-            classified.filter(F.col("reason").isNull())
-            .select("coin", "ts", *PRICE_COLS, *MEASURE_COLS, "number_of_trades", "loaded_at", "date")
-            .repartition("date")
+            with_cleared_dates(
+                classified.filter(F.col("reason").isNull())
+                .select("coin", "ts", *PRICE_COLS, *MEASURE_COLS, "number_of_trades", "loaded_at", "date"),
+                classified,
+            )
+            .repartition(F.col("date"), F.hash("coin") % 4)
             .write.mode("overwrite")
             .partitionBy("date")
             .parquet(clean_path)
         )
         (
-            classified.filter(F.col("reason").isNotNull())
-            .select(
-                "coin", "open_time", "ts", *PRICE_COLS, *MEASURE_COLS,
-                "number_of_trades", "close_time", "loaded_at", "reason", "date",
+            with_cleared_dates(
+                classified.filter(F.col("reason").isNotNull())
+                .select(
+                    "coin", "open_time", "ts", *PRICE_COLS, *MEASURE_COLS,
+                    "number_of_trades", "close_time", "loaded_at", "reason", "date",
+                ),
+                classified,
             )
-            .repartition("date")
+            .repartition(F.col("date"), F.hash("coin") % 4)
             .write.mode("overwrite")
             .partitionBy("date")
             .parquet(quarantine_path)

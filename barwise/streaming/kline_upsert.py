@@ -52,12 +52,10 @@ class KlineUpsertStream:
         )
         classified = kl.classify_versions(versions)
         with sc.dynamic_overwrite(spark):
-            classified.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS, "date").write.mode("overwrite").partitionBy(
-                "date"
-            ).parquet(self.clean_path)
-            classified.filter(F.col("reason").isNotNull()).write.mode("overwrite").partitionBy("date").parquet(
-                self.quarantine_path
-            )
+            clean = classified.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS, "date")
+            rejected = classified.filter(F.col("reason").isNotNull())
+            for rows, path in ((clean, self.clean_path), (rejected, self.quarantine_path)):
+                kl.with_cleared_dates(rows, classified).write.mode("overwrite").partitionBy("date").parquet(path)
         touched.unpersist()
 
     def run(self, base_dir: str, files_per_trigger: int | None = None) -> None:
@@ -68,7 +66,7 @@ class KlineUpsertStream:
         if not path_exists(self.spark, self.clean_path):
             schema = self.spark.createDataFrame([], schemas.KLINES)
             return kl.clean_bars_from(schema)
-        return self.spark.read.parquet(self.clean_path).select(*CLEAN_COLUMNS)
+        return self.spark.read.parquet(self.clean_path).where("ts is not null").select(*CLEAN_COLUMNS)
 
 
 def kline_upsert_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -70,3 +70,25 @@ def test_mavp_with_constant_period_is_a_simple_average(spark):
     d = C.mavp_frame(df, "close", "p", 2, 10).toPandas().sort_values("ts")
     assert d["mavp"].iloc[:9].isna().all()
     assert np.allclose(d["mavp"].iloc[9:], np.arange(9, 40) - 1.5)
+
+
+def test_sar_steps_worked_out_by_hand():
+    """Long from the low of 9 with the best price at 10.  Row 1 makes a new best
+    of 12 (acceleration 0.04), so the next stop is 9 + 0.04 * 3 = 9.12; row 2 makes
+    14 (0.06): 9.12 + 0.06 * 4.88 = 9.4128.  Row 3 falls to 9 and turns the trade:
+    its stop is the old best of 14.  Then 14 - 0.02 * (14 - 9) = 13.9 would be below
+    the high of row 2, so the stop stays at 14."""
+    high, low = np.array([10.0, 12.0, 14.0, 11.0, 10.0]), np.array([9.0, 10.0, 12.0, 9.0, 8.0])
+    assert np.allclose(cy.parabolic_sar(high, low, signed=True)[1:], [9.0, 9.12, -14.0, -14.0])
+
+
+def test_cycle_measures_follow_waves_of_known_period():
+    rows = np.arange(600)
+    for length in (12, 20, 35):
+        h = cy.hilbert(100 + np.sin(2 * np.pi * rows / length))
+        assert abs(np.median(h["smooth_period"][300:]) - length) < 0.1 * length
+        advance = np.mod(np.diff(h["dcphase"][300:]), 360)
+        assert abs(np.median(advance) - 360 / length) < 0.15 * 360 / length
+        assert np.abs(h["trendline"][300:] - 100).max() < 0.3
+        assert h["trendmode"][300:].mean() < 0.3
+    assert cy.hilbert(100 * 1.01**rows)["trendmode"][300:].mean() > 0.9
