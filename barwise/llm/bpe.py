@@ -1,7 +1,7 @@
 """Exact BPE encoding that reuses what documents share.
 
 Texts are cut into chunks where a rolling hash of the last bytes says so, so a
-passage is cut alike in every document.  Each worker encodes a chunk once.  Where
+passage is cut alike in every document.  Each task encodes a chunk once.  Where
 two chunks meet, the words at the join are encoded together; if that differs from
 what the chunks gave, the chunks are merged and encoded anew until all agree.
 """
@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -24,9 +23,9 @@ from barwise.llm import tables
 
 #: Bytes that the rolling hash covers, and mean words of a chunk.
 WINDOW, MEAN_WORDS = 12, 128
-#: When a worker knows more chunks or words than this, it forgets the newer half;
+#: When a task knows more chunks or words than this, it forgets the newer half;
 #: what is frequent was met early.
-MOST_CHUNKS, MOST_WORDS = 8_000, 500_000
+MOST_CHUNKS, MOST_WORDS = 8_000, 450_000
 #: Texts encoded at once.
 ROWS = 200
 _MARKS = b".,!*%&$#"
@@ -60,6 +59,7 @@ class Encoder:
         self.mean_words = mean_words
         self.chunks: dict[bytes, bytes] = {}
         self.words: dict[bytes, bytes] = {}
+        self.pieces: list[str] | None = None
         self.by_word = self._words_stand_alone()
         self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.any_case = self.by_word and self._same([(a.upper(), a) for a in (b"ab", b"it's", b"x1y")])
@@ -129,6 +129,14 @@ class Encoder:
                 return [np.frombuffer(b"".join(map(self.chunks.__getitem__, doc)), dtype="<u4").astype(np.int32) for doc in docs]
             docs = [_merged(doc, agrees) for doc in docs]
 
+    def decode(self, ids: list[np.ndarray]) -> list[str]:
+        """The texts that the tokenizer gives for ids, special tokens included."""
+        if self.tokenizer.decoder:
+            return self.tokenizer.decode_batch([x.tolist() for x in ids], skip_special_tokens=False)
+        if self.pieces is None:  # without a decoder, tokens are joined with blanks
+            self.pieces = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
+        return [" ".join(map(self.pieces.__getitem__, x.tolist())) for x in ids]
+
 
 def _forget_half(known: dict[bytes, bytes]) -> None:
     for _ in range(len(known) // 2):
@@ -152,25 +160,6 @@ def _merged(doc: list[bytes], agrees: dict[tuple[bytes, bytes], bool]) -> list[b
     return out
 
 
-@cache
-def _encoder(definition: str) -> Encoder:
-    return Encoder(definition)
-
-
-@cache
-def _pieces(definition: str) -> list[str] | None:
-    """The tokens by id, if decoding only joins them with blanks."""
-    tokenizer = _encoder(definition).tokenizer
-    return None if tokenizer.decoder else [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
-
-
-def _decoded(definition: str, ids: list[np.ndarray]) -> list[str]:
-    pieces = _pieces(definition)
-    if pieces is None:
-        return _encoder(definition).tokenizer.decode_batch([x.tolist() for x in ids], skip_special_tokens=False)
-    return [" ".join(map(pieces.__getitem__, x.tolist())) for x in ids]
-
-
 def encode_texts(docs: DataFrame, definition: str, decode: bool = False) -> DataFrame:
     """``docs`` with ``ids``, the token ids of each text, in place of ``text``.
 
@@ -183,14 +172,15 @@ def encode_texts(docs: DataFrame, definition: str, decode: bool = False) -> Data
     kept = [c for c in docs.columns if c not in ("text", *added)]
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(definition)  # its memory goes with the task
         for batch in batches:
             for k in range(0, batch.num_rows, ROWS):
                 part = batch.slice(k, ROWS)
-                ids = _encoder(definition).encode(part.column("text").to_pylist())
+                ids = encoder.encode(part.column("text").to_pylist())
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 columns = [pa.ListArray.from_arrays(ends, np.concatenate(ids))]
                 if decode:
-                    columns.append(pa.array(_decoded(definition, ids), pa.string()))
+                    columns.append(pa.array(encoder.decode(ids), pa.string()))
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *columns], [*kept, *added])
 
     types = [T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())]
