@@ -107,19 +107,22 @@ def patterns(
     settings=SETTINGS,
     spec: SeriesSpec = BARS,
     chunk_ms: int | None = None,
+    carry: Iterable[str] = (),
 ) -> DataFrame:
     """One int column per requested pattern (lower-case name), NULL during
-    each pattern's warm-up.  With ``chunk_ms`` each series is evaluated in
-    time-bucket chunks with an exact 14-row halo (see ``operators.chunks``)."""
+    each pattern's warm-up.  ``carry`` lists further columns to keep.  With
+    ``chunk_ms`` each series is evaluated in time-bucket chunks with an exact
+    14-row halo (see ``operators.chunks``)."""
+    carry = tuple(carry)
     if chunk_ms is not None:
         from barwise.operators.chunks import chunked
 
         def build(rows, cspec, pos):
-            return _patterns(rows, names, settings, cspec, pos, ("_own",))
+            return _patterns(rows, names, settings, cspec, pos, ("_own", *carry))
 
-        out = chunked(bars.select(*spec.keys, spec.ts, *PRICES), spec, LOOKBACK_ROWS, chunk_ms, build)
+        out = chunked(bars.select(*spec.keys, spec.ts, *PRICES, *carry), spec, LOOKBACK_ROWS, chunk_ms, build)
         return out
-    return _patterns(bars, names, settings, spec, None, ())
+    return _patterns(bars, names, settings, spec, None, carry)
 
 
 def _patterns(bars, names, settings, spec, pos, carry) -> DataFrame:

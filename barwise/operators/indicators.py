@@ -228,3 +228,39 @@ def doji(o="open", h="high", l="low", c="close", n: int = 10, factor: float = 0.
     avg_range = F.avg(F.col(h) - F.col(l)).over(spec.before(n))
     val = F.when(body <= F.lit(factor) * avg_range, F.lit(100)).otherwise(F.lit(0))
     return masked(val, rn(spec), n).cast("int")
+
+
+def ad_line(h="high", l="low", c="close", v="volume", spec: SeriesSpec = BARS) -> Column:
+    """Running sum of volume, weighted by where the close lies in its bar."""
+    span = F.col(h) - F.col(l)
+    place = F.when(span == 0, F.lit(0.0)).otherwise(((F.col(c) - F.col(l)) - (F.col(h) - F.col(c))) / span)
+    return F.sum(place * F.coalesce(F.col(v), F.lit(0.0))).over(spec.running())
+
+
+def obv(c="close", v="volume", spec: SeriesSpec = BARS) -> Column:
+    """Running sum of volume, signed by the change of the close; the first bar counts."""
+    volume, before = F.coalesce(F.col(v), F.lit(0.0)), F.lag(c).over(spec.window())
+    step = F.when(before.isNull() | (F.col(c) > before), volume).when(F.col(c) < before, -volume).otherwise(F.lit(0.0))
+    return F.sum(step).over(spec.running())
+
+
+def one_row_return(x: str, spec: SeriesSpec = BARS) -> Column:
+    """Change from the row before as a share of it; 0 where that is 0."""
+    before = F.lag(x).over(spec.window())
+    return F.when(before == 0, F.lit(0.0)).otherwise((F.col(x) - before) / before)
+
+
+def beta(rx: str, ry: str, n: int = 5, spec: SeriesSpec = BARS) -> Column:
+    """Slope of the returns ``ry`` on the returns ``rx`` over n rows."""
+    w = spec.trailing(n)
+    sx, sy = F.sum(rx).over(w), F.sum(ry).over(w)
+    sxy, sxx = F.sum(F.col(rx) * F.col(ry)).over(w), F.sum(F.col(rx) * F.col(rx)).over(w)
+    den = F.lit(float(n)) * sxx - sx * sx
+    return masked(F.when(den == 0, F.lit(0.0)).otherwise((F.lit(float(n)) * sxy - sx * sy) / den), rn(spec), n)
+
+
+def correl(x: str, y: str, n: int = 30, spec: SeriesSpec = BARS) -> Column:
+    """Pearson correlation over n rows; 0 where a series hardly moves."""
+    w = spec.trailing(n)
+    spread = F.var_pop(x).over(w) * F.var_pop(y).over(w)
+    return masked(F.when(spread < 1e-8, F.lit(0.0)).otherwise(F.covar_pop(x, y).over(w) / F.sqrt(spread)), rn(spec), n - 1)

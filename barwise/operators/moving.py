@@ -9,6 +9,7 @@ the input.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
 from barwise.operators import cycles as cy
 from barwise.operators import recurrences as rec
@@ -90,3 +91,35 @@ def bbands(x, n=5, up=2.0, dn=2.0, matype=0) -> dict[str, np.ndarray]:
     var = np.maximum(mean2 - mean * mean, 0.0)
     sd = np.where(var < 1e-8, 0.0, np.sqrt(var))
     return {"upper": mid + up * sd, "middle": mid, "lower": mid - dn * sd}
+
+
+def average_gap(x, fast=12, slow=26, matype=0) -> dict[str, np.ndarray]:
+    """Distance between a fast and a slow average of the chosen kind (apo), and
+    the same in percent of the slow one (ppo, 0 where that is 0)."""
+    quick, steady = (ma(x, n, matype) for n in sorted((fast, slow)))
+    gap = quick - steady
+    return {"apo": gap, "ppo": 100.0 * np.divide(gap, steady, out=np.where(np.isnan(gap), np.nan, 0.0), where=steady != 0)}
+
+
+def variable_ma(x, periods, shortest=2, longest=30, matype=0) -> np.ndarray:
+    """The chosen average over each row's own period, held within the bounds."""
+    n = np.clip(np.trunc(periods), shortest, longest)
+    out = rec.nan_array(len(x))
+    for period in np.unique(n[~np.isnan(n)]):
+        out[n == period] = ma(x, int(period), matype)[n == period]
+    out[: longest - 1] = np.nan
+    return out
+
+
+def place_in_range(high, low, close, n=5) -> np.ndarray:
+    """Where the close stands between the lowest low (0) and the highest high
+    (100) of ``n`` rows; 0 where both are equal."""
+    top, bottom = pd.Series(high).rolling(n).max().to_numpy(), pd.Series(low).rolling(n).min().to_numpy()
+    span = top - bottom
+    return 100.0 * np.divide(close - bottom, span, out=np.where(np.isnan(span), np.nan, 0.0), where=span != 0)
+
+
+def smoothed_pair(k, n=3, matype=0) -> tuple[np.ndarray, np.ndarray]:
+    """A line and its average, both from the row where the average starts."""
+    d = ma(k, n, matype)
+    return np.where(np.isnan(d), np.nan, k), d

@@ -294,34 +294,8 @@ def beta_correl_frame(bars: DataFrame, anchor: str = ANCHOR, beta_n: int = 5, co
     allows."""
     a = bars.filter(F.col("coin") == F.lit(anchor)).select("ts", F.col("close").alias("x"))
     d = bars.select("coin", "ts", F.col("close").alias("y")).join(a, on="ts", how="inner")
-    w = BARS.window()
-    r = F.row_number().over(w) - 1
-    px = F.lag("x").over(w)
-    py = F.lag("y").over(w)
-    d = d.select(
-        "coin",
-        "ts",
-        "x",
-        "y",
-        r.alias("_rn"),
-        F.when(px == 0, F.lit(0.0)).otherwise((F.col("x") - px) / px).alias("rx"),
-        F.when(py == 0, F.lit(0.0)).otherwise((F.col("y") - py) / py).alias("ry"),
-    )
-    wb = BARS.trailing(beta_n)
-    sx, sy = F.sum("rx").over(wb), F.sum("ry").over(wb)
-    sxy = F.sum(F.col("rx") * F.col("ry")).over(wb)
-    sxx = F.sum(F.col("rx") * F.col("rx")).over(wb)
-    den = F.lit(float(beta_n)) * sxx - sx * sx
-    beta = F.when(den == 0, F.lit(0.0)).otherwise((F.lit(float(beta_n)) * sxy - sx * sy) / den)
-    wc = BARS.trailing(correl_n)
-    vx, vy = F.var_pop("x").over(wc), F.var_pop("y").over(wc)
-    correl = F.when(vx * vy < 1e-8, F.lit(0.0)).otherwise(F.covar_pop("x", "y").over(wc) / F.sqrt(vx * vy))
-    return d.select(
-        "coin",
-        "ts",
-        masked(beta, F.col("_rn"), beta_n).alias("beta"),
-        masked(correl, F.col("_rn"), correl_n - 1).alias("correl"),
-    )
+    d = d.select("coin", "ts", "x", "y", ind.one_row_return("x").alias("rx"), ind.one_row_return("y").alias("ry"))
+    return d.select("coin", "ts", ind.beta("rx", "ry", beta_n).alias("beta"), ind.correl("x", "y", correl_n).alias("correl"))
 
 
 def ta_beta_correl(spark: SparkSession, base_dir: str) -> DataFrame:

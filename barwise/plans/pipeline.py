@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from barwise.config import workspace_path
 from barwise.functions import mathfn, prices
 from barwise.functions.guards import EPS, utc_date
+from barwise.operators import candles
 from barwise.operators import cycles as cy
 from barwise.operators import indicators as ind
 from barwise.operators import moving as mv
@@ -145,32 +146,101 @@ for _metric in ("mean", "var", "std", "min", "max", "median", "sum", "count", "s
 for _metric in ("kurt", "sem", "rank"):
     WINDOW["ROLLING_" + _metric.upper()] = (lambda key: lambda q: {"": rolling_other_columns(_p(q, "x", "open"), _p(q, "n", 60))[key]})(_metric)
 
+WINDOW["MINMAX"] = lambda q: {k: ind.rolling_extremes(_p(q, "x", "close"), _p(q, "n", 30))[k] for k in ("min", "max")}
+WINDOW["MINMAXINDEX"] = lambda q: {k: ind.rolling_extremes(_p(q, "x", "close"), _p(q, "n", 30))[k] for k in ("minindex", "maxindex")}
+WINDOW["AD"] = lambda q: {"": ind.ad_line()}
+WINDOW["OBV"] = lambda q: {"": ind.obv(_p(q, "x", "close"))}
+WINDOW["MFI"] = lambda q: {"": ind.mfi(n=_p(q, "n", 14))}
+WINDOW["ULTOSC"] = lambda q: {"": ind.ultosc(_p(q, "p1", 7), _p(q, "p2", 14), _p(q, "p3", 28))}
+WINDOW["BETA"] = lambda q: {"": ind.beta("_return_" + _p(q, "x", "high"), "_return_" + _p(q, "y", "low"), _p(q, "n", 5))}
+WINDOW["CORREL"] = lambda q: {"": ind.correl(_p(q, "x", "high"), _p(q, "y", "low"), _p(q, "n", 30))}
+
+#: Columns that an indicator's windows read besides the bars' own.
+INPUTS: dict[str, WindowBuilder] = {
+    "MFI": lambda q: ind.mfi_inputs(),
+    "ULTOSC": lambda q: ind.ultosc_inputs(),
+    "BETA": lambda q: {"_return_" + x: ind.one_row_return(x) for x in (_p(q, "x", "high"), _p(q, "y", "low"))},
+}
+
 KERNEL: dict[str, tuple[list[str], KernelBuilder]] = {
-    "EMA": (["close"], lambda a, q: {"": rec.ema(a["close"], _p(q, "n", 30))}),
-    "DEMA": (["close"], lambda a, q: {"": rec.ema_family(a["close"], _p(q, "n", 30))["dema"]}),
-    "TEMA": (["close"], lambda a, q: {"": rec.ema_family(a["close"], _p(q, "n", 30))["tema"]}),
-    "T3": (["close"], lambda a, q: {"": rec.t3(a["close"], _p(q, "n", 5), _p(q, "v", 0.7))}),
-    "KAMA": (["close"], lambda a, q: {"": rec.kama(a["close"], _p(q, "n", 30))}),
-    "RSI": (["close"], lambda a, q: {"": rec.rsi_cmo(a["close"], _p(q, "n", 14))["rsi"]}),
-    "CMO": (["close"], lambda a, q: {"": rec.rsi_cmo(a["close"], _p(q, "n", 14))["cmo"]}),
-    "MACD": (["close"], lambda a, q: rec.macd(a["close"], _p(q, "fast", 12), _p(q, "slow", 26), _p(q, "signal", 9))),
-    "MACDFIX": (["close"], lambda a, q: rec.macd(a["close"], 12, 26, _p(q, "signal", 9), k_fast=0.15, k_slow=0.075)),
-    "TRIX": (["close"], lambda a, q: {"": rec.trix(a["close"], _p(q, "n", 30))}),
+    "EMA": (["close"], lambda a, q: {"": rec.ema(_x(a, q), _p(q, "n", 30))}),
+    "DEMA": (["close"], lambda a, q: {"": rec.ema_family(_x(a, q), _p(q, "n", 30))["dema"]}),
+    "TEMA": (["close"], lambda a, q: {"": rec.ema_family(_x(a, q), _p(q, "n", 30))["tema"]}),
+    "T3": (["close"], lambda a, q: {"": rec.t3(_x(a, q), _p(q, "n", 5), _p(q, "v", 0.7))}),
+    "KAMA": (["close"], lambda a, q: {"": rec.kama(_x(a, q), _p(q, "n", 30))}),
+    "RSI": (["close"], lambda a, q: {"": rec.rsi_cmo(_x(a, q), _p(q, "n", 14))["rsi"]}),
+    "CMO": (["close"], lambda a, q: {"": rec.rsi_cmo(_x(a, q), _p(q, "n", 14))["cmo"]}),
+    "MACD": (["close"], lambda a, q: rec.macd(_x(a, q), _p(q, "fast", 12), _p(q, "slow", 26), _p(q, "signal", 9))),
+    "MACDFIX": (["close"], lambda a, q: rec.macd(_x(a, q), 12, 26, _p(q, "signal", 9), k_fast=0.15, k_slow=0.075)),
+    "TRIX": (["close"], lambda a, q: {"": rec.trix(_x(a, q), _p(q, "n", 30))}),
     "ATR": (["high", "low", "close"], lambda a, q: {"": rec.atr(_trange(a), _p(q, "n", 14))}),
     "NATR": (["high", "low", "close"], lambda a, q: {"": _natr(a, _p(q, "n", 14))}),
     "SAR": (["high", "low"], lambda a, q: {"": cy.parabolic_sar(a["high"], a["low"], 0.0, 0.0, _p(q, "acceleration", 0.02), _p(q, "acceleration", 0.02), _p(q, "maximum", 0.2), _p(q, "acceleration", 0.02), _p(q, "acceleration", 0.02), _p(q, "maximum", 0.2))}),
-    "MAMA": (["high", "low"], lambda a, q: {k: cy.masked_from(cy.hilbert((a["high"] + a["low"]) / 2)[k], 32) for k in ("mama", "fama")}),
-    "HT_DCPERIOD": (["high", "low"], lambda a, q: {"": cy.masked_from(cy.hilbert((a["high"] + a["low"]) / 2)["smooth_period"], 32)}),
-    "HT_TRENDLINE": (["high", "low"], lambda a, q: {"": cy.masked_from(cy.hilbert((a["high"] + a["low"]) / 2)["trendline"], 63)}),
+    "MAMA": (["high", "low"], lambda a, q: {k: cy.masked_from(cy.hilbert(_median(a, q), _p(q, "fast_limit", 0.5), _p(q, "slow_limit", 0.05))[k], 32) for k in ("mama", "fama")}),
+    "HT_DCPERIOD": (["high", "low"], lambda a, q: {"": cy.masked_from(cy.hilbert(_median(a, q))["smooth_period"], 32)}),
+    "HT_TRENDLINE": (["high", "low"], lambda a, q: {"": cy.masked_from(cy.hilbert(_median(a, q))["trendline"], 63)}),
 }
-KERNEL["MA"] = (["close"], lambda a, q: {"": mv.ma(a[_p(q, "x", "close")] if _p(q, "x", "close") in a else a["close"], _p(q, "n", 30), _p(q, "matype", 0))})
-KERNEL["TRIMA"] = (["close"], lambda a, q: {"": mv.trima(a["close"], _p(q, "n", 30))})
+KERNEL["MA"] = (["close"], lambda a, q: {"": mv.ma(_x(a, q), _p(q, "n", 30), _p(q, "matype", 0))})
+KERNEL["TRIMA"] = (["close"], lambda a, q: {"": mv.trima(_x(a, q), _p(q, "n", 30))})
 KERNEL["MACDEXT"] = (["close"], lambda a, q: mv.macd_ext(
-    a["close"], _p(q, "fast", 12), _p(q, "fast_matype", 0), _p(q, "slow", 26), _p(q, "slow_matype", 0),
+    _x(a, q), _p(q, "fast", 12), _p(q, "fast_matype", 0), _p(q, "slow", 26), _p(q, "slow_matype", 0),
     _p(q, "signal", 9), _p(q, "signal_matype", 0)))
-KERNEL["BBANDS_MA"] = (["close"], lambda a, q: mv.bbands(a["close"], _p(q, "n", 5), _p(q, "up", 2.0), _p(q, "dn", 2.0), _p(q, "matype", 0)))
+KERNEL["BBANDS_MA"] = (["close"], lambda a, q: mv.bbands(_x(a, q), _p(q, "n", 5), _p(q, "up", 2.0), _p(q, "dn", 2.0), _p(q, "matype", 0)))
 for _name in ("PLUS_DM", "MINUS_DM", "PLUS_DI", "MINUS_DI", "DX", "ADX", "ADXR"):
     KERNEL[_name] = (["high", "low", "close"], (lambda key: lambda a, q: {"": rec.directional(a["high"], a["low"], a["close"], _p(q, "n", 14))[key]})(_name.lower()))
+for _name, _parts, _first in (
+    ("HT_DCPHASE", {"": "dcphase"}, 63),
+    ("HT_PHASOR", {"inphase": "inphase", "quadrature": "quadrature"}, 32),
+    ("HT_SINE", {"sine": "sine", "leadsine": "leadsine"}, 63),
+    ("HT_TRENDMODE", {"": "trendmode"}, 63),
+):
+    KERNEL[_name] = (["high", "low"], (lambda parts, first: lambda a, q: _cycle_parts(a, q, parts, first))(_parts, _first))
+for _name in ("APO", "PPO"):
+    KERNEL[_name + "_MA"] = (["close"], (lambda key: lambda a, q: {"": mv.average_gap(_x(a, q), _p(q, "fast", 12), _p(q, "slow", 26), _p(q, "matype", 0))[key]})(_name.lower()))
+KERNEL["ADOSC"] = (["high", "low", "close", "volume"], lambda a, q: {"": rec.adosc(_ad_line(a), _p(q, "fast", 3), _p(q, "slow", 10))})
+KERNEL["MAVP"] = (["high", "low", "close"], lambda a, q: {"": mv.variable_ma(_x(a, q), _periods(a, q), _p(q, "shortest", 2), _p(q, "longest", 30), _p(q, "matype", 0))})
+KERNEL["SAREXT"] = (["high", "low"], lambda a, q: {"": cy.parabolic_sar(
+    a["high"], a["low"], _p(q, "start_value", 0.0), _p(q, "offset_on_reverse", 0.0),
+    _p(q, "af_init_long", 0.02), _p(q, "af_long", 0.02), _p(q, "af_max_long", 0.2),
+    _p(q, "af_init_short", 0.02), _p(q, "af_short", 0.02), _p(q, "af_max_short", 0.2), signed=True)})
+KERNEL["STOCH"] = (["high", "low", "close"], lambda a, q: _stochastic(a, q))
+KERNEL["STOCHF"] = (["high", "low", "close"], lambda a, q: _fast_stochastic(a["high"], a["low"], a["close"], q))
+KERNEL["STOCHRSI"] = (["close"], lambda a, q: _fast_stochastic(*[rec.rsi_cmo(_x(a, q), _p(q, "n", 14))["rsi"]] * 3, q))
+
+
+def _x(a, q):
+    return a[_p(q, "x", "close")]
+
+
+def _median(a, q):
+    return a[q["x"]] if "x" in q else (a["high"] + a["low"]) / 2
+
+
+def _cycle_parts(a, q, parts, first):
+    found = cy.hilbert(_median(a, q))
+    return {part: cy.masked_from(found[key], first) for part, key in parts.items()}
+
+
+def _periods(a, q):
+    """The column that ``periods`` names, else the median price's own cycle."""
+    return a[q["periods"]] if "periods" in q else cy.masked_from(cy.hilbert((a["high"] + a["low"]) / 2)["smooth_period"], 32)
+
+
+def _ad_line(a):
+    span = a["high"] - a["low"]
+    place = np.divide(2 * a["close"] - a["high"] - a["low"], span, out=np.zeros(len(span)), where=span != 0)
+    return np.cumsum(place * np.nan_to_num(a["volume"]))
+
+
+def _stochastic(a, q):
+    raw = mv.place_in_range(a["high"], a["low"], a["close"], _p(q, "fast_k", 5))
+    k, d = mv.smoothed_pair(mv.ma(raw, _p(q, "slow_k", 3), _p(q, "slow_k_matype", 0)), _p(q, "slow_d", 3), _p(q, "slow_d_matype", 0))
+    return {"k": k, "d": d}
+
+
+def _fast_stochastic(high, low, close, q):
+    k, d = mv.smoothed_pair(mv.place_in_range(high, low, close, _p(q, "fast_k", 5)), _p(q, "fast_d", 3), _p(q, "fast_d_matype", 0))
+    return {"k": k, "d": d}
 
 
 def _trange(a):
@@ -189,55 +259,67 @@ def _natr(a, n):
 
 
 def _column_name(name: str, params: dict, part: str) -> str:
-    suffix = "_".join(f"{v:g}".replace(".", "p").replace("-", "m") for _, v in sorted(params.items()) if not isinstance(v, str))
-    base = name.lower() + (f"_{suffix}" if suffix else "")
-    return base + (f"_{part}" if part else "")
+    values = [v if isinstance(v, str) else f"{v:g}".replace(".", "p").replace("-", "m") for _, v in sorted(params.items())]
+    return "_".join(filter(None, (name.lower(), *values, part)))
 
 
 def with_indicators(bars: DataFrame, specs: list[tuple[str, dict]]) -> DataFrame:
     """Apply indicators chosen by name with default or given parameters.
 
-    Window-class indicators are one projection; recurrence-class indicators
-    share one kernel call per coin that carries the window columns through.
-    Unknown names raise ``ValueError`` when the plan is built."""
+    Text parameters (``x``, ``y``, ``periods``) name columns of ``bars``.
+    Window-class indicators are one projection, candle patterns (``CDL...``)
+    share two window layers, and recurrence-class indicators share one kernel
+    call per coin that carries the other columns through.  Unknown names, and
+    parameters for a candle pattern, raise ``ValueError`` when the plan is
+    built."""
+    shapes = {*candles.pattern_names({1, 2, 3, 4, 5})}
     win: dict[str, Column] = {}
+    inputs: dict[str, Column] = {}
+    chosen: dict[str, None] = {}
     kern_specs = []
     for name, params in specs:
         key = name.upper()
-        if key == "BBANDS" and params.get("matype", 0) != 0:
-            key = "BBANDS_MA"
+        if params.get("matype", 0) != 0 and key + "_MA" in KERNEL:
+            key += "_MA"
         if key in WINDOW:
+            inputs |= INPUTS.get(key, lambda q: {})(params)
             for part, col in WINDOW[key](params).items():
                 win[_column_name(key, params, part)] = col
         elif key in KERNEL:
             kern_specs.append((key, params))
+        elif key in shapes and not params:
+            chosen[key.lower()] = None
         else:
-            raise ValueError(f"unknown indicator {name!r}")
-    base_cols = ["open", "high", "low", "close", "volume"]
-    layer = bars.select("coin", "ts", *base_cols, *[c.alias(n) for n, c in win.items()])
+            raise ValueError(f"unknown indicator {name!r}" if key not in shapes else f"{name!r} takes no parameters")
+    named = [v for _, params in specs for v in params.values() if isinstance(v, str)]
+    base_cols = list(dict.fromkeys(["open", "high", "low", "close", "volume", *named]))
+    layer = bars.select("coin", "ts", *base_cols, *[c.alias(n) for n, c in inputs.items()])
+    layer = layer.select("coin", "ts", *base_cols, *[c.alias(n) for n, c in win.items()])
+    if chosen:
+        kept = {"_" + c: c for c in candles.PRICES}
+        others = [c for c in layer.columns if c not in ("coin", "ts", *candles.PRICES)]
+        layer = layer.withColumns({k: F.col(c) for k, c in kept.items()})
+        layer = candles.patterns(layer, chosen, carry=[*others, *kept]).withColumnsRenamed(kept)
+    carry = [*win, *chosen]
     if not kern_specs:
-        return layer.drop(*base_cols)
+        return layer.select("coin", "ts", *carry)
     # a kernel's output parts are known only after a call, so each one is
     # run once on a three-row series to name the output columns
-    probe = {c: np.linspace(1.0, 2.0, 3) for c in ["open", "high", "low", "close", "volume"]}
-    outputs: list[str] = []
-    plan = []
+    probe = {c: np.linspace(1.0, 2.0, 3) for c in base_cols}
+    plan = {}
     for key, params in kern_specs:
         fn = KERNEL[key][1]
-        names = list(fn(probe, params))
-        plan.append((key, params, fn, names))
-        outputs.extend(_column_name(key, params, part) for part in names)
+        plan[_column_name(key, params, "")] = (fn, params, {part: _column_name(key, params, part) for part in fn(probe, params)})
+    outputs = [column for _, _, parts in plan.values() for column in parts.values()]
 
     def kernel(a):
         out = {}
-        for key, params, fn, names in plan:
-            res = fn(a, params)
-            for part in names:
-                out[_column_name(key, params, part)] = res[part]
+        for fn, params, parts in plan.values():
+            found = fn(a, params)
+            out |= {column: found[part] for part, column in parts.items()}
         return out
 
-    needed = sorted({c for key, _ in kern_specs for c in KERNEL[key][0]})
-    carry = list(win)
+    needed = sorted({c for key, params in kern_specs for c in (*KERNEL[key][0], *(v for v in params.values() if isinstance(v, str)))})
     k = run_kernel(layer, kernel, needed, double_outputs(*outputs), passthrough=carry)
     return k.select("coin", "ts", *carry, *outputs)
 

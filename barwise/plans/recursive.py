@@ -103,23 +103,7 @@ def ta_volume_flow(spark: SparkSession, base_dir: str) -> DataFrame:
     """A/D line and OBV as running sums (window); the A/D oscillator is a
     pair of first-value-seeded EMAs (kernel)."""
     b = clean_bars(spark, base_dir, WITH_VOLUME)
-    w = BARS.window()
-    v = F.coalesce(F.col("volume"), F.lit(0.0))
-    rng = F.col("high") - F.col("low")
-    clv = F.when(rng == 0, F.lit(0.0)).otherwise(((F.col("close") - F.col("low")) - (F.col("high") - F.col("close"))) / rng)
-    prev_c = F.lag("close").over(w)
-    obv_step = (
-        F.when(prev_c.isNull(), v)
-        .when(F.col("close") > prev_c, v)
-        .when(F.col("close") < prev_c, -v)
-        .otherwise(F.lit(0.0))
-    )
-    d = b.select(
-        "coin",
-        "ts",
-        F.sum(clv * v).over(BARS.running()).alias("ad"),
-        F.sum(obv_step).over(BARS.running()).alias("obv"),
-    )
+    d = b.select("coin", "ts", ind.ad_line().alias("ad"), ind.obv().alias("obv"))
     k = run_kernel(d, lambda a: {"adosc": rec.adosc(a["ad"], 3, 10)}, ["ad"], double_outputs("adosc"), passthrough=["ad", "obv"])
     return k.select("coin", "ts", "ad", "adosc", "obv")
 

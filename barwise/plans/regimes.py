@@ -3,10 +3,12 @@ forward targets, folds and their summaries, and the component store."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwise.config import workspace_path
+from barwise.operators import learners
 from barwise.operators import regimes as rg
 from barwise.operators import rolling
 from barwise.plans.common import CLEAN_BARS_SQL, PRICES_ONLY, clean_bars
@@ -27,9 +29,12 @@ class RegimeInputs:
     def split(self) -> DataFrame:
         return rg.with_split(self.bars.select("coin", "ts"), self.bounds)
 
-    def train_values(self) -> DataFrame:
+    def train_changes(self) -> DataFrame:
         train = self.split().filter(F.col("split") == "train").select("coin", "ts")
-        return rg.long_features(self.changes.join(train, on=["coin", "ts"]))
+        return self.changes.join(train, on=["coin", "ts"])
+
+    def train_values(self) -> DataFrame:
+        return rg.long_features(self.train_changes())
 
     def fits(self) -> DataFrame:
         """The fitted regimes (a small table: at most ten rows per coin and
@@ -84,12 +89,31 @@ def return_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def outlier_forests(changes: DataFrame, trees: int = 100, rows_a_tree: int = 100) -> DataFrame:
+    """An isolation forest per coin as one row per node: coin, tree, node,
+    feature (place in the feature order, -1 in a leaf), split, left, right, size.
+
+    A forest looks at ``trees * rows_a_tree`` rows at most, so that many complete
+    rows of each coin are drawn by hash and no task holds a whole history."""
+    complete = changes.where(~F.exists(F.array(*rg.FEATURES), lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))))
+    order = Window.partitionBy("coin").orderBy(F.xxhash64("ts"), "ts")
+    drawn = complete.withColumn("place", F.row_number().over(order)).where(F.col("place") <= trees * rows_a_tree)
+
+    def grow(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("place")
+        nodes = learners.fit_forest(rows[list(rg.FEATURES)].to_numpy(), trees, rows_a_tree)["nodes"]
+        grown = pd.DataFrame(nodes, columns=["tree", "node", "feature", "split", "left", "right", "size"])
+        return grown.assign(coin=rows["coin"].iloc[0]).astype({c: "int32" for c in grown.columns if c != "split"})
+
+    return drawn.groupBy("coin").applyInPandas(grow, "coin string, tree int, node int, feature int, split double, left int, right int, size int")
+
+
 def component_store(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the fitted components partitioned by coin to a folder and read
-    them back."""
+    """Write the fitted centres, outlier forests and feature order, partitioned
+    by coin, to a folder and read the centres back."""
     inputs = RegimeInputs(spark, base_dir)
     path = workspace_path(spark, base_dir, "component_store")
-    components.write_components(inputs.fits(), path, feature_order=list(rg.FEATURES))
+    components.write_components(inputs.fits(), path, feature_order=list(rg.FEATURES), forests=outlier_forests(inputs.train_changes()))
     return components.read_centres(spark, path).select(
         "coin", "feature", "cluster", "k", "centroid", "lower", "upper"
     )

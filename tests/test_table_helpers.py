@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import numpy as np
+import pytest
 import pandas as pd
 
 from barwise.operators import bars as bar_ops
@@ -79,3 +80,86 @@ def test_indicators_by_name_mix_windows_and_kernels(spark):
     out = with_indicators(df, [("SMA", {"n": 10}), ("ROLLING_KURT", {"n": 20}), ("MA", {"n": 10, "matype": 1}), ("MACDEXT", {}), ("BBANDS", {"n": 10, "matype": 2})]).toPandas()
     assert {"sma_10", "rolling_kurt_20", "ma_1_10", "macdext_macd", "bbands_ma_2_10_upper"} <= set(out.columns)
     assert out["sma_10"].notna().sum() == 111
+
+
+def _random_bars(spark, rows=150):
+    rng = np.random.default_rng(5)
+    close = 100 + np.cumsum(rng.normal(size=rows))
+    start = np.concatenate([[100.0], close[:-1]])
+    pdf = pd.DataFrame({"coin": "AUSDT", "ts": pd.date_range("2026-03-02", periods=rows, freq="min"), "open": start, "close": close})
+    pdf["high"] = pdf[["open", "close"]].max(axis=1) + rng.random(rows)
+    pdf["low"] = pdf[["open", "close"]].min(axis=1) - rng.random(rows)
+    pdf["volume"] = rng.integers(1, 50, rows).astype(float)
+    return pdf, spark.createDataFrame(pdf)
+
+
+def test_every_indicator_has_a_name(spark):
+    from barwise.operators.candles import pattern_names
+    from barwise.plans.pipeline import KERNEL, WINDOW, with_indicators
+
+    _, bars = _random_bars(spark)
+    shapes = pattern_names({1, 2, 3, 4, 5})
+    assert len(shapes) == 61
+    out = with_indicators(bars, [(name, {}) for name in (*WINDOW, *KERNEL, *shapes)]).toPandas()
+    assert len(out) == 150
+    # prices lie outside the domain of these two
+    assert [c for c in out.columns if out[c].isna().all()] == ["acos", "asin"]
+    with pytest.raises(ValueError, match="unknown"):
+        with_indicators(bars, [("NO_SUCH", {})])
+
+
+def test_indicators_by_name_follow_their_parameters(spark):
+    from barwise.plans.pipeline import with_indicators
+
+    pdf, bars = _random_bars(spark)
+    specs = [
+        ("SMA", {"n": 5, "x": "open"}), ("SMA", {"n": 5, "x": "close"}), ("RSI", {"n": 9, "x": "open"}), ("RSI", {"n": 9, "x": "close"}),
+        ("STOCH", {"fast_k": 7}), ("MFI", {"n": 10}), ("BETA", {"n": 6}), ("CORREL", {"n": 12, "x": "open", "y": "close"}),
+        ("AD", {}), ("OBV", {}), ("ADOSC", {}), ("MAVP", {"periods": "volume", "longest": 20}), ("APO", {"fast": 3, "slow": 8, "matype": 2}), ("CDLDOJI", {}),
+    ]
+    out = with_indicators(bars, specs).toPandas().sort_values("ts").reset_index(drop=True)
+
+    def same(column, expected):
+        np.testing.assert_allclose(out[column].astype(float), np.asarray(expected, dtype=float), rtol=1e-7, atol=1e-7)
+
+    o, h, l, c, v = (pdf[k] for k in ("open", "high", "low", "close", "volume"))
+    same("sma_5_open", o.rolling(5).mean())
+    same("sma_5_close", c.rolling(5).mean())
+    assert not np.allclose(out["rsi_9_open"].iloc[20:], out["rsi_9_close"].iloc[20:])
+    low, high = l.rolling(7).min(), h.rolling(7).max()
+    k = (100 * (c - low) / (high - low)).rolling(3).mean()
+    same("stoch_7_k", k.where(k.rolling(3).mean().notna()))
+    same("stoch_7_d", k.rolling(3).mean())
+    typical = (h + l + c) / 3
+    up, down = ((typical * v).where(side, 0.0).rolling(10).sum() for side in (typical.diff() > 0, typical.diff() < 0))
+    same("mfi_10", (100 * up / (up + down)).where(np.arange(150) >= 10))
+    rh, rl = h.pct_change(), l.pct_change()
+    same("beta_6", rh.rolling(6).cov(rl) / rh.rolling(6).var())
+    same("correl_12_open_close", o.rolling(12).corr(c))
+    same("ad", (((c - l) - (h - c)) / (h - l) * v).cumsum())
+    same("obv", (np.sign(c.diff()).fillna(1.0) * v).cumsum())
+    assert out["adosc"].notna().sum() == 141
+    n = v.clip(2, 20).astype(int)
+    same("mavp_20_volume", [np.nan if i < 19 else c[i - n[i] + 1 : i + 1].mean() for i in range(150)])
+
+    def weighted(size):
+        return c.rolling(size).apply(lambda x: np.average(x, weights=np.arange(1, size + 1)), raw=True)
+
+    same("apo_ma_3_2_8", weighted(3) - weighted(8))
+    assert set(out["cdldoji"].dropna()) <= {0, 100}
+
+
+def test_stored_forests_isolate_outliers(spark):
+    from barwise.operators import learners
+    from barwise.operators.regimes import FEATURES
+    from barwise.plans.regimes import outlier_forests
+
+    rng = np.random.default_rng(2)
+    rows = pd.DataFrame(rng.normal(size=(400, len(FEATURES))), columns=list(FEATURES))
+    rows.iloc[0, 0] = np.nan
+    rows["coin"], rows["ts"] = np.repeat(["AUSDT", "BUSDT"], 200), pd.date_range("2026-03-02", periods=400, freq="min")
+    nodes = outlier_forests(spark.createDataFrame(rows), trees=50).toPandas()
+    assert nodes.groupby("coin")["tree"].nunique().to_dict() == {"AUSDT": 50, "BUSDT": 50}
+    forest = {"nodes": nodes[nodes["coin"] == "BUSDT"].drop(columns="coin").to_numpy(float), "psi": np.array([100]), "trees": np.array([50])}
+    usual, far = learners.forest_scores(forest, np.array([[0.0] * len(FEATURES), [9.0] * len(FEATURES)]))
+    assert usual < 0.5 < far
