@@ -13,6 +13,7 @@ import hashlib
 import os
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 WORKSPACE_CONF = "barwise.workspace.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -74,3 +75,11 @@ def workspace_path(spark: SparkSession, base_dir: str, *parts: str) -> str:
 
 def table_path(base_dir: str, name: str) -> str:
     return _join(base_dir, f"{name}.parquet")
+
+
+def table_state(spark: SparkSession, base_dir: str, name: str) -> str:
+    """A tag that changes with the files of an input table: their names, sizes and
+    times.  The files aren't read."""
+    files = spark.read.format("binaryFile").load(table_path(base_dir, name)).select("path", "length", "modificationTime")
+    count, mixed = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
+    return f"{count}-{(mixed or 0) % (1 << 64):016x}"

@@ -1,15 +1,11 @@
-"""Compact regime classifiers and an isolation forest, fitted per group.
-
-Each classifier is ``fit(X, y, classes) -> params`` (a dict of NumPy arrays
-that round-trips through JSON) and ``scores(params, X) -> (n, k)`` class
-scores; the predicted class is the arg-max.  They are deliberately small and
-deterministic: Spark runs one fit per (coin, horizon, fold) group, so many
-models train in parallel, each on one coin's bounded training window.
-
-Candidates: multinomial logistic regression (``lr``), linear discriminant
-(``lda``), Gaussian naive Bayes (``nb``), SAMME boosted stumps (``ada``),
-gradient-boosted stumps with a softmax loss (``gbt``) and a one-vs-rest ridge
-classifier (``ridge``).
+"""Regime classifiers that need several passes over their rows, the scores of
+all classifiers, and an isolation forest.
+
+A classifier is a dict of NumPy arrays that round-trips through JSON.  Multinomial
+logistic regression (``lr``), SAMME boosted stumps (``ada``) and gradient-boosted
+stumps with a softmax loss (``gbt``) are fitted here, one coin's training window of
+at most a few weeks at a time; linear discriminant (``lda``), naive Bayes (``nb``)
+and ridge (``ridge``) come from grouped sums in ``linear_models``.
 """
 
 from __future__ import annotations
@@ -63,62 +59,15 @@ def scores_lr(m, X):
     return _softmax(Xs @ m["W"] + m["b"])
 
 
-def fit_lda(X, y, classes, shrink=1e-6):
-    k, p = len(classes), X.shape[1]
-    means = np.zeros((k, p))
-    cov = np.zeros((p, p))
-    priors = np.zeros(k)
-    for i, c in enumerate(classes):
-        Xi = X[y == c]
-        priors[i] = len(Xi) / len(X)
-        if len(Xi):
-            means[i] = Xi.mean(axis=0)
-            D = Xi - means[i]
-            cov += D.T @ D
-    cov /= max(len(X) - k, 1)
-    cov += shrink * (np.trace(cov) / p + 1.0) * np.eye(p)
-    inv = np.linalg.pinv(cov)
-    coef = means @ inv
-    intercept = -0.5 * np.sum(coef * means, axis=1) + np.log(priors + 1e-12)
-    return {"coef": coef, "intercept": intercept}
-
-
-def scores_lda(m, X):
-    return _softmax(X @ m["coef"].T + m["intercept"])
-
-
-def fit_nb(X, y, classes, smoothing=1e-9):
-    k, p = len(classes), X.shape[1]
-    mu = np.zeros((k, p))
-    var = np.ones((k, p))
-    priors = np.zeros(k)
-    eps = smoothing * max(X.var(axis=0).max(), 1e-12)
-    for i, c in enumerate(classes):
-        Xi = X[y == c]
-        priors[i] = len(Xi) / len(X)
-        if len(Xi):
-            mu[i] = Xi.mean(axis=0)
-            var[i] = Xi.var(axis=0) + eps
-    return {"mu": mu, "var": var, "logprior": np.log(priors + 1e-12)}
-
-
-def scores_nb(m, X):
-    ll = -0.5 * (np.log(2 * np.pi * m["var"])[None, :, :] + (X[:, None, :] - m["mu"][None, :, :]) ** 2 / m["var"][None, :, :]).sum(axis=2)
-    return _softmax(ll + m["logprior"])
-
-
-def fit_ridge(X, y, classes, alpha=1.0):
-    Xs, st = _standardize(X)
-    Y = 2 * _onehot(y, classes) - 1
-    ym = Y.mean(axis=0)
-    p = Xs.shape[1]
-    W = np.linalg.solve(Xs.T @ Xs + alpha * np.eye(p), Xs.T @ (Y - ym))
-    return {"W": W, "b": ym, **st}
+def scores_sums(m, X):
+    """Of the models in ``linear_models``: weighted features and, if the model has
+    them, weighted squares."""
+    S = X @ m["linear"].T + m["constant"]
+    return S + X**2 @ m["square"].T if "square" in m else S
 
 
-def scores_ridge(m, X):
-    Xs, _ = _standardize(X, m)
-    return Xs @ m["W"] + m["b"]
+def scores_probable(m, X):
+    return _softmax(scores_sums(m, X))
 
 
 # ---------------------------------------------------------------- stumps
@@ -222,8 +171,8 @@ def scores_gbt(m, X):
     return _softmax(S)
 
 
-FIT = {"lr": fit_lr, "lda": fit_lda, "nb": fit_nb, "ada": fit_ada, "gbt": fit_gbt, "ridge": fit_ridge}
-SCORE = {"lr": scores_lr, "lda": scores_lda, "nb": scores_nb, "ada": scores_ada, "gbt": scores_gbt, "ridge": scores_ridge}
+FIT = {"lr": fit_lr, "ada": fit_ada, "gbt": fit_gbt}
+SCORE = {"lr": scores_lr, "lda": scores_probable, "nb": scores_probable, "ada": scores_ada, "gbt": scores_gbt, "ridge": scores_sums}
 
 
 def fit(model: str, X: np.ndarray, y: np.ndarray, classes: np.ndarray) -> dict:

@@ -2,17 +2,19 @@
 cross-validated candidates, metrics, leaderboard, model store and batch
 scoring.
 
-Work is keyed so that Spark parallelises it: forests are fitted per coin,
-candidates per (coin, horizon, fold, model), final models per (coin,
-horizon), each with ``applyInPandas`` over that group's rows only; metrics,
-rankings and the leaderboard are Spark aggregates and windows.
+Naive Bayes, linear discriminant and ridge are fitted from sums that Spark
+adds up for all coins, horizons and folds at once; the candidates that need
+several passes see one group's training window at a time.  Metrics, rankings
+and the leaderboard are Spark aggregates and windows.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -25,17 +27,23 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from barwise.config import workspace_path
+from barwise.config import checkpoint_root, table_state, workspace_path
 from barwise.operators import learners as lrn
 from barwise.operators import regimes as rg
+from barwise.operators.linear_models import FIT_SCHEMA, KEY, SOLVE, fit_from_sums
 from barwise.plans.leadlag import lead_lag_edges
 from barwise.plans.regimes import RegimeInputs
+from barwise.sources import components
 
 ANCHORS = ("ORBXUSDT", "KELQUSDT")
 ANCHOR_FEATURES = ("pct_change_1", "pct_change_5", "pct_change_10")
 NUMERIC = list(rg.FEATURES) + [f"{a.lower()}_{f}" for a in ANCHORS for f in ANCHOR_FEATURES] + ["leaders_pct_change_1"]
-CATEGORICAL = [f + "_clust" for f in rg.FEATURES] + ["outlier"]
+CLUSTERS = [f + "_clust" for f in rg.FEATURES]
+CATEGORICAL = [*CLUSTERS, "outlier"]
 FEATURES = NUMERIC + CATEGORICAL
+#: Regimes above the first, each of which has a 0/1 column in the model matrix.
+REGIMES = range(2, rg.MAX_K + 1)
+ENCODED = [*NUMERIC, *[f"{c}_{k}" for c in CLUSTERS for k in REGIMES], "outlier"]
 LEADLAG_MAX = 48
 
 
@@ -128,17 +136,17 @@ def prepare_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- folds and matrix
 
 
+def labelled_rows(prepared: DataFrame, horizons=rg.HORIZONS) -> DataFrame:
+    """(coin, ts, split, features, horizon, y): a row for each known target."""
+    targets = F.array(*[F.struct(F.lit(h).alias("horizon"), F.col(f"target_{h}").alias("y")) for h in horizons])
+    return prepared.select("coin", "ts", "split", *FEATURES, F.inline(targets)).where(F.col("y").isNotNull())
+
+
 def fold_rows(prepared: DataFrame, horizons=rg.HORIZONS, folds: int = 3) -> DataFrame:
     """Labelled training rows replicated into every fold they take part in,
     with ``role`` train or valid (expanding windows, as in
     ``time_series_folds``)."""
-    stacked = prepared.filter(F.col("split") == "train").select(
-        "coin",
-        "ts",
-        *FEATURES,
-        F.explode(F.array(*[F.struct(F.lit(h).alias("horizon"), F.col(f"target_{h}").alias("y")) for h in horizons])).alias("t"),
-    ).select("coin", "ts", *FEATURES, F.col("t.horizon").alias("horizon"), F.col("t.y").alias("y"))
-    stacked = stacked.filter(F.col("y").isNotNull())
+    stacked = labelled_rows(prepared.filter(F.col("split") == "train"), horizons)
     w = Window.partitionBy("coin", "horizon").orderBy("ts")
     d = stacked.withColumns(
         {"rn": F.row_number().over(w) - 1, "n": F.count(F.lit(1)).over(Window.partitionBy("coin", "horizon"))}
@@ -155,49 +163,45 @@ def fold_rows(prepared: DataFrame, horizons=rg.HORIZONS, folds: int = 3) -> Data
     return d.select("coin", "horizon", F.col("_f.fold").alias("fold"), F.col("_f.role").alias("role"), "ts", *FEATURES, "y")
 
 
-def _impute_encode(pdf: pd.DataFrame, fit_rows: np.ndarray):
-    """Training means for numbers and training modes for categories
-    (regimes and the outlier flag are ordinal codes)."""
-    X = pdf[FEATURES].to_numpy(dtype="float64", na_value=np.nan)
-    fills = np.zeros(X.shape[1])
-    for j, name in enumerate(FEATURES):
-        col = X[fit_rows, j]
-        col = col[np.isfinite(col)]
-        if len(col) == 0:
-            fills[j] = 0.0
-        elif name in CATEGORICAL:
-            vals, counts = np.unique(col, return_counts=True)
-            fills[j] = vals[np.argmax(counts)]
-        else:
-            fills[j] = col.mean()
-    X = np.where(np.isfinite(X), X, fills[None, :])
-    return X, fills
+def _known(name: str) -> Column:
+    value = F.col(name).cast("double")
+    return F.when(~F.isnan(value) & (F.abs(value) < float("inf")), value)
 
 
-MATRIX_SCHEMA = StructType(
-    [
-        StructField("coin", StringType()), StructField("horizon", IntegerType()), StructField("fold", IntegerType()),
-        StructField("role", StringType()), StructField("ts", TimestampType()), StructField("features", ArrayType(DoubleType())),
-        StructField("y", IntegerType()),
-    ]
-)
+def training_fills(rows: DataFrame) -> DataFrame:
+    """Per coin, horizon and fold what stands in for missing ``FEATURES``: the mean
+    of the training rows for numbers, their commonest value (the lowest of equals)
+    for categories, 0 where none is known."""
+    values = [F.avg(_known(c)) for c in NUMERIC] + [F.mode(_known(c), True) for c in CATEGORICAL]
+    return rows.where(F.col("role") == "train").groupBy(*KEY).agg(
+        F.array(*[F.coalesce(v, F.lit(0.0)) for v in values]).alias("fills"),
+        F.count(F.lit(1)).alias("trained_rows"),
+        F.max("ts").alias("trained_until"),
+    )
 
 
-def _matrix_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    X, _ = _impute_encode(pdf, (pdf["role"] == "train").to_numpy())
-    return pd.DataFrame(
-        {
-            "coin": pdf["coin"], "horizon": pdf["horizon"].astype("int32"), "fold": pdf["fold"].astype("int32"),
-            "role": pdf["role"], "ts": pdf["ts"], "features": list(X), "y": pdf["y"].astype("int32"),
-        }
+def encoded(fills: Column | None = None) -> Column:
+    """The model input in the order of ``ENCODED``: numbers and the outlier flag as
+    they are, every regime above the first as a 0/1 column.  Without ``fills``
+    missing values stay NULL."""
+    value = {c: _known(c) if fills is None else F.coalesce(_known(c), fills[i]) for i, c in enumerate(FEATURES)}
+    regimes = [(value[c] == k).cast("double") for c in CLUSTERS for k in REGIMES]
+    return F.array(*[value[c] for c in NUMERIC], *regimes, value["outlier"])
+
+
+def encoded_rows(rows: DataFrame, fills: DataFrame) -> DataFrame:
+    """Model input of every row, with gaps filled from its own fold's training rows."""
+    return rows.join(fills.select(*KEY, "fills"), KEY).select(
+        *KEY, "role", "ts", encoded(F.col("fills")).alias("features"), F.col("y").cast("int").alias("y")
     )
 
 
 def model_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Model input per (coin, horizon, fold): features imputed from that
-    fold's training rows, in the fixed order of ``FEATURES``."""
-    rows = fold_rows(prepared_rows(RegimeInputs(spark, base_dir)))
-    return rows.groupBy("coin", "horizon", "fold").applyInPandas(_matrix_group, MATRIX_SCHEMA)
+    """Model input per coin, horizon and fold: features filled from that fold's
+    training rows and encoded in the fixed order of ``ENCODED``."""
+    checkpoint_root(spark)
+    rows = fold_rows(prepared_rows(RegimeInputs(spark, base_dir))).checkpoint()
+    return encoded_rows(rows, training_fills(rows))
 
 
 # ---------------------------------------------------------------- candidates
@@ -213,47 +217,76 @@ PRED_SCHEMA = StructType(
 )
 
 
-def _cv_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    model = pdf["model"].iloc[0]
-    train = (pdf["role"] == "train").to_numpy()
-    valid = ~train
-    X, _ = _impute_encode(pdf, train)
-    y = pdf["y"].to_numpy(dtype="int64")
-    v = pdf[valid]
-    base = pd.DataFrame(
-        {
-            "model": model, "coin": v["coin"], "horizon": v["horizon"].astype("int32"), "fold": v["fold"].astype("int32"),
-            "ts": v["ts"], "y": v["y"].astype("int32"),
-        }
-    )
-    classes = np.unique(y[train])
-    try:
-        if len(classes) < 2:
-            raise ValueError("fewer than two classes in training rows")
-        params = lrn.fit(model, X[train], y[train], classes)
-        pred, scores = lrn.predict(params, model, X[valid])
-        base["pred"] = pred.astype("int32")
-        base["classes"] = [classes.astype("int32").tolist()] * len(base)
-        base["scores"] = list(scores)
-        base["status"] = "ok"
-    except Exception as exc:
-        base["pred"] = pd.array([None] * len(base), dtype="Int32")
-        base["classes"] = [None] * len(base)
-        base["scores"] = [None] * len(base)
-        base["status"] = ("failed: " + str(exc))[:200]
-    return base[[f.name for f in PRED_SCHEMA.fields]]
-
-
-def cv_predictions(rows: DataFrame, models=lrn.MODELS) -> DataFrame:
-    """Validation predictions of every candidate, fitted per (model, coin,
-    horizon, fold) on that fold's training rows."""
-    with_model = rows.withColumn("model", F.explode(F.array(*[F.lit(m) for m in models])))
-    return with_model.groupBy("model", "coin", "horizon", "fold").applyInPandas(_cv_group, PRED_SCHEMA)
+def _fit_group(rows: pd.DataFrame) -> pd.DataFrame:
+    x, y = np.stack(rows["features"]), rows["y"].to_numpy(dtype="int64")
+    classes = np.unique(y)
+    out = []
+    for model in rows["models"].iloc[0]:
+        try:
+            if len(classes) < 2:
+                raise ValueError("fewer than two classes in training rows")
+            params, status = lrn.dumps(lrn.fit(model, x, y, classes)), "ok"
+        except (ValueError, ArithmeticError, np.linalg.LinAlgError) as error:
+            params, status = None, f"failed: {error}"[:200]
+        out.append((*rows[KEY].iloc[0], model, params, status))
+    return pd.DataFrame(out, columns=[*KEY, "model", "params", "status"])
+
+
+def fitted(matrix: DataFrame, models: tuple[str, ...] = lrn.MODELS, chosen: DataFrame | None = None) -> DataFrame:
+    """Each of ``models`` per coin, horizon and fold, learned from the training rows
+    of ``matrix``; with ``chosen`` (coin, horizon, model) only those."""
+    train = matrix.where(F.col("role") == "train")
+    summed = tuple(m for m in models if m in SOLVE)
+    others = [m for m in models if m not in SOLVE]
+    parts = [fit_from_sums(train, summed)] if summed else []
+    if others:
+        if chosen is None:
+            rows = train.withColumn("models", F.array(*map(F.lit, others)))
+        else:
+            wanted = chosen.where(F.col("model").isin(others)).select("coin", "horizon", F.array("model").alias("models"))
+            rows = train.join(wanted, ["coin", "horizon"])
+        parts.append(rows.groupBy(*KEY).applyInPandas(_fit_group, FIT_SCHEMA))
+    fits = reduce(DataFrame.unionByName, parts)
+    return fits if chosen is None else fits.join(chosen, ["coin", "horizon", "model"], "left_semi")
+
+
+def _predict_group(rows: pd.DataFrame, fits: pd.DataFrame) -> pd.DataFrame:
+    """Every model's prediction of every row; none where a feature is missing."""
+    out = [pd.DataFrame(columns=PRED_SCHEMA.names)]
+    x = np.stack(rows["features"]).astype(float) if len(rows) else np.zeros((0, len(ENCODED)))
+    complete = np.flatnonzero(np.isfinite(x).all(axis=1))
+    for fit in fits.itertuples() if len(rows) else ():
+        each = rows[[*KEY, "ts", "y"]].assign(model=fit.model, status=fit.status)
+        pred, classes, scores = (np.full(len(rows), None, dtype=object) for _ in range(3))
+        if fit.params is not None and len(complete):
+            params = lrn.loads(fit.params)
+            found, values = lrn.predict(params, fit.model, x[complete])
+            pred[complete] = found.astype(int)
+            known = params["classes"].astype(int).tolist()
+            for i, row in zip(complete, values.tolist(), strict=True):
+                classes[i], scores[i] = known, row
+        out.append(each.assign(pred=pd.array(pred, dtype="Int32"), classes=classes, scores=scores)[PRED_SCHEMA.names])
+    return pd.concat(out[1:] or out, ignore_index=True)
+
+
+def predictions(rows: DataFrame, fits: DataFrame) -> DataFrame:
+    """Predictions for rows (coin, horizon, fold, ts, features, y) by every model of
+    the same coin, horizon and fold."""
+    rows = rows.select(*KEY, "ts", "features", "y")
+    return rows.groupBy(*KEY).cogroup(fits.groupBy(*KEY)).applyInPandas(_predict_group, PRED_SCHEMA)
+
+
+def cross_validated(prepared: DataFrame, models: tuple[str, ...] = lrn.MODELS) -> DataFrame:
+    """Metrics of every candidate per coin, horizon and fold.  The model matrix and
+    the predictions are stored, so that each model is trained once."""
+    rows = fold_rows(prepared).checkpoint()
+    matrix = encoded_rows(rows, training_fills(rows)).checkpoint()
+    return fold_metrics(predictions(matrix.where(F.col("role") == "valid"), fitted(matrix, models)).checkpoint())
 
 
 def _model_cv(spark: SparkSession, base_dir: str, model: str) -> DataFrame:
-    rows = fold_rows(prepared_rows(RegimeInputs(spark, base_dir)))
-    return fold_metrics(cv_predictions(rows, (model,)))
+    checkpoint_root(spark)
+    return cross_validated(prepared_rows(RegimeInputs(spark, base_dir)), (model,))
 
 
 def model_lr(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -368,9 +401,6 @@ def classification_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per (model, coin, horizon, fold) metrics of every candidate, with the
     candidate's rank by mean AUC within its coin and horizon, from the
     stored selection run (run first when there is none)."""
-    from barwise.config import checkpoint_root
-
-    checkpoint_root(spark)
     paths = Sweep(spark, base_dir).ensure()
     metrics = spark.read.parquet(paths["metrics"])
     ranks = spark.read.parquet(paths["log"]).select("coin", "horizon", "model", "rank")
@@ -390,38 +420,13 @@ MODEL_SCHEMA = StructType(
 )
 
 
-def _final_fit(pdf: pd.DataFrame) -> pd.DataFrame:
-    model = pdf["model"].iloc[0]
-    fit_rows = np.ones(len(pdf), dtype=bool)
-    X, fills = _impute_encode(pdf, fit_rows)
-    y = pdf["y"].to_numpy(dtype="int64")
-    classes = np.unique(y)
-    try:
-        if len(classes) < 2:
-            raise ValueError("fewer than two classes")
-        params, status = lrn.dumps(lrn.fit(model, X, y, classes)), "ok"
-    except Exception as exc:
-        params, status = None, ("failed: " + str(exc))[:200]
-    return pd.DataFrame(
-        [
-            {
-                "coin": pdf["coin"].iloc[0], "horizon": int(pdf["horizon"].iloc[0]), "model": model,
-                "features": FEATURES, "fills": fills.tolist(), "params": params, "trained_rows": len(pdf),
-                "trained_until": pdf["ts"].max(), "status": status,
-            }
-        ]
-    )[[f.name for f in MODEL_SCHEMA.fields]]
-
-
-def final_models(prepared: DataFrame, best: DataFrame, horizons=rg.HORIZONS) -> DataFrame:
-    """Refit each (coin, horizon)'s best candidate on training plus test
-    rows."""
-    rows = prepared.filter(F.col("split").isin("train", "test")).select(
-        "coin", "ts", *FEATURES,
-        F.explode(F.array(*[F.struct(F.lit(h).alias("horizon"), F.col(f"target_{h}").alias("y")) for h in horizons])).alias("t"),
-    ).select("coin", "ts", *FEATURES, F.col("t.horizon").alias("horizon"), F.col("t.y").alias("y")).filter(F.col("y").isNotNull())
-    rows = rows.join(best.select("coin", "horizon", "model"), on=["coin", "horizon"])
-    return rows.groupBy("coin", "horizon", "model").applyInPandas(_final_fit, MODEL_SCHEMA)
+def final_models(prepared: DataFrame, best: DataFrame) -> DataFrame:
+    """Each coin and horizon's best candidate, fitted again on training and test rows."""
+    known = labelled_rows(prepared.where(F.col("split").isin("train", "test")))
+    rows = known.withColumns({"role": F.lit("train"), "fold": F.lit(0)})
+    fills = training_fills(rows)
+    fits = fitted(encoded_rows(rows, fills).checkpoint(), chosen=best)
+    return fits.join(fills, KEY).withColumn("features", F.array(*map(F.lit, ENCODED))).select(*MODEL_SCHEMA.names)
 
 
 def save_models(models: DataFrame, uri: str) -> None:
@@ -429,9 +434,7 @@ def save_models(models: DataFrame, uri: str) -> None:
 
 
 def load_models(spark: SparkSession, uri: str, coins: list[str] | None = None) -> DataFrame:
-    from barwise.sources.components import path_exists
-
-    if not path_exists(spark, uri):
+    if not components.path_exists(spark, uri):
         return spark.createDataFrame([], MODEL_SCHEMA)
     df = spark.read.parquet(uri)
     if coins is not None:
@@ -440,57 +443,42 @@ def load_models(spark: SparkSession, uri: str, coins: list[str] | None = None) -
 
 
 class Sweep:
-    """The whole selection run over one input folder, sharing its derived
-    tables between the steps."""
+    """The whole selection run over one input folder.  Its tables lie in a folder
+    named for the state of the bars' files, so that changed bars never meet old
+    models."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
+        checkpoint_root(spark)
         self.spark = spark
         self.base_dir = base_dir
         self.inputs = RegimeInputs(spark, base_dir)
-        self._prepared = None
-
-    @property
-    def prepared(self) -> DataFrame:
-        if self._prepared is None:
-            self._prepared = prepared_rows(self.inputs).checkpoint()
-        return self._prepared
-
-    def metrics(self) -> DataFrame:
-        return fold_metrics(cv_predictions(fold_rows(self.prepared))).checkpoint()
+        self.version = "models-" + table_state(spark, base_dir, "klines")
 
     def paths(self) -> dict[str, str]:
-        return {
-            "metrics": workspace_path(self.spark, self.base_dir, "fold_metrics"),
-            "log": workspace_path(self.spark, self.base_dir, "experiment_log"),
-            "models": workspace_path(self.spark, self.base_dir, "model_store"),
-            "components": workspace_path(self.spark, self.base_dir, "scoring_components"),
-        }
+        names = {"prepared": "prepared_rows", "metrics": "fold_metrics", "log": "experiment_log", "models": "model_store", "components": "scoring_components"}
+        return {k: workspace_path(self.spark, self.base_dir, self.version, name) for k, name in names.items()}
 
     def stored(self) -> dict[str, str] | None:
-        """The artifacts of an earlier complete run over the same input, if
-        any."""
-        from barwise.sources.components import path_exists
-
+        """The tables of an earlier complete run over the same bars, if any."""
         paths = self.paths()
-        needed = [paths["metrics"], paths["log"], paths["models"], paths["components"] + "/centres", paths["components"] + "/forests"]
-        return paths if all(path_exists(self.spark, p + "/_SUCCESS") for p in needed) else None
+        needed = [paths["prepared"], paths["metrics"], paths["log"], paths["models"], paths["components"] + "/centres", paths["components"] + "/forests"]
+        return paths if all(components.path_exists(self.spark, p + "/_SUCCESS") for p in needed) else None
 
     def ensure(self) -> dict[str, str]:
         return self.stored() or self.run()
 
     def run(self) -> dict[str, str]:
         paths = self.paths()
-        self.metrics().coalesce(1).write.mode("overwrite").parquet(paths["metrics"])
-        metrics = self.spark.read.parquet(paths["metrics"])
-        lb = leaderboard(metrics)
-        log_path, models_path, comp_path = paths["log"], paths["models"], paths["components"]
-        lb.coalesce(1).write.mode("overwrite").parquet(log_path)
-        best = self.spark.read.parquet(log_path).filter((F.col("rank") == 1) & (F.col("status") == "ok"))
-        save_models(final_models(self.prepared, best), models_path)
-        from barwise.sources import components
-
-        forests = self.forest_table()
-        components.write_components(self.inputs.fits(), comp_path, feature_order=FEATURES, forests=forests)
+
+        def kept(df: DataFrame, name: str) -> DataFrame:
+            df.write.mode("overwrite").parquet(paths[name])
+            return self.spark.read.parquet(paths[name])
+
+        prepared = kept(prepared_rows(self.inputs), "prepared")
+        log = kept(leaderboard(kept(cross_validated(prepared), "metrics")), "log")
+        best = log.where((F.col("rank") == 1) & (F.col("status") == "ok")).select("coin", "horizon", "model")
+        save_models(final_models(prepared, best), paths["models"])
+        components.write_components(self.inputs.fits(), paths["components"], feature_order=ENCODED, forests=self.forest_table())
         return paths
 
     def forest_table(self) -> DataFrame:
@@ -511,9 +499,6 @@ def training_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cross-validate every candidate per coin and horizon, write the
     leaderboard, refit each winner on train plus test and store it with its
     ordered feature list; return the stored models."""
-    from barwise.config import checkpoint_root
-
-    checkpoint_root(spark)
     paths = Sweep(spark, base_dir).run()
     return load_models(spark, paths["models"])
 
@@ -521,9 +506,6 @@ def training_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
 def experiment_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """The leaderboard of every candidate's mean cross-validated metrics and
     status per coin and horizon, including failed fits, as written."""
-    from barwise.config import checkpoint_root
-
-    checkpoint_root(spark)
     paths = Sweep(spark, base_dir).ensure()
     return spark.read.parquet(paths["log"])
 
@@ -532,30 +514,43 @@ def model_store(spark: SparkSession, base_dir: str) -> DataFrame:
     """The winning model per coin and horizon with its ordered feature list,
     as saved by the sweep (run first when the store is empty) and loaded
     back."""
-    from barwise.config import checkpoint_root
-
-    checkpoint_root(spark)
     paths = Sweep(spark, base_dir).ensure()
     return load_models(spark, paths["models"])
 
 
-SCORE_SCHEMA = StructType(
-    [StructField("coin", StringType()), StructField("ts", TimestampType()), StructField("horizon", IntegerType()),
-     StructField("model", StringType()), StructField("pred", IntegerType())]
-)
+def stored_predictions(rows: DataFrame, models: DataFrame, fill: bool) -> DataFrame:
+    """Predictions of stored models for rows (coin, horizon, ts, y, features);
+    missing features are filled as in training, or leave the row without one."""
+    models = models.where(F.col("status") == "ok")
+    matrix = rows.join(models.select("coin", "horizon", "fills"), ["coin", "horizon"]).withColumn("features", encoded(F.col("fills") if fill else None))
+    fits = models.select("coin", "horizon", "model", "params", "status")
+    return predictions(matrix.withColumn("fold", F.lit(0)), fits.withColumn("fold", F.lit(0)))
 
 
-def _score_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    params_text = pdf["params"].iloc[0]
-    out = pd.DataFrame({"coin": pdf["coin"], "ts": pdf["ts"], "horizon": pdf["horizon"].astype("int32"), "model": pdf["model"]})
-    X = pdf[FEATURES].to_numpy(dtype="float64", na_value=np.nan)
-    complete = np.isfinite(X).all(axis=1)
-    pred = pd.array([None] * len(pdf), dtype="Int32")
-    if params_text is not None and complete.any():
-        p, _ = lrn.predict(lrn.loads(params_text), pdf["model"].iloc[0], X[complete])
-        pred[np.flatnonzero(complete)] = p.astype("int32")
-    out["pred"] = pred
-    return out
+def holdout_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the stored models do on the holdout period, which no fit has seen.
+
+    Per coin and horizon: labelled_rows, accuracy, baseline_accuracy (of always
+    guessing the commonest training regime), lift (the difference), and top_return,
+    the mean return over the horizon after rows predicted as the highest regime.
+    """
+    sweep = Sweep(spark, base_dir)
+    paths = sweep.ensure()
+    known = labelled_rows(spark.read.parquet(paths["prepared"]))
+    usual = known.where(F.col("split") == "train").groupBy("coin", "horizon").agg(F.mode("y", True).alias("usual"))
+    found = stored_predictions(known.where(F.col("split") == "holdout"), load_models(spark, paths["models"]), fill=True)
+    w = Window.partitionBy("coin").orderBy("ts")
+    later = F.array(*[F.struct(F.lit(h).alias("horizon"), F.lead(f"pct_change_{h}", h).over(w).alias("later")) for h in rg.HORIZONS])
+    returns = sweep.inputs.changes.select("coin", "ts", later.alias("r")).select("coin", "ts", F.inline("r"))
+    highest = components.read_centres(spark, paths["components"]).groupBy("coin", F.regexp_extract("feature", r"(\d+)$", 1).cast("int").alias("horizon")).agg(F.max("cluster").alias("highest"))
+    judged = found.join(returns, ["coin", "ts", "horizon"], "left").join(usual, ["coin", "horizon"], "left").join(highest, ["coin", "horizon"], "left")
+    report = judged.groupBy("coin", "horizon").agg(
+        F.count(F.lit(1)).alias("labelled_rows"),
+        F.avg((F.col("pred") == F.col("y")).cast("double")).alias("accuracy"),
+        F.avg((F.col("usual") == F.col("y")).cast("double")).alias("baseline_accuracy"),
+        F.avg(F.when(F.col("pred") == F.col("highest"), F.col("later"))).alias("top_return"),
+    )
+    return report.select("coin", "horizon", "labelled_rows", "accuracy", "baseline_accuracy", (F.col("accuracy") - F.col("baseline_accuracy")).alias("lift"), "top_return")
 
 
 def batch_score(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -563,10 +558,6 @@ def batch_score(spark: SparkSession, base_dir: str) -> DataFrame:
     with full history, labels from the stored centres, outlier flags from
     the stored forests, and one regime prediction per coin and horizon on
     complete rows (NULL otherwise)."""
-    from barwise.config import checkpoint_root
-    from barwise.sources import components
-
-    checkpoint_root(spark)
     sweep = Sweep(spark, base_dir)
     paths = sweep.ensure()
     inputs = sweep.inputs
@@ -582,9 +573,8 @@ def batch_score(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     flags = _stored_flags(rows, forests)
     rows = rows.join(flags, on=["coin", "ts"], how="left")
-    models = load_models(spark, paths["models"]).filter(F.col("status") == "ok").select("coin", "horizon", "model", "params")
-    scored = rows.select("coin", "ts", *FEATURES).join(models, on="coin")
-    preds = scored.groupBy("coin", "horizon").applyInPandas(_score_group, SCORE_SCHEMA)
+    each = rows.select("coin", "ts", *FEATURES, F.explode(F.array(*map(F.lit, rg.HORIZONS))).alias("horizon"), F.lit(None).cast("int").alias("y"))
+    preds = stored_predictions(each, load_models(spark, paths["models"]), fill=False)
     return preds.groupBy("coin", "ts").pivot("horizon", list(rg.HORIZONS)).agg(F.first("pred")).select(
         "coin", "ts", *[F.col(str(h)).alias(f"pred_{h}") for h in rg.HORIZONS]
     )

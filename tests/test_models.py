@@ -7,13 +7,15 @@ import datetime as dt
 import numpy as np
 import pytest
 
+from barwise.config import table_state
 from barwise.operators import learners as L
+from barwise.operators.linear_models import fit_from_sums
 from barwise.plans import models as M
 
 T0 = dt.datetime(2026, 3, 2)
 
 
-@pytest.mark.parametrize("model", L.MODELS)
+@pytest.mark.parametrize("model", L.FIT)
 def test_learners_separate_three_regimes(model):
     rng = np.random.default_rng(3)
     centres = np.array([[-3.0, 0.0], [0.0, 3.0], [3.0, 0.0]])
@@ -25,6 +27,48 @@ def test_learners_separate_three_regimes(model):
     assert (pred == y[600:]).mean() > 0.9
 
 
+def test_models_from_sums_separate_three_regimes(spark):
+    rng = np.random.default_rng(3)
+    centres = np.array([[-3.0, 0.0, 1.0], [0.0, 3.0, 1.0], [3.0, 0.0, 1.0]])  # the last feature never changes
+    y = rng.integers(1, 4, size=900)
+    x = centres[y - 1] + rng.normal(scale=0.6, size=(900, 3)) * [1, 1, 0]
+    rows = [("AUSDT", 5, 1, int(c), v.tolist()) for c, v in zip(y[:600], x[:600])] + [("BUSDT", 5, 1, 2, [0.0, 0.0, 1.0])]
+    table = spark.createDataFrame(rows, "coin string, horizon int, fold int, y int, features array<double>").repartition(5)
+    fits = fit_from_sums(table).toPandas().set_index(["coin", "model"])
+    for model in ("nb", "lda", "ridge"):
+        pred, _ = L.predict(L.loads(fits.loc[("AUSDT", model), "params"]), model, x[600:])
+        assert (pred == y[600:]).mean() > 0.9
+        assert fits.loc[("BUSDT", model), "status"].startswith("failed")
+    standard = (x[:600, :2] - x[:600, :2].mean(axis=0)) / x[:600, :2].std(axis=0)
+    goal = np.where(y[:600, None] == [1, 2, 3], 1.0, -1.0)
+    weights = np.linalg.solve(standard.T @ standard + np.eye(2), standard.T @ (goal - goal.mean(axis=0)))
+    _, scores = L.predict(L.loads(fits.loc[("AUSDT", "ridge"), "params"]), "ridge", x[:600])
+    np.testing.assert_allclose(scores, standard @ weights + goal.mean(axis=0), atol=1e-8)
+
+
+def test_gaps_are_filled_from_training_rows_and_regimes_encoded(spark):
+    blank = dict.fromkeys(M.FEATURES)
+    base = {"coin": "AUSDT", "horizon": 5, "fold": 1}
+    rows = [
+        base | blank | {"role": "train", "ts": T0, "y": 1, "pct_change_1": 1.0, "pct_change_1_clust": 3},
+        base | blank | {"role": "train", "ts": T0 + dt.timedelta(minutes=1), "y": 2, "pct_change_1": 3.0, "pct_change_1_clust": 2},
+        base | blank | {"role": "valid", "ts": T0 + dt.timedelta(minutes=2), "y": 2},
+    ]
+    types = {"coin": "string", "role": "string", "ts": "timestamp", "horizon": "int", "fold": "int", "y": "int"}
+    schema = ", ".join(f"{c} {types.get(c, 'int' if c in M.CATEGORICAL else 'double')}" for c in rows[0])
+    table = spark.createDataFrame([tuple(r.values()) for r in rows], schema)
+    last = M.encoded_rows(table, M.training_fills(table)).where("role = 'valid'").first()["features"]
+    assert {name: v for name, v in zip(M.ENCODED, last, strict=True) if v} == {"pct_change_1": 2.0, "pct_change_1_clust_2": 1.0}
+
+
+def test_table_state_follows_the_files(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "klines.parquet"))
+    before = table_state(spark, str(tmp_path), "klines")
+    assert table_state(spark, str(tmp_path), "klines") == before
+    spark.range(1).write.mode("append").parquet(str(tmp_path / "klines.parquet"))
+    assert table_state(spark, str(tmp_path), "klines") != before
+
+
 def test_forest_flags_planted_outliers():
     rng = np.random.default_rng(5)
     X = rng.normal(size=(500, 3))
