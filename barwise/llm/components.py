@@ -34,7 +34,7 @@ def components(links: DataFrame) -> DataFrame:
     the smallest neighbour, until only stars are left.  The number of steps grows
     with the logarithm of the size of a component.  Each step is stored.
     """
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
         both = edges.union(edges.select("b", "a"))
