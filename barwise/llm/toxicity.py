@@ -1,6 +1,7 @@
 """Toxic passages by maximum-scoring segments.
 
-Tokens get log-odds between toxic and clean texts under a Dirichlet prior.
+Words get log-odds between toxic and clean texts under a Dirichlet prior; a
+word that is too rare for a sure score gets that of its stem.
 One linear scan of a text finds all its maximal scoring segments, which are
 the toxic passages.  Their scores are judged against the extreme-value law that
 the best segment of a clean text of the same length follows.
@@ -9,7 +10,7 @@ the best segment of a clean text of the same length follows.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -19,9 +20,9 @@ from pyspark.sql import functions as F
 from barwise.llm import tables
 from barwise.llm.logistic import fit_logistic, sigmoid
 
-#: Tokens are hashed to so many buckets, which bounds the model at 1 MB.
-BUCKETS = 1 << 18
-#: Words are cut to so many letters, which merges inflected and compound forms.
+#: Words and stems are hashed to so many buckets each, which bounds the model at 8 MB.
+BUCKETS = 1 << 20
+#: The first letters of a word, which merge inflected and compound forms.
 STEM = 5
 #: Counts are kept in eighths, so that damped counts add up exactly.
 UNIT = 8
@@ -29,9 +30,10 @@ EULER = 0.5772156649015329
 
 
 def token_buckets(text: Column) -> Column:
-    """Hash buckets of the lower-cased words of a text, in order."""
+    """The lower-cased words of a text, in order: the hash bucket of each word
+    times ``BUCKETS``, plus that of its stem."""
     words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+"), lambda w: w != "")
-    return F.transform(words, lambda w: F.pmod(F.xxhash64(F.substring(w, 1, STEM)), F.lit(BUCKETS)).cast("int"))
+    return F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)) * BUCKETS + F.pmod(F.xxhash64(F.substring(w, 1, STEM)), F.lit(BUCKETS)))
 
 
 def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
@@ -57,16 +59,16 @@ def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(s, e, after - before) for s, e, before, after, _ in found]
 
 
-def log_odds(toxic: np.ndarray, clean: np.ndarray, prior: float, z: float, drift: float) -> np.ndarray:
+def log_odds(toxic: np.ndarray, clean: np.ndarray, prior: float, z: float, drift: float, unsure: np.ndarray | float = 0.0) -> np.ndarray:
     """Token scores from damped counts: the log-odds ratio under a Dirichlet
-    prior of ``prior`` tokens spread as in both classes together, 0 where it is
-    less than ``z`` standard deviations from 0, less ``drift`` a token."""
+    prior of ``prior`` tokens spread as in both classes together, ``unsure`` where
+    it is less than ``z`` standard deviations from 0, less ``drift`` a token."""
     both = toxic + clean
     alpha = prior * (both + 0.5) / (both + 0.5).sum()
     t, c = toxic + alpha, clean + alpha
     ratio = np.log(t / (t.sum() - t)) - np.log(c / (c.sum() - c))
     sure = np.abs(ratio) > z * np.sqrt(1 / t + 1 / c)
-    return (np.where(sure, np.maximum(ratio, -1.0), 0.0) - drift).astype(np.float32)
+    return (np.where(sure, np.maximum(ratio, -1.0), unsure) - drift).astype(np.float32)
 
 
 def gumbel_scale(scores: np.ndarray, weight: np.ndarray) -> float:
@@ -86,16 +88,21 @@ def gumbel_scale(scores: np.ndarray, weight: np.ndarray) -> float:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    weights: np.ndarray
+    words: np.ndarray  #: score by word bucket, NaN where no labelled text has the word
+    stems: np.ndarray
     scale: float
     log_k: float
     link: np.ndarray
 
+    def weights(self, tokens: np.ndarray) -> np.ndarray:
+        known = self.words[tokens // BUCKETS]
+        return np.where(np.isnan(known), self.stems[tokens % BUCKETS], known)
+
     def evidence(self, tokens: np.ndarray) -> tuple[list[tuple[int, int, float]], float, float]:
         """The significant passages, the best normalised score, and the sum of
         the significant ones.  A normalised score is above 0 where less than
         one passage as high is expected in a clean text of this length."""
-        found = segments(self.weights[tokens]) if len(tokens) else []
+        found = segments(self.weights(tokens)) if len(tokens) else []
         level = self.log_k + np.log(max(len(tokens), 1))
         scored = [(s, e, self.scale * x - level) for s, e, x in found]
         significant = [x for x in scored if x[2] > 0]
@@ -122,15 +129,19 @@ def features(best: float, total: float) -> tuple[float, float]:
 
 
 def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Token counts by label; a text's repeats of a token count by their log, so
-    that one repetitive text can't vouch for its tokens."""
-    totals = np.zeros((2, BUCKETS), dtype=np.int64)
+    """Counts by label of words and, from bucket ``BUCKETS`` on, of stems; a text's
+    repeats count by their log, so that one repetitive text can't vouch for its words.
+    ``stem`` is the bucket of a word's stem."""
+    totals = np.zeros((2, 2 * BUCKETS), dtype=np.int64)
+    stem = np.zeros(2 * BUCKETS, dtype=np.int64)
     for batch in batches:
         for tokens, label in zip(batch["tokens"], batch["label"], strict=True):
-            bucket, n = np.unique(np.asarray(tokens, dtype=np.int64), return_counts=True)
+            words, stems = np.divmod(np.asarray(tokens, dtype=np.int64), BUCKETS)
+            stem[words] = stems
+            bucket, n = np.unique(np.concatenate([words, BUCKETS + stems]), return_counts=True)
             totals[int(label > 0), bucket] += np.rint(UNIT * np.log2(1 + n)).astype(np.int64)
     seen = np.flatnonzero(totals.any(axis=0))
-    yield pd.DataFrame({"bucket": seen, "clean": totals[0, seen], "toxic": totals[1, seen]})
+    yield pd.DataFrame({"bucket": seen, "stem": stem[seen], "clean": totals[0, seen], "toxic": totals[1, seen]})
 
 
 def fit(labelled: DataFrame, prior: float = 8000.0, z: float = 2.5, drift: float = 0.25) -> ToxicityModel:
@@ -142,17 +153,23 @@ def fit(labelled: DataFrame, prior: float = 8000.0, z: float = 2.5, drift: float
     only, every text gets about the same score.
     """
     rows = labelled.select(token_buckets(F.col("text")).alias("tokens"), "label", (F.pmod(F.xxhash64("text"), F.lit(4)) == 0).alias("later"))
-    counts = rows.where("not later").mapInPandas(_counts, "bucket long, clean long, toxic long").groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas()
-    toxic, clean = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    counts = rows.where("not later").mapInPandas(_counts, "bucket long, stem long, clean long, toxic long").groupBy("bucket").agg(F.max("stem").alias("stem"), F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas()
+    toxic, clean = np.zeros(2 * BUCKETS), np.zeros(2 * BUCKETS)
     toxic[counts["bucket"]], clean[counts["bucket"]] = counts["toxic"] / UNIT, counts["clean"] / UNIT
-    weights = log_odds(toxic, clean, prior, z, drift)
-    first = ToxicityModel(weights, gumbel_scale(weights.astype(float), clean), 0.0, np.zeros(3))
+    stems = log_odds(toxic[BUCKETS:], clean[BUCKETS:], prior, z, drift)
+    seen = counts[counts["bucket"] < BUCKETS]
+    known, stem = seen["bucket"].to_numpy(), seen["stem"].to_numpy()
+    by_stem = np.full(BUCKETS, np.nan)
+    by_stem[known] = stems[stem] + drift
+    words = log_odds(toxic[:BUCKETS], clean[:BUCKETS], prior, z, drift, by_stem)
+    scale = gumbel_scale(words[known].astype(float), clean[known])
+    first = ToxicityModel(words, stems, scale, 0.0, np.zeros(3))
 
     @F.pandas_udf("n long, best double, scores array<double>")
     def normalised(tokens: pd.Series) -> pd.DataFrame:
         out = []
         for t in tokens:
-            found = [first.scale * x for _, _, x in segments(first.weights[np.asarray(t, dtype=np.int64)])] if len(t) else []
+            found = [first.scale * x for _, _, x in segments(first.weights(np.asarray(t, dtype=np.int64)))] if len(t) else []
             out.append((len(t), max(found, default=0.0), found))
         return pd.DataFrame(out, columns=["n", "best", "scores"])
 
@@ -161,7 +178,7 @@ def fit(labelled: DataFrame, prior: float = 8000.0, z: float = 2.5, drift: float
     background = (rest["label"] == 0).to_numpy() & (rest["best"] > 0).to_numpy()
     log_k = float(np.mean(rest["best"].to_numpy()[background] - length[background]) - EULER) if background.any() else 0.0
     x = np.array([features(b - log_k - n, sum(s - log_k - n for s in found if s > log_k + n)) for b, n, found in zip(rest["best"], length, rest["scores"], strict=True)]).reshape(len(rest), 2)
-    return ToxicityModel(weights, first.scale, log_k, fit_logistic(x, rest["label"].to_numpy() > 0))
+    return replace(first, log_k=log_k, link=fit_logistic(x, rest["label"].to_numpy() > 0))
 
 
 def toxicity_scores(spark: SparkSession, base_dir: str, max_labels: int = 50_000) -> DataFrame:

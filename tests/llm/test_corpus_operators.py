@@ -67,6 +67,16 @@ def test_classifiers_hold_out_and_generalise(spark, corpus, job, label):
     assert np.mean([r["predicted"] == label(r["doc_id"]) for r in held]) > 0.9
 
 
+def test_words_that_begin_alike_have_scores_of_their_own(spark):
+    # made-up insults and praise
+    rng = random.Random(4)
+    body = [" ".join(w + (" worthless" if i % 2 else " worthy") for w in text(rng).split()) for i in range(200)]
+    model = toxicity.fit(spark.createDataFrame([(b, i % 2) for i, b in enumerate(body)], "text string, label int"))
+    new = spark.createDataFrame([("the worthless worthless river " * 9,), ("the worthy worthy river " * 9,)], "text string")
+    insult, praise = (r[0] for r in new.select(model.score(new["text"])["score"]).collect())
+    assert insult > 0.9 and praise < 0.1
+
+
 def test_segments_are_the_maximal_ones():
     """Recursive definition: the best stretch, then the same left and right of it."""
 
