@@ -11,6 +11,9 @@ from barwise.operators import leadlag as ll
 from barwise.plans.common import CLEAN_BARS_SQL, PRICES_ONLY, clean_bars
 from barwise.sources import tables
 
+#: Leaders are searched up to so many rows back: two days of minute bars.
+MAX_LAG = 2880
+
 
 def listed_pairs(spark: SparkSession, base_dir: str, purpose: str) -> DataFrame:
     """Listed coin pairs of one purpose with two distinct coins."""
@@ -62,7 +65,7 @@ def lead_lag_edges(bars: DataFrame, max_lag: int, threshold: float = 0.5, pairs:
     return ll.best_lag_edges(corrs, pairs, threshold)
 
 
-def lead_lag_discovery(spark: SparkSession, base_dir: str, max_lag: int = 2880) -> DataFrame:
+def lead_lag_discovery(spark: SparkSession, base_dir: str, max_lag: int = MAX_LAG) -> DataFrame:
     """Leader/follower edges between every pair of coins at the best of ten
     lags spread over [-max_lag, max_lag] rows; the edge table is written and
     read back."""

@@ -31,7 +31,7 @@ from barwise.config import checkpoint_root, table_state, workspace_path
 from barwise.operators import learners as lrn
 from barwise.operators import regimes as rg
 from barwise.operators.linear_models import FIT_SCHEMA, KEY, SOLVE, fit_from_sums
-from barwise.plans.leadlag import lead_lag_edges
+from barwise.plans.leadlag import MAX_LAG, lead_lag_edges
 from barwise.plans.regimes import RegimeInputs
 from barwise.sources import components
 
@@ -44,7 +44,6 @@ FEATURES = NUMERIC + CATEGORICAL
 #: Regimes above the first, each of which has a 0/1 column in the model matrix.
 REGIMES = range(2, rg.MAX_K + 1)
 ENCODED = [*NUMERIC, *[f"{c}_{k}" for c in CLUSTERS for k in REGIMES], "outlier"]
-LEADLAG_MAX = 48
 
 
 # ---------------------------------------------------------------- outliers
@@ -92,9 +91,9 @@ def outlier_flags(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- prepared rows
 
 
-def leader_returns(inputs: RegimeInputs, max_lag: int = LEADLAG_MAX) -> DataFrame:
+def leader_returns(inputs: RegimeInputs, max_lag: int = MAX_LAG) -> DataFrame:
     """Mean one-row return of each coin's influential leaders at each time;
-    leaders are found on training rows only."""
+    leaders are found on training rows only, at lags up to ``max_lag`` rows."""
     train = inputs.split().filter(F.col("split") == "train").select("coin", "ts")
     edges = lead_lag_edges(inputs.bars.join(train, on=["coin", "ts"]), max_lag)
     leaders = edges.filter(F.col("influential")).select(F.col("follower").alias("coin"), F.col("leader"))

@@ -3,9 +3,11 @@ isolation forest on planted outliers, and the Spark-side metrics on
 hand-made predictions."""
 
 import datetime as dt
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from barwise.config import table_state
 from barwise.operators import learners as L
@@ -46,6 +48,16 @@ def test_models_from_sums_separate_three_regimes(spark):
     np.testing.assert_allclose(scores, standard @ weights + goal.mean(axis=0), atol=1e-8)
 
 
+def test_leaders_are_found_hours_ahead(spark):
+    price = np.random.default_rng(5).uniform(1, 2, 2460)
+    rows = [(c, T0 + dt.timedelta(minutes=i), float(price[i + ahead])) for c, ahead in (("AUSDT", 960), ("BUSDT", 0)) for i in range(1500)]
+    bars = spark.createDataFrame(rows, "coin string, ts timestamp, open double")
+    inputs = SimpleNamespace(bars=bars, changes=bars.withColumn("pct_change_1", F.col("open")), split=lambda: bars.select("coin", "ts", F.lit("train").alias("split")))
+    got = M.leader_returns(inputs).toPandas().sort_values("ts")
+    assert set(got["coin"]) == {"BUSDT"}
+    np.testing.assert_array_equal(got["leaders_pct_change_1"], price[960:])
+
+
 def test_gaps_are_filled_from_training_rows_and_regimes_encoded(spark):
     blank = dict.fromkeys(M.FEATURES)
     base = {"coin": "AUSDT", "horizon": 5, "fold": 1}
