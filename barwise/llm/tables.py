@@ -54,3 +54,23 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, column: str, max_rows: in
     """(text, label) of the sampled labels; the documents aren't shuffled."""
     sample = F.broadcast(label_sample(labels, column, max_rows))
     return docs.select("doc_id", "text").join(sample, "doc_id").select("text", "label")
+
+
+def join_by_size(rows: DataFrame, groups: DataFrame, key: list[str], size: str, value: str, most: int = 1000) -> DataFrame:
+    """``rows`` with the ``value`` of their group (never NULL), NULL where there is
+    no group.
+
+    ``groups`` has one row for each ``key`` and the number of ``rows`` in its group,
+    ``size``.  At most ``most`` groups can hold more than one in ``most`` of all
+    rows.  These are broadcast, so their rows stay where they are; only rows of
+    smaller groups are shuffled by their key.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    large = F.col(size) * most > total
+    none = F.lit(0).cast("long")
+    hot = groups.where(large).select(*key, F.col(value).alias("__hot"))
+    cold = groups.where(~large).select(*key, none.alias("__spread"), F.col(value).alias("__cold"))
+    at = rows.join(F.broadcast(hot), key, "left")
+    spread = F.when(F.col("__hot").isNotNull(), F.xxhash64(*rows.columns).bitwiseOR(F.lit(1).cast("long"))).otherwise(none)
+    both = at.withColumn("__spread", spread).join(cold, [*key, "__spread"], "left")
+    return both.select(*rows.columns, F.coalesce("__hot", "__cold").alias(value))
