@@ -49,12 +49,15 @@ def pattern(letter: str, number: str, mark: str) -> str:
 
 _SPLIT = regex.compile(pattern(r"\p{L}", r"\p{N}", r"[^\s\p{L}\p{N}]")).findall
 _SPLIT_NEWER = regex.compile(pattern(LETTER, NUMBER, MARK), regex.V1).findall
+_SPLIT_ASCII = re.compile(pattern("[A-Za-z]", "[0-9]", r"[^\sA-Za-z0-9]"), re.ASCII).findall
 _HAS_NEWER = re.compile(f"[{NEWER}]").search
 
 
 def pre_tokens(text: str) -> list[str]:
-    """The pieces of a text that are encoded apart.  Few texts need the slower
-    pattern, which leaves newer letters out."""
+    """The pieces of a text that are encoded apart.  ASCII texts have a faster
+    pattern; few texts need the slowest, which leaves newer letters out."""
+    if text.isascii():
+        return _SPLIT_ASCII(text)
     return _SPLIT_NEWER(text) if _HAS_NEWER(text) else _SPLIT(text)
 
 
@@ -129,10 +132,11 @@ class Vocabulary:
             self.tokens[place] = key
         self.by_id = {i: t for t, i in ranks.items()}
         self.bytes = [ranks[bytes([b])] for b in range(256)]
-        # two neighbours, as one number, and the token that they form
+        # two neighbours, as one number that is kept small for speed, and the token that they form
+        self.shift = max(ranks.values()).bit_length()
         cuts = ((ranks.get(k[:i]), ranks.get(k[i:]), r) for k, r in ranks.items() for i in range(1, len(k)))
-        self.pairs = {(a << 32) | b: r for a, b, r in cuts if a is not None and b is not None}
-        self.first_pairs = [self.pairs.get((a << 32) | b) for a in self.bytes for b in self.bytes]
+        self.pairs = {(a << self.shift) | b: r for a, b, r in cuts if a is not None and b is not None}
+        self.first_pairs = [self.pairs.get((a << self.shift) | b) for a in self.bytes for b in self.bytes]
 
     def ranks(self, pieces: list[bytes]) -> np.ndarray:
         """The rank of each piece that is a token, -1 for the others."""
@@ -143,7 +147,7 @@ class Vocabulary:
     def merge(self, piece: bytes) -> list[int]:
         """The ids of a pre-token that is no token: of all neighbours that form a
         token, those of the lowest rank are merged first, from the left."""
-        formed, end = self.pairs.get, len(piece)
+        formed, shift, end = self.pairs.get, self.shift, len(piece)
         token = [self.bytes[b] for b in piece]
         pair = [self.first_pairs[(a << 8) | b] for a, b in zip(piece, piece[1:], strict=False)]
         pair.append(None)
@@ -158,15 +162,17 @@ class Vocabulary:
             if pair[i] != rank:  # one of the two has been merged since
                 continue
             gone = after[i]
-            stop = after[i] = after[gone]
-            before[stop] = i
-            token[i], token[gone], pair[gone] = rank, -1, None
-            found = pair[i] = formed((rank << 32) | token[stop]) if stop < end else None
-            if found is not None:
-                heappush(heap, (found << width) | i)
-            left = before[i]
-            if left >= 0:
-                found = pair[left] = formed((token[left] << 32) | rank)
+            after[i] = stop = after[gone]
+            token[i], token[gone], pair[i], pair[gone] = rank, -1, None, None
+            if stop < end:
+                before[stop] = i
+                found = formed((rank << shift) | token[stop])
+                if found is not None:
+                    pair[i] = found
+                    heappush(heap, (found << width) | i)
+            if i:
+                left = before[i]
+                found = pair[left] = formed((token[left] << shift) | rank)
                 if found is not None:
                     heappush(heap, (found << width) | left)
         return [t for t in token if t >= 0]
