@@ -73,35 +73,3 @@ def run_kernel(
 
 def double_outputs(*names: str) -> list[tuple[str, DataType]]:
     return [(n, DoubleType()) for n in names]
-
-
-def run_kernel_chunked(
-    df: DataFrame,
-    fn: KernelFn,
-    inputs: Sequence[str],
-    outputs: Sequence[tuple[str, DataType]],
-    chunk_ms: int,
-    halo_rows: int,
-    spec: SeriesSpec = BARS,
-    passthrough: Sequence[str] = (),
-) -> DataFrame:
-    """``run_kernel`` over (key, time-bucket) chunks, each preceded by the
-    ``halo_rows`` rows before it, keeping only the chunk's own rows.
-
-    For decaying recurrences (EMA-type and Wilder smoothing) the state
-    entering a chunk is rebuilt from its halo; its influence shrinks by the
-    smoothing factor every row, so a halo of about ``30 / k`` rows for an
-    EMA with factor ``k`` reproduces the whole-series values to double
-    precision.  Not for state machines that never forget (SAR, Hilbert
-    cycles); those stay on whole series.  This spreads one long or hot
-    series over many tasks with bounded memory per task."""
-    from barwise.operators.chunks import chunked
-
-    carry = list(dict.fromkeys(list(passthrough) + ["_own", "_pos"]))
-
-    def build(rows: DataFrame, cspec: SeriesSpec, _pos):
-        return run_kernel(rows.withColumn("_pos", _pos), fn, inputs, outputs, cspec, passthrough=carry)
-
-    out = chunked(df, spec, halo_rows, chunk_ms, build)
-    return out.select(*spec.keys, spec.ts, *[c for c in passthrough if c not in inputs], *[n for n, _ in outputs],
-                      *[c for c in passthrough if c in inputs])

@@ -1,96 +1,154 @@
-"""Indicator jobs whose core is a recurrence, run as one per-series kernel;
-the surrounding window parts (true range, rolling extremes, deviations,
-running sums) stay native Spark expressions before or after the kernel."""
+"""Indicator jobs whose core is a recurrence.
+
+Exponential and Wilder smoothing run as an exact scan over chunks of each series
+(``operators.scan``), so a long or heavily traded coin spreads over many tasks.
+Rolling extremes and deviations are window expressions.
+"""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwise.config import checkpoint_root
 from barwise.functions.guards import EPS
 from barwise.operators import indicators as ind
 from barwise.operators import recurrences as rec
-from barwise.operators.kernels import double_outputs, run_kernel, run_kernel_chunked
+from barwise.operators.chunks import chunked
+from barwise.operators.kernels import double_outputs, run_kernel
+from barwise.operators.scan import CHUNK_MS, Arrays, Smoother, chain, ema, running_sum, scan, wilder, wilder_sum
 from barwise.operators.series import BARS, masked
 from barwise.plans.common import PRICES_ONLY, WITH_VOLUME, clean_bars
 
 
-def ta_ema_family(spark: SparkSession, base_dir: str, n: int = 30, chunk_ms: int | None = None) -> DataFrame:
-    """EMA, DEMA, TEMA (n = 30) and T3 (5, 0.7) of the close.  With
-    ``chunk_ms`` long series are evaluated in time-bucket chunks with a halo
-    of 40 * (n + 1) rows, which reproduces the whole-series values."""
+def _t3(a: Arrays, v: float = 0.7) -> np.ndarray:
+    """Tillson's average from the third to sixth of a chain ``t1`` to ``t6``: (1 + v)
+    times each average less v times the next, three times over."""
+    return (1 + v) ** 3 * a["t3"] - 3 * v * (1 + v) ** 2 * a["t4"] + 3 * v**2 * (1 + v) * a["t5"] - v**3 * a["t6"]
+
+
+def ta_ema_family(spark: SparkSession, base_dir: str, n: int = 30, chunk_ms: int = CHUNK_MS) -> DataFrame:
+    """EMA, DEMA, TEMA (n = 30) and T3 (5, 0.7) of the close."""
     b = clean_bars(spark, base_dir, PRICES_ONLY).select("coin", "ts", "close")
-    outputs = double_outputs("ema", "dema", "tema", "t3")
-    if chunk_ms is not None:
-        return run_kernel_chunked(b, lambda a: rec.ema_family(a["close"], n), ["close"], outputs, chunk_ms, 40 * (n + 1))
-    return run_kernel(b, lambda a: rec.ema_family(a["close"], n), ["close"], outputs)
+
+    def finish(a: Arrays) -> Arrays:
+        e1, e2, e3 = a["e1"], a["e2"], a["e3"]
+        return {"ema": e1, "dema": 2 * e1 - e2, "tema": 3 * e1 - 3 * e2 + e3, "t3": _t3(a)}
+
+    smoothers = chain("close", n, 3, "e") | chain("close", 5, 6, "t")
+    return scan(b, ["close"], smoothers, ["ema", "dema", "tema", "t3"], finish=finish, chunk_ms=chunk_ms)
 
 
-def _macd_kernel(a):
-    x = a["close"]
-    std = rec.macd(x, 12, 26, 9)
-    fix = rec.macd(x, 12, 26, 9, k_fast=0.15, k_slow=0.075)
+def _macd(name: str, fast: int, slow: int, signal: int, k_fast: float | None = None, k_slow: float | None = None) -> dict[str, Smoother]:
+    """Both averages start where the slow one has its first value."""
+    line = {f"{name}_fast": 1.0, f"{name}_slow": -1.0}
     return {
-        "macd": std["macd"],
-        "signal": std["signal"],
-        "hist": std["hist"],
-        "macdfix": fix["macd"],
-        "macdfix_signal": fix["signal"],
+        f"{name}_fast": ema("close", fast, slow - fast, k_fast),
+        f"{name}_slow": ema("close", slow, 0, k_slow),
+        f"{name}_signal": ema(line, signal, slow - 1),
     }
 
 
-def ta_macd(spark: SparkSession, base_dir: str, chunk_ms: int | None = None) -> DataFrame:
-    """MACD (12, 26, 9) of the close and its fixed-factor variant.  With
-    ``chunk_ms``, long series run in time-bucket chunks with a 1,400-row
-    halo (40 times the slow plus signal periods)."""
+def ta_macd(spark: SparkSession, base_dir: str, chunk_ms: int = CHUNK_MS) -> DataFrame:
+    """MACD (12, 26, 9) of the close and its fixed-factor variant."""
     b = clean_bars(spark, base_dir, PRICES_ONLY).select("coin", "ts", "close")
-    outputs = double_outputs("macd", "signal", "hist", "macdfix", "macdfix_signal")
-    if chunk_ms is not None:
-        return run_kernel_chunked(b, _macd_kernel, ["close"], outputs, chunk_ms, 40 * (26 + 9))
-    return run_kernel(b, _macd_kernel, ["close"], outputs)
 
+    def finish(a: Arrays) -> Arrays:
+        line, fixed = (np.where(np.isnan(a[f"{m}_signal"]), np.nan, a[f"{m}_fast"] - a[f"{m}_slow"]) for m in ("macd", "fix"))
+        return {"macd": line, "signal": a["macd_signal"], "hist": line - a["macd_signal"], "macdfix": fixed, "macdfix_signal": a["fix_signal"]}
+
+    smoothers = _macd("macd", 12, 26, 9) | _macd("fix", 12, 26, 9, 0.15, 0.075)
+    return scan(b, ["close"], smoothers, ["macd", "signal", "hist", "macdfix", "macdfix_signal"], finish=finish, chunk_ms=chunk_ms)
+
+
+def _moves(price: str):
+    """Rises and falls of a price from row to row, as inputs for ``scan``."""
+
+    def prepare(a: Arrays) -> Arrays:
+        change = np.diff(a[price])
+        return {price: a[price][1:], "rise": np.maximum(change, 0.0), "fall": np.maximum(-change, 0.0)}
 
-def ta_rsi_cmo(spark: SparkSession, base_dir: str, n: int = 14, chunk_ms: int | None = None) -> DataFrame:
-    """Wilder-smoothed 14-row RSI and Chande momentum oscillator of the close.
-    With ``chunk_ms``, long series run in chunks with a 40 * (n + 1) row
-    halo."""
+    return prepare
+
+
+def _strength(n: int) -> dict[str, Smoother]:
+    return {"up": wilder("rise", n, 1), "down": wilder("fall", n, 1)}
+
+
+def _rsi_cmo(a: Arrays) -> Arrays:
+    """0 to 100 and -100 to 100; both 0 where the price hardly moves."""
+    total = a["up"] + a["down"]
+    return {k: np.where(total < EPS, 0.0, 100.0 * part / total) for k, part in (("rsi", a["up"]), ("cmo", a["up"] - a["down"]))}
+
+
+def ta_rsi_cmo(spark: SparkSession, base_dir: str, n: int = 14, chunk_ms: int = CHUNK_MS) -> DataFrame:
+    """Wilder-smoothed 14-row RSI and Chande momentum oscillator of the close."""
     b = clean_bars(spark, base_dir, PRICES_ONLY).select("coin", "ts", "close")
-    outputs = double_outputs("rsi", "cmo")
-    if chunk_ms is not None:
-        return run_kernel_chunked(b, lambda a: rec.rsi_cmo(a["close"], n), ["close"], outputs, chunk_ms, 40 * (n + 1))
-    return run_kernel(b, lambda a: rec.rsi_cmo(a["close"], n), ["close"], outputs)
+    return scan(b, ["close"], _strength(n), ["rsi", "cmo"], _moves("close"), _rsi_cmo, chunk_ms=chunk_ms)
 
 
 DIRECTIONAL_COLUMNS = ("plus_dm", "minus_dm", "plus_di", "minus_di", "dx", "adx", "adxr")
 
 
-def ta_directional(spark: SparkSession, base_dir: str, n: int = 14, chunk_ms: int | None = None) -> DataFrame:
-    """Wilder's directional system over 14 rows: movements, indicators, DX, ADX and ADXR.
-    With ``chunk_ms``, long series run in chunks with a 120 * n row halo
-    (the smoothing is applied twice, then ADXR looks n-1 rows back)."""
+def directional_system(bars: DataFrame, n: int, high: str = "high", low: str = "low", close: str = "close", chunk_ms: int = CHUNK_MS) -> DataFrame:
+    """Wilder's directional movement system: smoothed movements and true range, the
+    indicators and DX they give, and DX smoothed again (ADX)."""
+
+    def prepare(a: Arrays) -> Arrays:
+        up, down, before = np.diff(a[high]), -np.diff(a[low]), a[close][:-1]
+        top, bottom = np.fmax(a[high][1:], before), np.fmin(a[low][1:], before)
+        return {"rise": np.where((up > down) & (up > 0), up, 0.0), "fall": np.where((down > up) & (down > 0), down, 0.0), "range": top - bottom}
+
+    def finish(a: Arrays) -> Arrays:
+        later = np.isnan(np.concatenate([[np.nan], a["span"][:-1]]))  # indicators start a row after the movements
+        plus, minus = (np.where(later, np.nan, np.where(a["span"] < EPS, 0.0, 100.0 * a[k] / a["span"])) for k in ("plus_dm", "minus_dm"))
+        both = plus + minus
+        return {"plus_dm": a["plus_dm"], "minus_dm": a["minus_dm"], "plus_di": plus, "minus_di": minus, "dx": np.where(both < EPS, 0.0, 100.0 * np.abs(plus - minus) / both)}
+
+    first = {"plus_dm": wilder_sum("rise", n, 1), "minus_dm": wilder_sum("fall", n, 1), "span": wilder_sum("range", n, 1)}
+    names = ["plus_dm", "minus_dm", "plus_di", "minus_di", "dx"]
+    moves = scan(bars, [high, low, close], first, names, prepare, finish, chunk_ms=chunk_ms)
+    checkpoint_root(bars.sparkSession)
+    return scan(moves.checkpoint(), ["dx"], {"adx": wilder("dx", n)}, ["adx"], passthrough=names, chunk_ms=chunk_ms)
+
+
+def ta_directional(spark: SparkSession, base_dir: str, n: int = 14, chunk_ms: int = CHUNK_MS) -> DataFrame:
+    """Wilder's directional system over 14 rows: movements, indicators, DX, ADX and
+    ADXR, the mean of ADX and its value n - 1 rows before."""
     b = clean_bars(spark, base_dir, PRICES_ONLY).select("coin", "ts", "high", "low", "close")
-    outputs = double_outputs(*DIRECTIONAL_COLUMNS)
+    system = directional_system(b, n, chunk_ms=chunk_ms)
+
+    def rated(rows, chunk_spec, position):
+        return rows.withColumn("adxr", (F.col("adx") + F.lag("adx", n - 1).over(chunk_spec.window())) / 2)
 
-    def fn(a):
-        return rec.directional(a["high"], a["low"], a["close"], n)
+    return chunked(system.checkpoint(), BARS, n - 1, chunk_ms, rated).select("coin", "ts", *DIRECTIONAL_COLUMNS)
 
-    if chunk_ms is not None:
-        return run_kernel_chunked(b, fn, ["high", "low", "close"], outputs, chunk_ms, 120 * n)
-    return run_kernel(b, fn, ["high", "low", "close"], outputs)
 
+def ta_volatility(spark: SparkSession, base_dir: str, n: int = 14, chunk_ms: int = CHUNK_MS) -> DataFrame:
+    """True range, Wilder-smoothed ATR and NATR, the ATR in percent of the close."""
+    b = clean_bars(spark, base_dir, PRICES_ONLY).select("coin", "ts", "high", "low", "close")
+
+    def ranges(a: Arrays) -> np.ndarray:
+        before = a["close"][:-1]
+        return np.maximum(a["high"][1:], before) - np.minimum(a["low"][1:], before)
 
-def ta_volatility(spark: SparkSession, base_dir: str, n: int = 14) -> DataFrame:
-    """True range (window), Wilder-smoothed ATR (kernel) and NATR."""
-    b = clean_bars(spark, base_dir, PRICES_ONLY).select("coin", "ts", "close", ind.true_range().alias("trange"))
-    k = run_kernel(b, lambda a: {"atr": rec.atr(a["trange"], n)}, ["trange"], double_outputs("atr"), passthrough=["close", "trange"])
-    natr = F.when(F.col("close") < EPS, F.lit(0.0)).otherwise(F.lit(100.0) * F.col("atr") / F.col("close"))
-    return k.select("coin", "ts", "trange", "atr", F.when(F.col("atr").isNotNull(), natr).alias("natr"))
+    def finish(a: Arrays) -> Arrays:
+        relative = np.where(np.isnan(a["atr"]), np.nan, np.where(a["close"] < EPS, 0.0, 100.0 * a["atr"] / a["close"]))
+        return {"trange": np.concatenate([[np.nan], ranges(a)]), "atr": a["atr"], "natr": relative}
 
+    return scan(b, ["high", "low", "close"], {"atr": wilder("range", n, 1)}, ["trange", "atr", "natr"], lambda a: {"range": ranges(a)}, finish, chunk_ms=chunk_ms)
 
-def ta_trix(spark: SparkSession, base_dir: str, n: int = 30) -> DataFrame:
+
+def ta_trix(spark: SparkSession, base_dir: str, n: int = 30, chunk_ms: int = CHUNK_MS) -> DataFrame:
     """One-row percentage change of the triple-smoothed 30-row EMA of the close."""
-    b = clean_bars(spark, base_dir, PRICES_ONLY)
-    return run_kernel(b, lambda a: {"trix": rec.trix(a["close"], n)}, ["close"], double_outputs("trix"))
+    b = clean_bars(spark, base_dir, PRICES_ONLY).select("coin", "ts", "close")
+
+    def finish(a: Arrays) -> Arrays:
+        before, now = a["e3"][:-1], a["e3"][1:]
+        return {"trix": np.concatenate([[np.nan], np.where((before == 0) & ~np.isnan(now), 0.0, 100.0 * (now / before - 1))])}
+
+    return scan(b, ["close"], chain("close", n, 3, "e"), ["trix"], finish=finish, chunk_ms=chunk_ms)
 
 
 def ta_kama(spark: SparkSession, base_dir: str, n: int = 30) -> DataFrame:
@@ -99,26 +157,27 @@ def ta_kama(spark: SparkSession, base_dir: str, n: int = 30) -> DataFrame:
     return run_kernel(b, lambda a: {"kama": rec.kama(a["close"], n)}, ["close"], double_outputs("kama"))
 
 
-def ta_volume_flow(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A/D line and OBV as running sums (window); the A/D oscillator is a
-    pair of first-value-seeded EMAs (kernel)."""
-    b = clean_bars(spark, base_dir, WITH_VOLUME)
-    d = b.select("coin", "ts", ind.ad_line().alias("ad"), ind.obv().alias("obv"))
-    k = run_kernel(d, lambda a: {"adosc": rec.adosc(a["ad"], 3, 10)}, ["ad"], double_outputs("adosc"), passthrough=["ad", "obv"])
-    return k.select("coin", "ts", "ad", "adosc", "obv")
+def ta_volume_flow(spark: SparkSession, base_dir: str, chunk_ms: int = CHUNK_MS) -> DataFrame:
+    """Accumulation/distribution line, its 3-10 row oscillator and on-balance volume.
+    A missing volume counts as 0."""
+    b = clean_bars(spark, base_dir, WITH_VOLUME).select("coin", "ts", "high", "low", "close", F.coalesce("volume", F.lit(0.0)).alias("volume"))
+
+    def prepare(a: Arrays) -> Arrays:
+        high, low, close, volume = (a[c][1:] for c in ("high", "low", "close", "volume"))
+        span = high - low
+        place = np.divide(2 * close - high - low, span, out=np.zeros_like(span), where=span != 0)
+        change = np.nan_to_num(np.diff(a["close"]), nan=1.0)  # the first row counts as a rise
+        return {"flow": place * volume, "signed": np.sign(change) * volume}
 
+    smoothers = {"ad": running_sum("flow"), "obv": running_sum("signed")}
+    smoothers |= {f"ad{n}": Smoother("ad", 0, 1, 1.0, 1 - 2 / (n + 1), 2 / (n + 1), hidden=9) for n in (3, 10)}
+    return scan(b, ["high", "low", "close", "volume"], smoothers, ["ad", "adosc", "obv"], prepare, lambda a: a | {"adosc": a["ad3"] - a["ad10"]}, chunk_ms=chunk_ms)
 
-def ta_stochastic(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Slow and fast stochastics (windows) and stochastic RSI (the RSI
-    kernel, then the same windows over its values)."""
+
+def ta_stochastic(spark: SparkSession, base_dir: str, chunk_ms: int = CHUNK_MS) -> DataFrame:
+    """Slow and fast stochastics and stochastic RSI, which is the same over RSI."""
     b = clean_bars(spark, base_dir, PRICES_ONLY)
-    k = run_kernel(
-        b,
-        lambda a: {"rsi": rec.rsi_cmo(a["close"], 14)["rsi"]},
-        ["close"],
-        double_outputs("rsi"),
-        passthrough=["high", "low", "close"],
-    )
+    k = scan(b, ["close"], _strength(14), ["rsi"], _moves("close"), _rsi_cmo, passthrough=["high", "low", "close"], chunk_ms=chunk_ms)
     rn = ind.rn()
     w5 = BARS.trailing(5)
     hh, ll = F.max("high").over(w5), F.min("low").over(w5)
@@ -159,10 +218,8 @@ def rsi_bollinger_frame(bars: DataFrame, price: str = "open") -> DataFrame:
     sd = masked(F.when(var < EPS, F.lit(0.0)).otherwise(F.sqrt(var)), ind.rn(), 19)
     d = bars.select("coin", "ts", F.col(price).alias("x"), sd.alias("sd"))
 
-    def kern(a):
-        return {"rsi": rec.rsi_cmo(a["x"], 14)["rsi"], "mid": rec.t3(a["x"], 20, 0.7)}
-
-    k = run_kernel(d, kern, ["x"], double_outputs("rsi", "mid"), passthrough=["x", "sd"])
+    smoothers = _strength(14) | chain("x", 20, 6, "t")
+    k = scan(d, ["x"], smoothers, ["rsi", "mid"], _moves("x"), lambda a: {"rsi": _rsi_cmo(a)["rsi"], "mid": _t3(a)}, passthrough=["x", "sd"])
     cols = {"rsi": F.col("rsi"), "mid": F.col("mid")}
     for m in (1, 2):
         cols[f"up_{m}"] = F.col("mid") + m * F.col("sd")
@@ -194,13 +251,7 @@ def directional_movement_frame(bars: DataFrame, n: int = 60, price: str = "open"
         masked(F.max(price).over(w), rn, n - 1).alias("h"),
         masked(F.min(price).over(w), rn, n - 1).alias("l"),
     )
-    k = run_kernel(
-        d,
-        lambda a: rec.directional(a["h"], a["l"], a["c"], n),
-        ["h", "l", "c"],
-        double_outputs("dx", "adx", "minus_dm", "plus_dm"),
-    )
-    return k
+    return directional_system(d, n, "h", "l", "c").select("coin", "ts", "dx", "adx", "minus_dm", "plus_dm")
 
 
 def directional_movement(spark: SparkSession, base_dir: str) -> DataFrame:
