@@ -124,18 +124,21 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"lang": language, "cell": seen, "n": counts[seen]})
 
 
-def fit(labelled: DataFrame, profile: int = 5000, least_share: float = 0.2) -> LanguageFilter:
+def fit(labelled: DataFrame, noise: int = 3, stray: float = 0.01) -> LanguageFilter:
     """Learn from (text, lang) rows; NULLs are left out.
 
-    N-grams are counted over all rows.  A language contains an n-gram if the
-    n-gram is among its ``profile`` most frequent ones, and at least
-    ``least_share`` times as frequent as in the language where it is most so.
+    N-grams are counted over all rows.  The filter holds every n-gram of a language
+    but those that are noise there: fewer than ``noise`` occurrences, or a share
+    below ``stray`` times that of the language where the n-gram is most frequent, as
+    names and passages from other languages leave them.  A language with fewer
+    n-grams than that in all keeps what it has.
     """
     known = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang")
     counts = known.mapInPandas(_count, "lang string, cell long, n long").groupBy("lang", "cell").agg(F.sum("n").alias("n"))
-    share = counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("lang")))
-    ranked = share.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "cell"))).where(F.col("rank") <= profile)
-    kept = ranked.withColumn("most", F.max("share").over(Window.partitionBy("cell"))).where(F.col("share") >= least_share * F.col("most"))
+    lang = Window.partitionBy("lang")
+    share = counts.withColumns({"share": F.col("n") / F.sum("n").over(lang), "most_n": F.max("n").over(lang)})
+    seen = share.where(F.col("n") >= F.least(F.lit(noise), F.col("most_n")))
+    kept = seen.withColumn("most", F.max("share").over(Window.partitionBy("cell"))).where(F.col("share") >= stray * F.col("most"))
     rows = kept.select("lang", "cell").toPandas().sort_values(["lang", "cell"])
     return build_filter({language: cells.to_numpy() for language, cells in rows.groupby("lang")["cell"]})
 

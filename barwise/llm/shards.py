@@ -7,6 +7,7 @@ any of these columns.
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import reduce
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from barwise.llm import tables
-from barwise.llm.ordering import numbered
+from barwise.llm.ordering import numbered, quantiles
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -48,14 +49,6 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _as_number(df: DataFrame, name: str) -> Column:
-    """A number in the column's order; of strings the first six bytes count."""
-    if isinstance(df.schema[name].dataType, StringType):
-        head = F.rpad(F.hex(F.substring(F.encode(name, "UTF-8"), 1, 6)), 12, "0")
-        return F.conv(head, 16, 10).cast("double")
-    return F.col(name).cast("double")
-
-
 def hilbert_shards(df: DataFrame, dimensions: list[str], shards: int, ties: list[str], bits: int = 4) -> DataFrame:
     """``df`` with ``shard`` (0 to shards - 1) and ``slot`` (gapless from 0
     within a shard); shards differ by one row at most.
@@ -67,10 +60,15 @@ def hilbert_shards(df: DataFrame, dimensions: list[str], shards: int, ties: list
     """
     df = df.drop("shard", "slot")
     steps = [k / 2**bits for k in range(1, 2**bits)]
-    cuts = df.agg(*[F.percentile_approx(_as_number(df, d), steps, 1000).alias(str(i)) for i, d in enumerate(dimensions)]).first()
-
-    def binned(i: int, name: str) -> Column:
-        above = [(F.coalesce(_as_number(df, name), F.lit(float("-inf"))) > c).cast("int") for c in sorted(set(cuts[str(i)] or []))]
+    text = {d for d in dimensions if isinstance(df.schema[d].dataType, StringType)}
+    numbers = [F.percentile_approx(F.col(d).cast("double"), steps, 1000).alias(d) for d in dimensions if d not in text]
+    found = df.agg(*numbers).first().asDict() if numbers else {}
+    cuts = found | {d: quantiles(df, d, steps) for d in text}
+
+    def binned(name: str) -> Column:
+        value = F.col(name) if name in text else F.col(name).cast("double")
+        times = Counter(cuts[name] or [])  # a frequent value takes up several bins
+        above = [F.when(value > F.lit(c), n).otherwise(0) for c, n in sorted(times.items())]
         return reduce(lambda a, b: a + b, above, F.lit(0))
 
     @F.pandas_udf("long")
@@ -80,7 +78,7 @@ def hilbert_shards(df: DataFrame, dimensions: list[str], shards: int, ties: list
     key = "__curve"
     while key in df.columns:
         key += "_"
-    placed = df.withColumn(key, on_curve(F.array(*[binned(i, d) for i, d in enumerate(dimensions)])))
+    placed = df.withColumn(key, on_curve(F.array(*map(binned, dimensions))))
     rows, total = numbered(placed, [F.col(key), *map(F.col, ties)], "slot")
     shard = F.expr(f"(slot * {shards}) div {max(total, 1)}")
     begin = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")  # the first row of the shard

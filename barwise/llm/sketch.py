@@ -2,7 +2,7 @@
 
 A sketch keeps every shingle hash below a fixed fraction of the hash range.  Its
 size follows the text's, so sketches of very unequal texts can be compared, and
-the union of two sketches is the sketch of both texts together.
+``merged`` gives the sketch of both texts' shingles together.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def sketch(text: Column, shingle: int = SHINGLE, scale: int = SCALE) -> Column:
         return F.transform(run, lambda x: F.shiftrightunsigned(x, 1))  # non-negative, in the order of unsigned hashes
 
     def kept(all_hashes: Column) -> Column:
-        low = F.filter(all_hashes, lambda x: x < (1 << 63) // scale)
+        low = _low(all_hashes, scale)
         return F.when(F.size(low) > 0, F.array_sort(F.array_distinct(low))).otherwise(F.array(F.array_min(all_hashes)))
 
     found = _let(hashed, lambda h: _let(hashes(h), kept))
@@ -56,6 +56,21 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(either == 0, 1.0).otherwise(common / either)
 
 
-def containment(a: Column, b: Column) -> Column:
-    """Estimated share of the first text's shingles that the second has."""
-    return F.when(F.size(a) == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / F.size(a))
+def _low(hashes: Column, scale: int) -> Column:
+    """The hashes below the threshold, which every sketch of the same scale keeps."""
+    return F.filter(hashes, lambda x: x < (1 << 63) // scale)
+
+
+def merged(a: Column, b: Column, scale: int = SCALE) -> Column:
+    """The sketch of all shingles of two texts, from their sketches."""
+    both = F.array_sort(F.array_union(a, b))
+    low = _low(both, scale)
+    return F.when(F.size(low) > 0, low).otherwise(F.slice(both, 1, 1))
+
+
+def containment(a: Column, b: Column, scale: int = SCALE) -> Column:
+    """Estimated share of the first text's shingles that the second has: 1 if the
+    first has no words, NULL if it is too short to have a hash below the threshold,
+    since longer texts don't keep others."""
+    known = _low(a, scale)
+    return F.when(F.size(a) == 0, 1.0).when(F.size(known) > 0, F.size(F.array_intersect(known, b)) / F.size(known))

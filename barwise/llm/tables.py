@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,7 +65,8 @@ def join_by_size(rows: DataFrame, groups: DataFrame, key: list[str], size: str,
     ``groups`` has one row for each ``key`` and the number of ``rows`` in its group,
     ``size``.  At most ``most`` groups can hold more than one in ``most`` of all
     rows.  These are broadcast, so their rows stay where they are; only rows of
-    smaller groups are shuffled by their key.
+    smaller groups are shuffled by their key.  Rows with a NULL in the key are in
+    no group.
     """
     total = groups.agg(F.sum(size)).first()[0] or 0
     large = F.col(size) * most > total
@@ -71,6 +74,8 @@ def join_by_size(rows: DataFrame, groups: DataFrame, key: list[str], size: str,
     hot = groups.where(large).select(*key, F.col(value).alias("__hot"))
     cold = groups.where(~large).select(*key, none.alias("__spread"), F.col(value).alias("__cold"))
     at = rows.join(F.broadcast(hot), key, "left")
-    spread = F.when(F.col("__hot").isNotNull(), F.xxhash64(*rows.columns).bitwiseOR(F.lit(1).cast("long"))).otherwise(none)
+    grouped = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
+    short = [c for c, kind in rows.dtypes if kind in ("int", "bigint")] or rows.columns
+    spread = F.when(F.col("__hot").isNotNull() | ~grouped, F.xxhash64(*short).bitwiseOR(F.lit(1).cast("long"))).otherwise(none)
     both = at.withColumn("__spread", spread).join(cold, [*key, "__spread"], "left")
     return both.select(*rows.columns, F.coalesce("__hot", "__cold").alias(value))

@@ -82,11 +82,20 @@ def _page(uri: str | None) -> int | None:
 
 def build_dictionary(samples: list[bytes]) -> bytes:
     """A Zstandard dictionary; from samples too few or small to train on, the
-    samples themselves serve as one."""
+    samples themselves serve as one.  It never holds the separator, nor does the
+    frame that it is stored in."""
+    clean = [b" ".join(s.split(SEPARATOR)) for s in samples]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
+        trained = zstandard.train_dictionary(DICTIONARY_BYTES, clean).as_bytes()
     except zstandard.ZstdError:
-        return b"".join(samples)[:DICTIONARY_BYTES]
+        trained = b""
+    options = (trained, b" ".join(b"".join(clean).split(SEPARATOR))[:DICTIONARY_BYTES])
+    return next((d for d in options if d and SEPARATOR not in _stored(d)), b"")
+
+
+def _stored(dictionary: bytes) -> bytes:
+    """The skippable frame that leads an archive."""
+    return DICTIONARY_MAGIC + struct.pack("<I", len(dictionary)) + dictionary
 
 
 def _frame(dictionary: bytes, data: bytes) -> bytes:
@@ -100,7 +109,7 @@ def _frame(dictionary: bytes, data: bytes) -> bytes:
 
 def _write(dictionary: bytes, date: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     packer = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
-    first = [DICTIONARY_MAGIC + struct.pack("<I", len(dictionary)) + dictionary]
+    first = [_stored(dictionary)]
     for batch in batches:
         for k in range(0, len(batch), 500):
             part = batch.iloc[k : k + 500]
@@ -120,7 +129,7 @@ def with_references(pages: DataFrame, least: int = LEAST_SHARED) -> DataFrame:
     keyed = pages.select("page_id", "url", "html", F.when(F.octet_length(data) >= least, F.sha2(data, 256)).alias("same"))
     shared = keyed.where("same is not null").groupBy("same").agg(F.max("page_id").alias("largest"), F.count("*").alias("n")).where("n > 1")
     refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("largest")), F.col("largest"))
-    return keyed.join(shared, "same", "left").select("page_id", "url", "html", refers_to.alias("refers_to"))
+    return tables.join_by_size(keyed, shared.where("largest is not null"), ["same"], "n", "largest").select("page_id", "url", "html", refers_to.alias("refers_to"))
 
 
 def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z") -> None:

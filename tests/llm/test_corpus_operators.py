@@ -111,6 +111,32 @@ def test_bloom_filter_holds_every_gram_of_more_languages_than_a_word_has_bits():
         assert (bits & np.uint64(1)).all()
 
 
+def test_filter_holds_every_gram_of_a_large_alphabet(spark):
+    """Made-up languages of 4,000 characters each: no n-gram is left out for its rank."""
+    rng = random.Random(6)
+    alphabet = {"a": range(0x4E00, 0x5DA0), "b": range(0x5DA0, 0x6D40)}
+    rows = [(" ".join("".join(chr(rng.choice(alphabet[lang])) for _ in range(2)) for _ in range(60)), lang) for lang in alphabet for _ in range(150)]
+    model = langid.fit(spark.createDataFrame(rows * 3, "text string, lang string"))
+    short = spark.createDataFrame([(" ".join(text.split()[:3]), lang) for text, lang in rows], "text string, lang string")
+    assert short.where(model.predict(F.col("text"))["lang"] == F.col("lang")).count() == 300
+    assert all((model.coverage(text)[model.languages.index(lang)] > 0.99) for text, lang in rows[::25])
+
+
+def test_sources_that_begin_alike_lie_apart(spark):
+    rows = [(i, f"common_crawl_{'ab'[i % 2]}", i % 7) for i in range(480)]
+    got = rows_of(shards.hilbert_shards(spark.createDataFrame(rows, "doc_id long, source string, size long"), ["source", "size"], 24, ["doc_id"]))
+    both = [k for k in range(24) if len({r["source"] for r in got if r["shard"] == k}) > 1]
+    assert len(both) <= 1
+
+
+def test_quantiles_of_words_with_a_hot_value(spark):
+    words = ["m"] * 500 + [f"a{i:03}" for i in range(250)] + [f"z{i:03}" for i in range(250)] + [None] * 9
+    df = spark.createDataFrame([(w,) for w in words], "w string").repartition(6)
+    known, shares = sorted(w for w in words if w), [0.1, 0.25, 0.5, 0.75, 0.9]
+    assert ordering.quantiles(df, "w", shares) == [known[int(s * 1000) - 1] for s in shares]
+    assert ordering.quantiles(df.where("w is null"), "w", shares) == []
+
+
 def test_hilbert_neighbours_touch():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), axis=-1).reshape(-1, 3)
     index = shards.hilbert_index(cells, 3)
@@ -226,6 +252,17 @@ def test_sketch_estimates_shared_shingles(spark):
     assert [r["j"] for r in got[1:]] == [1.0, 1.0, 0.0]
 
 
+def test_short_texts_inside_long_ones(spark):
+    rng = random.Random(12)
+    words = [f"w{rng.random()}" for _ in range(1200)]
+    rows = [(" ".join(words[i : i + 6]), " ".join(words)) for i in range(0, 1200, 6)]
+    df = spark.createDataFrame(rows, "a string, b string").select(sketch.sketch(F.col("a")).alias("a"), sketch.sketch(F.col("b")).alias("b"))
+    got = rows_of(df.select(sketch.containment(F.col("a"), F.col("b")).alias("c"), (sketch.merged(F.col("a"), F.col("b")) == F.col("b")).alias("same")))
+    assert {r["c"] for r in got} == {None, 1.0} and all(r["same"] for r in got)
+    pair = spark.createDataFrame([("one two", "three")], "a string, b string").select(sketch.merged(sketch.sketch(F.col("a")), sketch.sketch(F.col("b"))).alias("m"))
+    assert len(pair.first()["m"]) in (1, 2)
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     long, tail = "<p>" + "long " * 400, "P*M\x18\x00\x00\x00\x00"
     pages = [(1, "http://a", long), (2, "http://b\r\nX: y", long), (3, None, long), (4, "http://c", "short"), (5, "http://c", "short"), (6, "http://d", None), (None, "http://e", "é" * 700), (7, "http://f", tail * 3)]
@@ -240,6 +277,14 @@ def test_archives_give_back_every_page(spark, tmp_path):
         assert got[page_id]["payload"] == (None if page_id in (1, 2) else data)
 
 
+def test_archives_of_pages_that_share_the_separator(spark, tmp_path):
+    shared = "menu " * 9 + warc.SEPARATOR.decode() * 3 + "footer " * 9
+    pages = [(i, "http://a", f"{shared} page {i} {shared}") for i in range(300)]
+    path = str(tmp_path / "archives")
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
+    assert {r["page_id"]: bytes(r["payload"]).decode() for r in rows_of(warc.read_archives(spark, path))} == {i: html for i, _, html in pages}
+
+
 def test_archives_are_plain_zstandard_streams(spark, tmp_path):
     import zstandard
 
