@@ -67,7 +67,8 @@ def parabolic_sar(
         stop = min([stop, *bad[side][max(t - 2, 1) : t]])
         if bad[side][t] <= stop:
             side = -side
-            stop = -best - abs(best) * offset_on_reverse
+            stop = min(-best, *bad[side][t - 1 : t + 1])  # beyond the last two bars, this one included
+            stop -= abs(stop) * offset_on_reverse
             best, speed = good[side][t], min(pace[side][0], pace[side][2])
         elif good[side][t] > best:
             best, speed = good[side][t], min(speed + pace[side][1], pace[side][2])

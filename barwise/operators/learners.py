@@ -1,11 +1,9 @@
-"""Regime classifiers that need several passes over their rows, the scores of
-all classifiers, and an isolation forest.
-
-A classifier is a dict of NumPy arrays that round-trips through JSON.  Multinomial
-logistic regression (``lr``), SAMME boosted stumps (``ada``) and gradient-boosted
-stumps with a softmax loss (``gbt``) are fitted here, one coin's training window of
-at most a few weeks at a time; linear discriminant (``lda``), naive Bayes (``nb``)
-and ridge (``ridge``) come from grouped sums in ``linear_models``.
+"""Scores of the regime classifiers, and an isolation forest.
+
+A classifier is a dict of NumPy arrays that round-trips through JSON.  Naive Bayes
+(``nb``), linear discriminant (``lda``) and ridge (``ridge``) are fitted in
+``linear_models``; logistic regression (``lr``), boosted stumps (``ada``) and
+gradient-boosted trees (``gbt``) in ``iterated_models``.
 """
 
 from __future__ import annotations
@@ -17,46 +15,14 @@ import numpy as np
 MODELS = ("lr", "lda", "nb", "ada", "gbt", "ridge")
 
 
-def _standardize(X, params=None):
-    if params is None:
-        mu = X.mean(axis=0)
-        sd = X.std(axis=0)
-        sd = np.where(sd > 0, sd, 1.0)
-        params = {"mu": mu, "sd": sd}
-    return (X - params["mu"]) / params["sd"], params
-
-
-def _softmax(z):
+def softmax(z):
     z = z - z.max(axis=1, keepdims=True)
     e = np.exp(z)
     return e / e.sum(axis=1, keepdims=True)
 
 
-def _onehot(y, classes):
-    return (y[:, None] == classes[None, :]).astype(float)
-
-
-# ---------------------------------------------------------------- linear models
-
-
-def fit_lr(X, y, classes, l2=1.0, iters=300, step=0.5):
-    Xs, st = _standardize(X)
-    n, p = Xs.shape
-    k = len(classes)
-    Y = _onehot(y, classes)
-    W = np.zeros((p, k))
-    b = np.log(Y.mean(axis=0) + 1e-9)
-    for _ in range(iters):
-        P = _softmax(Xs @ W + b)
-        G = Xs.T @ (P - Y) / n + l2 * W / n
-        W -= step * G
-        b -= step * (P - Y).mean(axis=0)
-    return {"W": W, "b": b, **st}
-
-
 def scores_lr(m, X):
-    Xs, _ = _standardize(X, m)
-    return _softmax(Xs @ m["W"] + m["b"])
+    return softmax((X - m["mu"]) / m["sd"] @ m["theta"][:, 1:].T + m["theta"][:, 0])
 
 
 def scores_sums(m, X):
@@ -67,120 +33,46 @@ def scores_sums(m, X):
 
 
 def scores_probable(m, X):
-    return _softmax(scores_sums(m, X))
-
-
-# ---------------------------------------------------------------- stumps
-
-
-def _candidate_thresholds(X, bins=16):
-    qs = np.linspace(0, 1, bins + 2)[1:-1]
-    return [np.unique(np.quantile(X[:, j], qs)) for j in range(X.shape[1])]
-
-
-def _best_stump(X, Y, w, cands):
-    """Weighted classification stump: for each feature and threshold, each
-    side predicts its heaviest class; returns (error, feature, threshold,
-    left class, right class).  All thresholds of a feature are scored with
-    one matrix product."""
-    best = (np.inf, 0, 0.0, 0, 0)
-    WY = w[:, None] * Y
-    total = WY.sum(axis=0)
-    wsum = w.sum()
-    for j, ths in enumerate(cands):
-        if len(ths) == 0:
-            continue
-        M = (X[:, j][:, None] <= ths[None, :]).astype(float)
-        left = WY.T @ M  # classes x thresholds
-        right = total[:, None] - left
-        err = wsum - left.max(axis=0) - right.max(axis=0)
-        i = int(np.argmin(err))
-        if err[i] < best[0]:
-            best = (float(err[i]), j, float(ths[i]), int(left[:, i].argmax()), int(right[:, i].argmax()))
-    return best
-
-
-def fit_ada(X, y, classes, rounds=30):
-    n, k = len(X), len(classes)
-    Y = _onehot(y, classes)
-    w = np.full(n, 1.0 / n)
-    cands = _candidate_thresholds(X)
-    stumps = []
-    for _ in range(rounds):
-        err, j, t, lc, rc = _best_stump(X, Y, w, cands)
-        err = max(err / w.sum(), 1e-10)
-        if err >= 1 - 1.0 / k:
-            break
-        alpha = np.log((1 - err) / err) + np.log(k - 1) if k > 1 else 1.0
-        pred = np.where(X[:, j] <= t, lc, rc)
-        miss = pred != np.searchsorted(classes, y)
-        w = w * np.exp(alpha * miss)
-        w /= w.sum()
-        stumps.append([j, t, lc, rc, alpha])
-    return {"stumps": np.array(stumps, dtype=float).reshape(-1, 5), "k": np.array([k])}
+    return softmax(scores_sums(m, X))
 
 
 def scores_ada(m, X):
-    k = int(m["k"][0])
-    S = np.zeros((len(X), k))
-    for j, t, lc, rc, alpha in m["stumps"]:
-        pred = np.where(X[:, int(j)] <= t, int(lc), int(rc))
-        S[np.arange(len(X)), pred] += alpha
-    total = S.sum(axis=1, keepdims=True)
-    return np.where(total > 0, S / np.where(total > 0, total, 1), 1.0 / k)
-
-
-def fit_gbt(X, y, classes, rounds=40, rate=0.2):
-    n, k = len(X), len(classes)
-    Y = _onehot(y, classes)
-    base = np.log(Y.mean(axis=0) + 1e-9)
-    F_ = np.tile(base, (n, 1))
-    cands = _candidate_thresholds(X, 8)
-    masks = [(X[:, j][:, None] <= ths[None, :]).astype(float) for j, ths in enumerate(cands)]
-    trees = []
-    for _ in range(rounds):
-        R = Y - _softmax(F_)
-        for c in range(k):
-            r = R[:, c]
-            total = r.sum()
-            best = (-np.inf, 0, 0.0, 0.0, 0.0)
-            for j, M in enumerate(masks):
-                nl = M.sum(axis=0)
-                nr = n - nl
-                ok = (nl > 0) & (nr > 0)
-                if not ok.any():
-                    continue
-                sl = r @ M
-                sr = total - sl
-                # the split with the smallest squared error has the largest
-                # sum of squared side totals over side sizes
-                gain = np.where(ok, sl * sl / np.maximum(nl, 1) + sr * sr / np.maximum(nr, 1), -np.inf)
-                i = int(np.argmax(gain))
-                if gain[i] > best[0]:
-                    best = (gain[i], j, float(cands[j][i]), sl[i] / nl[i], sr[i] / nr[i])
-            _, j, t, lv, rv = best
-            F_[:, c] += rate * np.where(X[:, j] <= t, lv, rv)
-            trees.append([c, j, t, lv, rv])
-    return {"trees": np.array(trees, dtype=float).reshape(-1, 5), "base": base, "rate": np.array([rate])}
+    """Each class's share of the stumps' votes."""
+    votes = np.zeros((len(X), int(m["k"][0])))
+    for j, t, left, right, alpha in m["stumps"]:
+        votes[np.arange(len(X)), np.where(X[:, int(j)] <= t, left, right).astype(int)] += alpha
+    total = votes.sum(axis=1, keepdims=True)
+    return np.where(total > 0, votes / np.where(total > 0, total, 1), 1.0 / votes.shape[1])
+
+
+def tree_nodes(tree, X):
+    """The node where each row ends in a tree of rows (feature or -1, cut, value);
+    node i has the children 2i and 2i + 1, and the root is node 1."""
+    at, rows = np.ones(len(X), dtype=np.int64), np.arange(len(X))
+    while True:
+        feature = tree[at, 0].astype(np.int64)
+        inner = feature >= 0
+        if not inner.any():
+            return at
+        at = np.where(inner, 2 * at + (X[rows, np.maximum(feature, 0)] > tree[at, 1]), at)
+
+
+def boosted_scores(m, X):
+    """The sums over all trees, before they become probabilities."""
+    scores = np.tile(m["base"], (len(X), 1))
+    for trees in m["trees"]:
+        for c, tree in enumerate(trees):
+            scores[:, c] += tree[tree_nodes(tree, X), 2]
+    return scores
 
 
 def scores_gbt(m, X):
-    S = np.tile(m["base"], (len(X), 1))
-    for c, j, t, lv, rv in m["trees"]:
-        S[:, int(c)] += m["rate"][0] * np.where(X[:, int(j)] <= t, lv, rv)
-    return _softmax(S)
+    return softmax(boosted_scores(m, X))
 
 
-FIT = {"lr": fit_lr, "ada": fit_ada, "gbt": fit_gbt}
 SCORE = {"lr": scores_lr, "lda": scores_probable, "nb": scores_probable, "ada": scores_ada, "gbt": scores_gbt, "ridge": scores_sums}
 
 
-def fit(model: str, X: np.ndarray, y: np.ndarray, classes: np.ndarray) -> dict:
-    params = FIT[model](X, y, classes)
-    params["classes"] = classes.astype(float)
-    return params
-
-
 def predict(params: dict, model: str, X: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     S = SCORE[model](params, X)
     return params["classes"][S.argmax(axis=1)], S

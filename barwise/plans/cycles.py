@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from barwise.functions.guards import ts_from_millis
 from barwise.functions.prices import medprice
 from barwise.operators import cycles as cy
 from barwise.operators.kernels import double_outputs, run_kernel
 from barwise.operators.series import BARS, masked
 from barwise.plans.common import PRICES_ONLY, clean_bars
+from barwise.sources import tables
 
 MAMA_LOOKBACK = 32
 CYCLE_LOOKBACK = 63
@@ -113,15 +115,19 @@ def mavp_frame(df: DataFrame, x: str, period: str, min_period: int = 2, max_peri
     return d.select("coin", "ts", F.col("_p").alias("period"), masked(F.when(F.col("_p").isNotNull(), avg), F.col("_rn"), max_period - 1).alias("mavp"))
 
 
-def ta_mavp(spark: SparkSession, base_dir: str, min_period: int = 2, max_period: int = 30) -> DataFrame:
-    """Moving average of the close whose period follows the market's own
-    dominant cycle: each bar's period is the Hilbert dominant cycle period
-    of the median price (from row 32), bounded to [2, 30] rows."""
-    b = clean_bars(spark, base_dir, PRICES_ONLY)
-    d = b.select("coin", "ts", "close", medprice().alias("x"))
+def with_periods(bars: DataFrame, periods: DataFrame) -> DataFrame:
+    """``bars`` with the ``period`` set for their coin and minute, NULL where none is.
+    Repeated settings count once; of different ones for a minute the longest does."""
+    once = periods.groupBy("coin", ts_from_millis("open_time").alias("ts")).agg(F.max("period").alias("period"))
+    return bars.join(once, ["coin", "ts"], "left")
 
-    def kern(a):
-        return {"cycle": cy.masked_from(cy.hilbert(a["x"])["smooth_period"], MAMA_LOOKBACK)}
 
-    k = run_kernel(d, kern, ["x"], double_outputs("cycle"), passthrough=["close"])
-    return mavp_frame(k, "close", "cycle", min_period, max_period)
+def ta_mavp(spark: SparkSession, base_dir: str, min_period: int = 2, max_period: int = 30) -> DataFrame:
+    """Moving average of the close over as many bars as the table ``ma_periods`` sets
+    for the coin and minute: whole bars only, held within [2, 30].
+
+    Columns: coin, ts, period (as used), mavp.  Both are NULL in minutes without a
+    period, and mavp also on a coin's first 29 bars.
+    """
+    bars = clean_bars(spark, base_dir, PRICES_ONLY).select("coin", "ts", "close")
+    return mavp_frame(with_periods(bars, tables.read_ma_periods(spark, base_dir)), "close", "period", min_period, max_period)

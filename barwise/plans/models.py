@@ -2,10 +2,9 @@
 cross-validated candidates, metrics, leaderboard, model store and batch
 scoring.
 
-Naive Bayes, linear discriminant and ridge are fitted from sums that Spark
-adds up for all coins, horizons and folds at once; the candidates that need
-several passes see one group's training window at a time.  Metrics, rankings
-and the leaderboard are Spark aggregates and windows.
+All candidates are fitted from sums that Spark adds up for all coins, horizons
+and folds at once, in one pass or in several.  Metrics, rankings and the
+leaderboard are Spark aggregates and windows.
 """
 
 from __future__ import annotations
@@ -30,7 +29,8 @@ from pyspark.sql.types import (
 from barwise.config import checkpoint_root, table_state, workspace_path
 from barwise.operators import learners as lrn
 from barwise.operators import regimes as rg
-from barwise.operators.linear_models import FIT_SCHEMA, KEY, SOLVE, fit_from_sums
+from barwise.operators.iterated_models import START, fit_in_passes
+from barwise.operators.linear_models import KEY, SOLVE, fit_from_sums
 from barwise.plans.leadlag import MAX_LAG, lead_lag_edges
 from barwise.plans.regimes import RegimeInputs
 from barwise.sources import components
@@ -216,35 +216,15 @@ PRED_SCHEMA = StructType(
 )
 
 
-def _fit_group(rows: pd.DataFrame) -> pd.DataFrame:
-    x, y = np.stack(rows["features"]), rows["y"].to_numpy(dtype="int64")
-    classes = np.unique(y)
-    out = []
-    for model in rows["models"].iloc[0]:
-        try:
-            if len(classes) < 2:
-                raise ValueError("fewer than two classes in training rows")
-            params, status = lrn.dumps(lrn.fit(model, x, y, classes)), "ok"
-        except (ValueError, ArithmeticError, np.linalg.LinAlgError) as error:
-            params, status = None, f"failed: {error}"[:200]
-        out.append((*rows[KEY].iloc[0], model, params, status))
-    return pd.DataFrame(out, columns=[*KEY, "model", "params", "status"])
-
-
 def fitted(matrix: DataFrame, models: tuple[str, ...] = lrn.MODELS, chosen: DataFrame | None = None) -> DataFrame:
     """Each of ``models`` per coin, horizon and fold, learned from the training rows
     of ``matrix``; with ``chosen`` (coin, horizon, model) only those."""
     train = matrix.where(F.col("role") == "train")
-    summed = tuple(m for m in models if m in SOLVE)
-    others = [m for m in models if m not in SOLVE]
+    summed, passed = (tuple(m for m in models if m in ways) for ways in (SOLVE, START))
     parts = [fit_from_sums(train, summed)] if summed else []
-    if others:
-        if chosen is None:
-            rows = train.withColumn("models", F.array(*map(F.lit, others)))
-        else:
-            wanted = chosen.where(F.col("model").isin(others)).select("coin", "horizon", F.array("model").alias("models"))
-            rows = train.join(wanted, ["coin", "horizon"])
-        parts.append(rows.groupBy(*KEY).applyInPandas(_fit_group, FIT_SCHEMA))
+    if passed:
+        wanted = train if chosen is None else train.join(chosen.where(F.col("model").isin(*passed)), ["coin", "horizon"], "left_semi")
+        parts.append(fit_in_passes(wanted, passed, chosen))
     fits = reduce(DataFrame.unionByName, parts)
     return fits if chosen is None else fits.join(chosen, ["coin", "horizon", "model"], "left_semi")
 
@@ -309,7 +289,7 @@ def model_ada(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def model_gbt(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cross-validated gradient-boosted stumps per coin and horizon."""
+    """Cross-validated gradient-boosted trees per coin and horizon."""
     return _model_cv(spark, base_dir, "gbt")
 
 

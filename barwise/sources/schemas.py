@@ -74,12 +74,21 @@ COIN_PAIRS = StructType(
     ]
 )
 
+MA_PERIODS = StructType(
+    [
+        StructField("coin", StringType()),
+        StructField("open_time", LongType()),
+        StructField("period", DoubleType()),
+    ]
+)
+
 BY_NAME = {
     "klines": KLINES,
     "trades": TRADES,
     "strategies": STRATEGIES,
     "ext_series": EXT_SERIES,
     "coin_pairs": COIN_PAIRS,
+    "ma_periods": MA_PERIODS,
 }
 
 # Columns of the clean bar table, in order.

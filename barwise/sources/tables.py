@@ -33,6 +33,10 @@ def read_coin_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "coin_pairs")
 
 
+def read_ma_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "ma_periods")
+
+
 def read_csv_series(spark: SparkSession, path: str, schema, timestamp_format: str | None = None) -> DataFrame:
     """A delivered CSV file (or folder of files) with a header row, read with
     an explicit schema; join it to bars by time with

@@ -92,3 +92,23 @@ def test_cycle_measures_follow_waves_of_known_period():
         assert np.abs(h["trendline"][300:] - 100).max() < 0.3
         assert h["trendmode"][300:].mean() < 0.3
     assert cy.hilbert(100 * 1.01**rows)["trendmode"][300:].mean() > 0.9
+
+
+def test_reversal_stop_lies_beyond_the_reversal_bar():
+    """The last bar makes a new high of 15 and falls through the stop."""
+    high, low = np.array([10.0, 11, 12, 13, 15]), np.array([9.0, 10, 11, 12, 5])
+    assert cy.parabolic_sar(high, low, signed=True)[-1] == -15.0
+
+
+def test_mavp_takes_periods_from_their_table(spark, tmp_path):
+    """Closes 1 to 6: a repeated period, a fraction, bounds, NULL and none at all."""
+    minute = 60_000
+    bars = [("A", i * minute, *[float(i + 1)] * 4, 1.0, i * minute + 59_999) for i in range(6)]
+    spark.createDataFrame(bars, "coin string, open_time long, open double, high double, low double, close double, volume double, close_time long").selectExpr(
+        "*", "volume as quote_volume", "1L as number_of_trades", "volume as taker_buy_base_volume", "volume as taker_buy_quote_volume", "'0' as na", "timestamp'2024-01-01' as loaded_at"
+    ).write.parquet(f"{tmp_path}/klines.parquet")
+    periods = [("A", 0, 2.0), ("A", minute, 2.0), ("A", 2 * minute, 2.9), ("A", 2 * minute, 2.9), ("A", 3 * minute, 45.0), ("A", 4 * minute, None), ("B", 5 * minute, 3.0)]
+    spark.createDataFrame(periods, "coin string, open_time long, period double").write.parquet(f"{tmp_path}/ma_periods.parquet")
+    got = C.ta_mavp(spark, str(tmp_path), 1, 3).orderBy("ts").collect()
+    assert [r["period"] for r in got] == [2, 2, 2, 3, None, None]
+    assert [r["mavp"] for r in got] == [None, None, 2.5, 3.0, None, None]

@@ -6,7 +6,6 @@ import datetime as dt
 from types import SimpleNamespace
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from barwise.config import table_state
@@ -17,18 +16,6 @@ from barwise.plans import models as M
 T0 = dt.datetime(2026, 3, 2)
 
 
-@pytest.mark.parametrize("model", L.FIT)
-def test_learners_separate_three_regimes(model):
-    rng = np.random.default_rng(3)
-    centres = np.array([[-3.0, 0.0], [0.0, 3.0], [3.0, 0.0]])
-    y = rng.integers(1, 4, size=900)
-    X = centres[y - 1] + rng.normal(scale=0.6, size=(900, 2))
-    params = L.fit(model, X[:600], y[:600], np.array([1, 2, 3]))
-    pred, scores = L.predict(L.loads(L.dumps(params)), model, X[600:])
-    assert scores.shape == (300, 3)
-    assert (pred == y[600:]).mean() > 0.9
-
-
 def test_models_from_sums_separate_three_regimes(spark):
     rng = np.random.default_rng(3)
     centres = np.array([[-3.0, 0.0, 1.0], [0.0, 3.0, 1.0], [3.0, 0.0, 1.0]])  # the last feature never changes
