@@ -127,9 +127,9 @@ def with_references(pages: DataFrame, least: int = LEAST_SHARED) -> DataFrame:
     itself and for pages that share nothing."""
     data = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     keyed = pages.select("page_id", "url", "html", F.when(F.octet_length(data) >= least, F.sha2(data, 256)).alias("same"))
-    shared = keyed.where("same is not null").groupBy("same").agg(F.max("page_id").alias("largest"), F.count("*").alias("n")).where("n > 1")
+    shared = keyed.where("same is not null").groupBy("same").agg(F.max("page_id").alias("largest"), F.count("*").alias("n")).where("n > 1 and largest is not null")
     refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("largest")), F.col("largest"))
-    return tables.join_by_size(keyed, shared.where("largest is not null"), ["same"], "n", "largest").select("page_id", "url", "html", refers_to.alias("refers_to"))
+    return tables.join_by_size(keyed, tables.stored(shared), ["same"], "n", "largest").select("page_id", "url", "html", refers_to.alias("refers_to"))
 
 
 def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z") -> None:
