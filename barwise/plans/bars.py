@@ -3,6 +3,8 @@ and element-wise transforms."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,11 +52,9 @@ def load_bars_range(spark: SparkSession, base_dir: str, start_date=None, end_dat
 
 def load_bars_from_second_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """``load_bars_range`` from the day after the earliest bar, open-ended."""
-    first_ms = (
-        raw_klines(spark, base_dir).agg(F.min("open_time")).collect()[0][0]
-    )
-    import datetime as dt
-
+    first_ms = raw_klines(spark, base_dir).agg(F.min("open_time")).first()[0]
+    if first_ms is None:  # no bars
+        return load_bars_range(spark, base_dir)
     start = dt.datetime.fromtimestamp(first_ms / 1000, tz=dt.timezone.utc).date() + dt.timedelta(days=1)
     return load_bars_range(spark, base_dir, start_date=start, end_date=None)
 

@@ -8,6 +8,7 @@ once however many features are requested.
 
 from __future__ import annotations
 
+from collections import Counter
 from typing import Any, Callable
 
 import numpy as np
@@ -258,11 +259,19 @@ def _natr(a, n):
         return np.where(np.isnan(atr), np.nan, np.where(c < EPS, 0.0, 100.0 * atr / c))
 
 
-def _column_name(name: str, params: dict, part: str) -> str:
-    values = [v if isinstance(v, str) else f"{v:g}".replace(".", "p").replace("-", "m") for _, v in sorted(params.items())]
+def _column_name(name: str, params: dict, part: str, spelled: bool = False) -> str:
+    """The indicator, its parameters (with their names if ``spelled``) and the part."""
+    values = [(k + "_" if spelled else "") + (v if isinstance(v, str) else f"{v:g}".replace(".", "p").replace("-", "m")) for k, v in sorted(params.items())]
     return "_".join(filter(None, (name.lower(), *values, part)))
 
 
+def _alike(specs: list[tuple[str, dict]]) -> set[str]:
+    """Names that different settings would share if only their values were given."""
+    settings = {(name.upper(), tuple(sorted(params.items()))) for name, params in specs}
+    counted = Counter(_column_name(name, dict(params), "") for name, params in settings)
+    return {name for name, n in counted.items() if n > 1}
+
+
 def with_indicators(bars: DataFrame, specs: list[tuple[str, dict]]) -> DataFrame:
     """Apply indicators chosen by name with default or given parameters.
 
@@ -271,7 +280,11 @@ def with_indicators(bars: DataFrame, specs: list[tuple[str, dict]]) -> DataFrame
     share two window layers, and recurrence-class indicators share one kernel
     call per coin that carries the other columns through.  Unknown names, and
     parameters for a candle pattern, raise ``ValueError`` when the plan is
-    built."""
+    built.
+
+    Columns are named for the indicator and its values, as ``sma_20``; where that
+    would be the same for two settings, parameters are named too, as ``apo_fast_5``."""
+    alike = _alike(specs)
     shapes = {*candles.pattern_names({1, 2, 3, 4, 5})}
     win: dict[str, Column] = {}
     inputs: dict[str, Column] = {}
@@ -281,12 +294,13 @@ def with_indicators(bars: DataFrame, specs: list[tuple[str, dict]]) -> DataFrame
         key = name.upper()
         if params.get("matype", 0) != 0 and key + "_MA" in KERNEL:
             key += "_MA"
+        spelled = _column_name(name, params, "") in alike
         if key in WINDOW:
             inputs |= INPUTS.get(key, lambda q: {})(params)
             for part, col in WINDOW[key](params).items():
-                win[_column_name(key, params, part)] = col
+                win[_column_name(key, params, part, spelled)] = col
         elif key in KERNEL:
-            kern_specs.append((key, params))
+            kern_specs.append((key, params, spelled))
         elif key in shapes and not params:
             chosen[key.lower()] = None
         else:
@@ -307,9 +321,9 @@ def with_indicators(bars: DataFrame, specs: list[tuple[str, dict]]) -> DataFrame
     # run once on a three-row series to name the output columns
     probe = {c: np.linspace(1.0, 2.0, 3) for c in base_cols}
     plan = {}
-    for key, params in kern_specs:
+    for key, params, spelled in kern_specs:
         fn = KERNEL[key][1]
-        plan[_column_name(key, params, "")] = (fn, params, {part: _column_name(key, params, part) for part in fn(probe, params)})
+        plan[_column_name(key, params, "", spelled)] = (fn, params, {part: _column_name(key, params, part, spelled) for part in fn(probe, params)})
     outputs = [column for _, _, parts in plan.values() for column in parts.values()]
 
     def kernel(a):
@@ -319,7 +333,7 @@ def with_indicators(bars: DataFrame, specs: list[tuple[str, dict]]) -> DataFrame
             out |= {column: found[part] for part, column in parts.items()}
         return out
 
-    needed = sorted({c for key, params in kern_specs for c in (*KERNEL[key][0], *(v for v in params.values() if isinstance(v, str)))})
+    needed = sorted({c for key, params, _ in kern_specs for c in (*KERNEL[key][0], *(v for v in params.values() if isinstance(v, str)))})
     k = run_kernel(layer, kernel, needed, double_outputs(*outputs), passthrough=carry)
     return k.select("coin", "ts", *carry, *outputs)
 

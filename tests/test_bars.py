@@ -43,3 +43,11 @@ def test_load_bars_range_bounds(spark, sf0001):
 def test_load_bars_range_pushes_filter(spark, sf0001):
     plan = P.load_bars_range(spark, sf0001, "2026-01-01", None)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(open_time), GreaterThanOrEqual(open_time" in plan
+
+
+def test_no_bars_no_rows(spark, tmp_path):
+    from barwise.plans import bars
+    from barwise.sources import schemas
+
+    spark.createDataFrame([], schemas.KLINES).write.parquet(f"{tmp_path}/klines.parquet")
+    assert bars.load_bars_from_second_day(spark, str(tmp_path)).count() == 0

@@ -163,3 +163,14 @@ def test_stored_forests_isolate_outliers(spark):
     forest = {"nodes": nodes[nodes["coin"] == "BUSDT"].drop(columns="coin").to_numpy(float), "psi": np.array([100]), "trees": np.array([50])}
     usual, far = learners.forest_scores(forest, np.array([[0.0] * len(FEATURES), [9.0] * len(FEATURES)]))
     assert usual < 0.5 < far
+
+
+def test_settings_with_equal_values_keep_their_columns(spark):
+    import datetime as dt
+
+    from barwise.plans.pipeline import with_indicators
+
+    rows = [("A", dt.datetime(2024, 1, 1, 0, i), *[float(i % 7 + 1)] * 4, 1.0) for i in range(40)]
+    bars = spark.createDataFrame(rows, "coin string, ts timestamp, open double, high double, low double, close double, volume double")
+    got = with_indicators(bars, [("APO", {"fast": 5}), ("APO", {"slow": 5}), ("SMA", {"n": 5})])
+    assert got.columns == ["coin", "ts", "apo_fast_5", "apo_slow_5", "sma_5"]
