@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,8 @@ UNKNOWN = "und"
 #: N-grams are counted in so many hash cells, whatever the corpus holds.
 CELLS = 1 << 20
 GRAM = 3
+#: So many n-grams are held as numbers at a time, however long a text is.
+PART = 1 << 18
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9), np.uint64(0xD6E8FEB86659FD93))
 
 
@@ -32,21 +35,23 @@ def _letters() -> np.ndarray:
     return np.fromiter((chr(i).isalpha() for i in range(0x110000)), dtype=bool, count=0x110000)
 
 
-def gram_cells(text: str | None) -> np.ndarray:
-    """The hash cell of every n-gram of a text, repeats included: lower-case
-    letters, with each run of anything else as one blank, also at both ends.
-    Empty if the text has no letter."""
+def gram_parts(text: str | None) -> Iterator[np.ndarray]:
+    """The hash cell of every n-gram of a text, repeats included, in arrays of
+    bounded length: lower-case letters, with each run of anything else as one
+    blank, also at both ends.  Nothing if the text has no letter."""
     codes = np.frombuffer((text or "").lower().encode("utf-32-le"), dtype=np.uint32)
     letter = _letters()[codes]
     if not letter.any():
-        return np.zeros(0, dtype=np.int64)
-    codes = np.concatenate([[0], np.where(letter, codes, 0), [0]]).astype(np.uint64)
+        return
+    codes = np.concatenate([[0], np.where(letter, codes, 0), [0]]).astype(np.uint32)
     codes = codes[np.concatenate([[True], (codes[1:] != 0) | (codes[:-1] != 0)])]
-    mixed = np.zeros(max(len(codes) - GRAM + 1, 0), dtype=np.uint64)
-    for k in range(GRAM):
-        mixed = (mixed ^ codes[k : k + len(mixed)]) * _MIX[0]
-        mixed ^= mixed >> np.uint64(29)
-    return (mixed % np.uint64(CELLS)).astype(np.int64)
+    for at in range(0, len(codes) - GRAM + 1, PART):
+        part = codes[at : at + PART + GRAM - 1].astype(np.uint64)
+        mixed = np.zeros(len(part) - GRAM + 1, dtype=np.uint64)
+        for k in range(GRAM):
+            mixed = (mixed ^ part[k : k + len(mixed)]) * _MIX[0]
+            mixed ^= mixed >> np.uint64(29)
+        yield (mixed % np.uint64(CELLS)).astype(np.int64)
 
 
 @dataclass(frozen=True)
@@ -69,12 +74,14 @@ class LanguageFilter:
     def coverage(self, text: str | None) -> np.ndarray | None:
         """The share of the text's n-grams in each language, corrected for false
         positives; None if the text has no letter."""
-        cells = gram_cells(text)
-        if not len(cells):
+        hits, grams = np.zeros(len(self.languages)), 0
+        for cells in gram_parts(text):
+            found = self.containing(cells)
+            hits += [((found[:, i // 64] >> np.uint64(i % 64)) & np.uint64(1)).sum() for i in range(len(self.languages))]
+            grams += len(cells)
+        if not grams:
             return None
-        found = self.containing(cells)
-        hits = np.array([((found[:, i // 64] >> np.uint64(i % 64)) & np.uint64(1)).sum() for i in range(len(self.languages))], dtype=float)
-        return np.clip((hits / len(cells) - self.false_rate) / (1 - self.false_rate), 0, 1)
+        return np.clip((hits / grams - self.false_rate) / (1 - self.false_rate), 0, 1)
 
     def predict(self, text: Column) -> Column:
         """struct<lang, score>: the language that covers most of a text (of
@@ -117,8 +124,16 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     totals: dict[str, np.ndarray] = {}
     for batch in batches:
         for language, texts in batch.groupby("lang")["text"]:
-            cells = np.concatenate([np.zeros(0, dtype=np.int64), *map(gram_cells, texts)])
-            totals[language] = totals.get(language, 0) + np.bincount(cells, minlength=CELLS)
+            total = totals.setdefault(language, np.zeros(CELLS, dtype=np.int64))
+            waiting, grams = [], 0
+            for cells in chain.from_iterable(map(gram_parts, texts)):
+                waiting.append(cells)
+                grams += len(cells)
+                if grams >= PART:
+                    total += np.bincount(np.concatenate(waiting), minlength=CELLS)
+                    waiting, grams = [], 0
+            if waiting:
+                total += np.bincount(np.concatenate(waiting), minlength=CELLS)
     for language, counts in totals.items():
         seen = np.flatnonzero(counts)
         yield pd.DataFrame({"lang": language, "cell": seen, "n": counts[seen]})

@@ -122,6 +122,16 @@ def test_filter_holds_every_gram_of_a_large_alphabet(spark):
     assert all((model.coverage(text)[model.languages.index(lang)] > 0.99) for text, lang in rows[::25])
 
 
+def test_long_texts_are_read_in_parts(monkeypatch):
+    text = "Ein Satz, 12 Wörter -- und noch ein Satz. " * 20
+    whole = np.concatenate(list(langid.gram_parts(text)))
+    monkeypatch.setattr(langid, "PART", 7)
+    parts = list(langid.gram_parts(text))
+    assert max(map(len, parts)) == 7
+    assert np.array_equal(np.concatenate(parts), whole)
+    assert not list(langid.gram_parts("12 -- 3")) and not list(langid.gram_parts(None))
+
+
 def test_sources_that_begin_alike_lie_apart(spark):
     rows = [(i, f"common_crawl_{'ab'[i % 2]}", i % 7) for i in range(480)]
     got = rows_of(shards.hilbert_shards(spark.createDataFrame(rows, "doc_id long, source string, size long"), ["source", "size"], 24, ["doc_id"]))
