@@ -31,19 +31,28 @@ from barwise.operators import learners as lrn
 from barwise.operators import regimes as rg
 from barwise.operators.iterated_models import START, fit_in_passes
 from barwise.operators.linear_models import KEY, SOLVE, fit_from_sums
+from barwise.operators.scan import CHUNK_MS
+from barwise.plans.features import basket_beta_frame
 from barwise.plans.leadlag import MAX_LAG, lead_lag_edges
-from barwise.plans.regimes import RegimeInputs
+from barwise.plans.recursive import directional_movement_frame, rsi_bollinger_frame
+from barwise.plans.regimes import RegimeInputs, outlier_forests
 from barwise.sources import components
 
 ANCHORS = ("ORBXUSDT", "KELQUSDT")
 ANCHOR_FEATURES = ("pct_change_1", "pct_change_5", "pct_change_10")
-NUMERIC = list(rg.FEATURES) + [f"{a.lower()}_{f}" for a in ANCHORS for f in ANCHOR_FEATURES] + ["leaders_pct_change_1"]
+#: What a model sees of its coin and of each leader: returns, relative strength, place
+#: between the outer bands, beta against all coins and strength of the trend.
+SERIES = (*rg.FEATURES, "rsi", "bbp_2", "beta_avg", "adx")
+#: So many of a coin's strongest leaders have features of their own.
+SLOTS = range(1, 4)
+NUMERIC = [*SERIES, *[f"{a.lower()}_{f}" for a in ANCHORS for f in ANCHOR_FEATURES], *[f"leader{i}_{f}" for i in SLOTS for f in SERIES], "leaders_pct_change_1"]
 CLUSTERS = [f + "_clust" for f in rg.FEATURES]
-CATEGORICAL = [*CLUSTERS, "outlier"]
+FLAGS = ["outlier", *[f"leader{i}_outlier" for i in SLOTS]]
+CATEGORICAL = [*CLUSTERS, *FLAGS]
 FEATURES = NUMERIC + CATEGORICAL
 #: Regimes above the first, each of which has a 0/1 column in the model matrix.
 REGIMES = range(2, rg.MAX_K + 1)
-ENCODED = [*NUMERIC, *[f"{c}_{k}" for c in CLUSTERS for k in REGIMES], "outlier"]
+ENCODED = [*NUMERIC, *[f"{c}_{k}" for c in CLUSTERS for k in REGIMES], *FLAGS]
 
 
 # ---------------------------------------------------------------- outliers
@@ -55,54 +64,69 @@ OUTLIER_SCHEMA = StructType(
 )
 
 
-def _outlier_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    X = pdf[list(rg.FEATURES)].to_numpy(dtype="float64", na_value=np.nan)
-    complete = np.isfinite(X).all(axis=1)
-    train = complete & (pdf["is_train"].to_numpy())
-    out = pd.DataFrame({"coin": pdf["coin"], "ts": pdf["ts"]})
-    flag = pd.array([None] * len(pdf), dtype="Int32")
-    score = np.full(len(pdf), np.nan)
-    if train.sum() >= 2:
-        forest = lrn.fit_forest(X[train])
-        s = lrn.forest_scores(forest, X[complete])
-        score[complete] = s
-        flag[np.flatnonzero(complete)] = np.where(s > 0.5, -1, 1)
-    out["outlier"] = flag
-    out["anomaly_score"] = score
-    return out
-
-
-def outlier_frame(inputs: RegimeInputs) -> DataFrame:
-    """Per coin: an isolation forest (100 trees of 100 samples) fitted on the
-    coin's complete training rows of its five returns; every row is flagged
-    1 (inlier) or -1 (outlier), NULL when a return is missing."""
-    split = inputs.split().select("coin", "ts", (F.col("split") == "train").alias("is_train"))
-    d = inputs.changes.join(split, on=["coin", "ts"], how="left").withColumn(
-        "is_train", F.coalesce(F.col("is_train"), F.lit(False))
-    )
-    return d.groupBy("coin").applyInPandas(_outlier_group, OUTLIER_SCHEMA)
+def _marked(bars: pd.DataFrame, forest: pd.DataFrame) -> pd.DataFrame:
+    x = bars[list(rg.FEATURES)].to_numpy(dtype="float64", na_value=np.nan)
+    complete = np.isfinite(x).all(axis=1)
+    score = np.full(len(bars), np.nan)
+    drawn = forest.loc[forest["node"] == 0, "size"]  # rows that each tree was grown from
+    if complete.any() and drawn.max() > 1:
+        nodes = forest[["tree", "node", "feature", "split", "left", "right", "size"]].to_numpy(dtype=float)
+        score[complete] = lrn.forest_scores({"nodes": nodes, "psi": [drawn.max()], "trees": [len(drawn)]}, x[complete])
+    flag = pd.array(np.where(score > 0.5, -1, 1), dtype="Int32")
+    flag[np.isnan(score)] = pd.NA
+    return pd.DataFrame({"coin": bars["coin"], "ts": bars["ts"], "outlier": flag, "anomaly_score": score})
+
+
+def outlier_marks(changes: DataFrame, forests: DataFrame, chunk_ms: int = CHUNK_MS) -> DataFrame:
+    """(coin, ts, outlier, anomaly_score): 1 for an inlier, -1 for an outlier, NULL
+    where a return is missing or the coin has no forest.  A task scores one time
+    chunk of one coin."""
+    rows = changes.select("coin", "ts", *rg.FEATURES, F.floor(F.unix_millis("ts") / F.lit(chunk_ms)).alias("chunk"))
+    by = ("coin", "chunk")
+    copies = rows.select(*[F.col(c).alias(c) for c in by]).distinct().join(forests, "coin")
+    return rows.groupBy(*by).cogroup(copies.groupBy(*by)).applyInPandas(_marked, OUTLIER_SCHEMA)
 
 
 def outlier_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per coin, isolation-forest flags of every bar (1 inlier, -1 outlier, NULL when incomplete)."""
-    return outlier_frame(RegimeInputs(spark, base_dir))
+    inputs = RegimeInputs(spark, base_dir)
+    return outlier_marks(inputs.changes, outlier_forests(inputs.train_changes()))
 
 
 # ---------------------------------------------------------------- prepared rows
 
 
-def leader_returns(inputs: RegimeInputs, max_lag: int = MAX_LAG) -> DataFrame:
-    """Mean one-row return of each coin's influential leaders at each time;
-    leaders are found on training rows only, at lags up to ``max_lag`` rows."""
+def series_values(inputs: RegimeInputs, forests: DataFrame) -> DataFrame:
+    """(coin, ts, ``SERIES``, outlier) of every bar."""
+    frames = [rsi_bollinger_frame(inputs.bars), basket_beta_frame(inputs.bars), directional_movement_frame(inputs.bars), outlier_marks(inputs.changes, forests)]
+    joined = reduce(lambda a, b: a.join(b, ["coin", "ts"], "left"), frames, inputs.changes)
+    return joined.select("coin", "ts", *SERIES, "outlier")
+
+
+def ranked_leaders(inputs: RegimeInputs, max_lag: int = MAX_LAG) -> DataFrame:
+    """(coin, leader, place): each coin's influential leaders, the strongest first.
+    They are found on training rows only, at lags up to ``max_lag`` rows."""
     train = inputs.split().filter(F.col("split") == "train").select("coin", "ts")
     edges = lead_lag_edges(inputs.bars.join(train, on=["coin", "ts"]), max_lag)
-    leaders = edges.filter(F.col("influential")).select(F.col("follower").alias("coin"), F.col("leader"))
-    lr = inputs.changes.select(F.col("coin").alias("leader"), "ts", F.col("pct_change_1").alias("lr"))
-    return leaders.join(lr, on="leader").groupBy("coin", "ts").agg(F.avg("lr").alias("leaders_pct_change_1"))
+    strongest = Window.partitionBy("follower").orderBy(F.abs("corr").desc(), "leader")
+    return edges.filter("influential").select(F.col("follower").alias("coin"), "leader", F.row_number().over(strongest).alias("place"))
+
 
+def with_leaders(rows: DataFrame, values: DataFrame, leaders: DataFrame) -> DataFrame:
+    """``rows`` with the ``SERIES`` and outlier flag of each coin's strongest leaders at
+    the same time, and the mean one-row return of all its leaders.  What a coin has
+    no leader for is 0; a leader without a bar leaves NULL."""
+    theirs = leaders.join(values.withColumnRenamed("coin", "leader"), "leader")
+    placed = {f"leader{i}_{f}": F.max(F.when(F.col("place") == i, F.col(f))) for i in SLOTS for f in (*SERIES, "outlier")}
+    seen = theirs.groupBy("coin", "ts").agg(*[c.alias(name) for name, c in placed.items()], F.avg("pct_change_1").alias("leaders_pct_change_1"))
+    joined = rows.join(seen, ["coin", "ts"], "left").join(leaders.groupBy("coin").agg(F.max("place").alias("_leaders")), "coin", "left")
+    lacking = {name: int(name[len("leader")]) for name in placed} | {"leaders_pct_change_1": 1}
+    found = F.coalesce("_leaders", F.lit(0))
+    return joined.withColumns({name: F.when(found < i, F.lit(0)).otherwise(F.col(name)) for name, i in lacking.items()}).drop("_leaders")
 
-def anchor_returns(inputs: RegimeInputs) -> DataFrame:
-    a = inputs.changes.filter(F.col("coin").isin(*ANCHORS))
+
+def anchor_returns(values: DataFrame) -> DataFrame:
+    a = values.filter(F.col("coin").isin(*ANCHORS))
     aggs = []
     for anchor in ANCHORS:
         for f in ANCHOR_FEATURES:
@@ -110,15 +134,17 @@ def anchor_returns(inputs: RegimeInputs) -> DataFrame:
     return a.groupBy("ts").agg(*aggs)
 
 
-def prepared_rows(inputs: RegimeInputs) -> DataFrame:
-    """Per (coin, ts): split, the model features (own returns and regimes,
-    anchor returns, leaders' mean return, outlier flag) and the forward
-    regime targets."""
+def prepared_rows(inputs: RegimeInputs, leaders: DataFrame | None = None, forests: DataFrame | None = None) -> DataFrame:
+    """Per (coin, ts): split, the model features (the coin's own, its regimes, the
+    anchors' returns, its leaders' features, outlier flags) and the forward regime
+    targets.  Leaders and forests are found on training rows unless given."""
+    checkpoint_root(inputs.bars.sparkSession)
+    leaders = ranked_leaders(inputs).checkpoint() if leaders is None else leaders
+    values = series_values(inputs, outlier_forests(inputs.train_changes()) if forests is None else forests).checkpoint()
     d = (
-        inputs.changes.join(inputs.labels(), on=["coin", "ts"], how="left")
-        .join(anchor_returns(inputs), on="ts", how="left")
-        .join(leader_returns(inputs), on=["coin", "ts"], how="left")
-        .join(outlier_frame(inputs).select("coin", "ts", "outlier"), on=["coin", "ts"], how="left")
+        with_leaders(values, values, leaders)
+        .join(inputs.labels(), on=["coin", "ts"], how="left")
+        .join(anchor_returns(values), on="ts", how="left")
         .join(inputs.targets(), on=["coin", "ts"], how="left")
         .join(inputs.split(), on=["coin", "ts"], how="inner")
     )
@@ -126,9 +152,9 @@ def prepared_rows(inputs: RegimeInputs) -> DataFrame:
 
 
 def prepare_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every coin as a target: split rows with its features, the anchors'
-    returns, its leaders' mean return, regime labels, outlier flag and
-    targets (all fitted on training rows only)."""
+    """Every coin as a target: split rows with its features, the anchors' returns,
+    its leaders' features, regime labels, outlier flags and targets (all fitted on
+    training rows only)."""
     return prepared_rows(RegimeInputs(spark, base_dir))
 
 
@@ -141,10 +167,11 @@ def labelled_rows(prepared: DataFrame, horizons=rg.HORIZONS) -> DataFrame:
     return prepared.select("coin", "ts", "split", *FEATURES, F.inline(targets)).where(F.col("y").isNotNull())
 
 
-def fold_rows(prepared: DataFrame, horizons=rg.HORIZONS, folds: int = 3) -> DataFrame:
+def fold_rows(prepared: DataFrame, horizons=rg.HORIZONS, folds: int = 3, embargo: bool = False) -> DataFrame:
     """Labelled training rows replicated into every fold they take part in,
     with ``role`` train or valid (expanding windows, as in
-    ``time_series_folds``)."""
+    ``time_series_folds``).  A label looks ``horizon`` rows ahead: with ``embargo``
+    the rows whose labels reach into the validation block don't train."""
     stacked = labelled_rows(prepared.filter(F.col("split") == "train"), horizons)
     w = Window.partitionBy("coin", "horizon").orderBy("ts")
     d = stacked.withColumns(
@@ -155,9 +182,8 @@ def fold_rows(prepared: DataFrame, horizons=rg.HORIZONS, folds: int = 3) -> Data
     for f in range(1, folds + 1):
         vstart = F.col("n") - (folds + 1 - f) * size
         vend = F.col("n") - (folds - f) * size
-        parts.append(
-            F.when((size > 0) & (F.col("rn") < vend), F.struct(F.lit(f).alias("fold"), F.when(F.col("rn") < vstart, F.lit("train")).otherwise(F.lit("valid")).alias("role")))
-        )
+        role = F.when(F.col("rn") >= vstart, F.lit("valid")).when(F.col("rn") < vstart - (F.col("horizon") if embargo else 0), F.lit("train"))
+        parts.append(F.when((size > 0) & (F.col("rn") < vend) & role.isNotNull(), F.struct(F.lit(f).alias("fold"), role.alias("role"))))
     d = d.withColumn("_f", F.explode(F.filter(F.array(*parts), lambda x: x.isNotNull())))
     return d.select("coin", "horizon", F.col("_f.fold").alias("fold"), F.col("_f.role").alias("role"), "ts", *FEATURES, "y")
 
@@ -180,12 +206,12 @@ def training_fills(rows: DataFrame) -> DataFrame:
 
 
 def encoded(fills: Column | None = None) -> Column:
-    """The model input in the order of ``ENCODED``: numbers and the outlier flag as
+    """The model input in the order of ``ENCODED``: numbers and outlier flags as
     they are, every regime above the first as a 0/1 column.  Without ``fills``
     missing values stay NULL."""
     value = {c: _known(c) if fills is None else F.coalesce(_known(c), fills[i]) for i, c in enumerate(FEATURES)}
     regimes = [(value[c] == k).cast("double") for c in CLUSTERS for k in REGIMES]
-    return F.array(*[value[c] for c in NUMERIC], *regimes, value["outlier"])
+    return F.array(*[value[c] for c in NUMERIC], *regimes, *[value[c] for c in FLAGS])
 
 
 def encoded_rows(rows: DataFrame, fills: DataFrame) -> DataFrame:
@@ -255,10 +281,10 @@ def predictions(rows: DataFrame, fits: DataFrame) -> DataFrame:
     return rows.groupBy(*KEY).cogroup(fits.groupBy(*KEY)).applyInPandas(_predict_group, PRED_SCHEMA)
 
 
-def cross_validated(prepared: DataFrame, models: tuple[str, ...] = lrn.MODELS) -> DataFrame:
+def cross_validated(prepared: DataFrame, models: tuple[str, ...] = lrn.MODELS, embargo: bool = False) -> DataFrame:
     """Metrics of every candidate per coin, horizon and fold.  The model matrix and
     the predictions are stored, so that each model is trained once."""
-    rows = fold_rows(prepared).checkpoint()
+    rows = fold_rows(prepared, embargo=embargo).checkpoint()
     matrix = encoded_rows(rows, training_fills(rows)).checkpoint()
     return fold_metrics(predictions(matrix.where(F.col("role") == "valid"), fitted(matrix, models)).checkpoint())
 
@@ -434,51 +460,40 @@ class Sweep:
         self.version = "models-" + table_state(spark, base_dir, "klines")
 
     def paths(self) -> dict[str, str]:
-        names = {"prepared": "prepared_rows", "metrics": "fold_metrics", "log": "experiment_log", "models": "model_store", "components": "scoring_components"}
+        names = {"prepared": "prepared_rows", "metrics": "fold_metrics", "log": "experiment_log", "models": "model_store", "components": "scoring_components", "leaders": "ranked_leaders"}
         return {k: workspace_path(self.spark, self.base_dir, self.version, name) for k, name in names.items()}
 
     def stored(self) -> dict[str, str] | None:
         """The tables of an earlier complete run over the same bars, if any."""
         paths = self.paths()
-        needed = [paths["prepared"], paths["metrics"], paths["log"], paths["models"], paths["components"] + "/centres", paths["components"] + "/forests"]
+        needed = [paths["prepared"], paths["leaders"], paths["metrics"], paths["log"], paths["models"], paths["components"] + "/centres", paths["components"] + "/forests"]
         return paths if all(components.path_exists(self.spark, p + "/_SUCCESS") for p in needed) else None
 
     def ensure(self) -> dict[str, str]:
         return self.stored() or self.run()
 
-    def run(self) -> dict[str, str]:
+    def run(self, embargo: bool = False) -> dict[str, str]:
         paths = self.paths()
 
         def kept(df: DataFrame, name: str) -> DataFrame:
             df.write.mode("overwrite").parquet(paths[name])
             return self.spark.read.parquet(paths[name])
 
-        prepared = kept(prepared_rows(self.inputs), "prepared")
-        log = kept(leaderboard(kept(cross_validated(prepared), "metrics")), "log")
+        leaders = kept(ranked_leaders(self.inputs), "leaders")
+        components.write_components(self.inputs.fits(), paths["components"], feature_order=ENCODED, forests=outlier_forests(self.inputs.train_changes()))
+        prepared = kept(prepared_rows(self.inputs, leaders, components.read_table(self.spark, paths["components"], "forests")), "prepared")
+        log = kept(leaderboard(kept(cross_validated(prepared, embargo=embargo), "metrics")), "log")
         best = log.where((F.col("rank") == 1) & (F.col("status") == "ok")).select("coin", "horizon", "model")
         save_models(final_models(prepared, best), paths["models"])
-        components.write_components(self.inputs.fits(), paths["components"], feature_order=ENCODED, forests=self.forest_table())
         return paths
 
-    def forest_table(self) -> DataFrame:
-        split = self.inputs.split().select("coin", "ts", (F.col("split") == "train").alias("is_train"))
-        d = self.inputs.changes.join(split, on=["coin", "ts"])
-        schema = StructType([StructField("coin", StringType()), StructField("forest", StringType())])
-
-        def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-            X = pdf[list(rg.FEATURES)].to_numpy(dtype="float64", na_value=np.nan)
-            keep = np.isfinite(X).all(axis=1) & pdf["is_train"].to_numpy()
-            text = lrn.dumps(lrn.fit_forest(X[keep])) if keep.sum() >= 2 else None
-            return pd.DataFrame([{"coin": pdf["coin"].iloc[0], "forest": text}])
 
-        return d.groupBy("coin").applyInPandas(fit, schema)
-
-
-def training_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+def training_sweep(spark: SparkSession, base_dir: str, embargo: bool = False) -> DataFrame:
     """Cross-validate every candidate per coin and horizon, write the
     leaderboard, refit each winner on train plus test and store it with its
-    ordered feature list; return the stored models."""
-    paths = Sweep(spark, base_dir).run()
+    ordered feature list; return the stored models.  With ``embargo`` no
+    candidate is judged on rows that its training labels have seen."""
+    paths = Sweep(spark, base_dir).run(embargo)
     return load_models(spark, paths["models"])
 
 
@@ -542,37 +557,12 @@ def batch_score(spark: SparkSession, base_dir: str) -> DataFrame:
     inputs = sweep.inputs
     centres = components.read_centres(spark, paths["components"])
     labels = rg.assign_labels(inputs.changes, rg.midpoint_table(centres))
-    forests = components.read_table(spark, paths["components"], "forests")
+    values = series_values(inputs, components.read_table(spark, paths["components"], "forests"))
     recent = inputs.split().filter(F.col("split") == "holdout").select("coin", "ts")
-    rows = (
-        inputs.changes.join(recent, on=["coin", "ts"])
-        .join(labels, on=["coin", "ts"], how="left")
-        .join(anchor_returns(inputs), on="ts", how="left")
-        .join(leader_returns(inputs), on=["coin", "ts"], how="left")
-    )
-    flags = _stored_flags(rows, forests)
-    rows = rows.join(flags, on=["coin", "ts"], how="left")
+    values = values.join(recent, on=["coin", "ts"]).checkpoint()
+    rows = with_leaders(values, values, spark.read.parquet(paths["leaders"])).join(labels, on=["coin", "ts"], how="left").join(anchor_returns(values), on="ts", how="left")
     each = rows.select("coin", "ts", *FEATURES, F.explode(F.array(*map(F.lit, rg.HORIZONS))).alias("horizon"), F.lit(None).cast("int").alias("y"))
     preds = stored_predictions(each, load_models(spark, paths["models"]), fill=False)
     return preds.groupBy("coin", "ts").pivot("horizon", list(rg.HORIZONS)).agg(F.first("pred")).select(
         "coin", "ts", *[F.col(str(h)).alias(f"pred_{h}") for h in rg.HORIZONS]
     )
-
-
-def _stored_flags(rows: DataFrame, forests: DataFrame | None) -> DataFrame:
-    schema = StructType([StructField("coin", StringType()), StructField("ts", TimestampType()), StructField("outlier", IntegerType())])
-    if forests is None:
-        return rows.select("coin", "ts", F.lit(None).cast("int").alias("outlier"))
-    d = rows.select("coin", "ts", *rg.FEATURES).join(forests, on="coin", how="left")
-
-    def flag(pdf: pd.DataFrame) -> pd.DataFrame:
-        X = pdf[list(rg.FEATURES)].to_numpy(dtype="float64", na_value=np.nan)
-        complete = np.isfinite(X).all(axis=1)
-        out = pd.array([None] * len(pdf), dtype="Int32")
-        text = pdf["forest"].iloc[0]
-        if text is not None and complete.any():
-            s = lrn.forest_scores(lrn.loads(text), X[complete])
-            out[np.flatnonzero(complete)] = np.where(s > 0.5, -1, 1)
-        return pd.DataFrame({"coin": pdf["coin"], "ts": pdf["ts"], "outlier": out})
-
-    return d.groupBy("coin").applyInPandas(flag, schema)

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from barwise.config import table_state
 from barwise.operators import learners as L
+from barwise.operators import regimes as rg
 from barwise.operators.linear_models import fit_from_sums
+from barwise.operators.scan import CHUNK_MS
 from barwise.plans import models as M
+from barwise.plans.regimes import outlier_forests
 
 T0 = dt.datetime(2026, 3, 2)
 
@@ -39,12 +42,47 @@ def test_leaders_are_found_hours_ahead(spark):
     price = np.random.default_rng(5).uniform(1, 2, 2460)
     rows = [(c, T0 + dt.timedelta(minutes=i), float(price[i + ahead])) for c, ahead in (("AUSDT", 960), ("BUSDT", 0)) for i in range(1500)]
     bars = spark.createDataFrame(rows, "coin string, ts timestamp, open double")
-    inputs = SimpleNamespace(bars=bars, changes=bars.withColumn("pct_change_1", F.col("open")), split=lambda: bars.select("coin", "ts", F.lit("train").alias("split")))
-    got = M.leader_returns(inputs).toPandas().sort_values("ts")
-    assert set(got["coin"]) == {"BUSDT"}
+    inputs = SimpleNamespace(bars=bars, split=lambda: bars.select("coin", "ts", F.lit("train").alias("split")))
+    leaders = M.ranked_leaders(inputs)
+    assert [tuple(r) for r in leaders.collect()] == [("BUSDT", "AUSDT", 1)]
+    values = bars.select("coin", "ts", *[F.col("open").alias(f) for f in M.SERIES], F.lit(1).alias("outlier"))
+    got = M.with_leaders(bars, values, leaders).where("coin = 'BUSDT'").toPandas().sort_values("ts")
     np.testing.assert_array_equal(got["leaders_pct_change_1"], price[960:])
 
 
+def test_rows_hold_the_features_of_two_leaders_by_rank(spark):
+    value = {"AUSDT": 1.0, "BUSDT": 20.0, "CUSDT": 300.0}
+    rows = [(c, T0 + dt.timedelta(minutes=i), *[v + i] * len(M.SERIES), -1 if c == "BUSDT" else 1) for c, v in value.items() for i in range(2) if (c, i) != ("CUSDT", 1)]
+    values = spark.createDataFrame(rows, "coin string, ts timestamp, " + ", ".join(f"{f} double" for f in M.SERIES) + ", outlier int")
+    leaders = spark.createDataFrame([("AUSDT", "CUSDT", 1), ("AUSDT", "BUSDT", 2)], "coin string, leader string, place int")
+    got = {(r["coin"], r["ts"].minute): r for r in M.with_leaders(values, values, leaders).collect()}
+    names = ["adx", "leader1_adx", "leader1_outlier", "leader2_adx", "leader2_outlier", "leader3_adx", "leader3_outlier", "leaders_pct_change_1"]
+    assert [got["AUSDT", 0][n] for n in names] == [1, 300, 1, 20, -1, 0, 0, 160]
+    assert [got["AUSDT", 1][n] for n in names] == [2, None, None, 21, -1, 0, 0, 21]
+    assert [got["BUSDT", 0][n] for n in names] == [20, 0, 0, 0, 0, 0, 0, 0]
+
+
+def test_bars_are_marked_alike_in_chunks(spark):
+    rng = np.random.default_rng(2)
+    rows = [("AUSDT", T0 + dt.timedelta(minutes=i), *(rng.normal(size=5).tolist() if i else [9.0] * 5)) for i in range(300)]
+    rows += [("AUSDT", T0 + dt.timedelta(minutes=300), None, *[0.0] * 4), ("BUSDT", T0, *[0.0] * 5)]
+    changes = spark.createDataFrame(rows, "coin string, ts timestamp, " + ", ".join(f"{f} double" for f in rg.FEATURES))
+    forests = outlier_forests(changes).checkpoint()
+    whole, parts = (M.outlier_marks(changes, forests, ms).toPandas().sort_values(["coin", "ts"], ignore_index=True) for ms in (CHUNK_MS, 60_000 * 50))
+    assert whole.equals(parts)
+    assert whole["outlier"].iloc[0] == -1 and (whole["outlier"].iloc[1:300] == 1).mean() > 0.5
+    assert whole["outlier"].iloc[300:].isna().all()
+
+
+def test_embargo_drops_training_labels_that_reach_into_validation(spark):
+    blank = dict.fromkeys(M.FEATURES)
+    ids = spark.range(40).select(F.lit("AUSDT").alias("coin"), (F.lit(T0) + F.make_dt_interval(mins=F.col("id").cast("int"))).alias("ts"), F.lit("train").alias("split"), F.lit(1).alias("target_5"))
+    prepared = ids.select("*", *[F.lit(v).cast("double").alias(c) for c, v in blank.items()])
+    for embargo, trained in ((False, [10, 20, 30]), (True, [5, 15, 25])):
+        sizes = M.fold_rows(prepared, (5,), embargo=embargo).groupBy("fold").pivot("role").count().orderBy("fold").collect()
+        assert [r["train"] for r in sizes] == trained and [r["valid"] for r in sizes] == [10, 10, 10]
+
+
 def test_gaps_are_filled_from_training_rows_and_regimes_encoded(spark):
     blank = dict.fromkeys(M.FEATURES)
     base = {"coin": "AUSDT", "horizon": 5, "fold": 1}
