@@ -142,8 +142,14 @@ def sos_steady_state(sos: np.ndarray) -> np.ndarray:
     return zi
 
 
-def sos_filter(sos: np.ndarray, x: np.ndarray, zi: np.ndarray) -> np.ndarray:
-    y = np.asarray(x, dtype=float).tolist()
+def padding(sos: np.ndarray) -> int:
+    """Rows of odd reflection that zero-phase filtering puts before and after a series."""
+    return 3 * coefficient_count(sos)
+
+
+def sos_filter(sos: np.ndarray, x: np.ndarray, zi: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``x`` filtered from the state ``zi`` (two numbers a section), and the state after it."""
+    y, after = np.asarray(x, dtype=float).tolist(), []
     for s, z in zip(sos, zi):
         b0, b1, b2, _, a1, a2 = (float(v) for v in s)
         z0, z1 = float(z[0]), float(z[1])
@@ -152,21 +158,22 @@ def sos_filter(sos: np.ndarray, x: np.ndarray, zi: np.ndarray) -> np.ndarray:
             z0 = b1 * xi - a1 * yi + z1
             z1 = b2 * xi - a2 * yi
             y[i] = yi
-    return np.array(y)
+        after.append((z0, z1))
+    return np.array(y), np.array(after)
 
 
 def zero_phase(sos: np.ndarray, x: np.ndarray) -> np.ndarray | None:
     """Forward-backward filtering with odd-reflection padding; None when the
     series is too short for the padding."""
-    pad = 3 * coefficient_count(sos)
+    pad = padding(sos)
     n = len(x)
     if n <= pad:
         return None
     ext = np.concatenate([2 * x[0] - x[pad:0:-1], x, 2 * x[-1] - x[-2 : -pad - 2 : -1]])
     zi = sos_steady_state(sos)
-    fwd = sos_filter(sos, ext, zi * ext[0])
-    back = sos_filter(sos, fwd[::-1], zi * fwd[-1])[::-1]
-    return back[pad : pad + n]
+    fwd, _ = sos_filter(sos, ext, zi * ext[0])
+    back, _ = sos_filter(sos, fwd[::-1], zi * fwd[-1])
+    return back[::-1][pad : pad + n]
 
 
 def filtered(x: np.ndarray, order: int, cutoff, fs: float, btype: str) -> np.ndarray:

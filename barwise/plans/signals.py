@@ -17,7 +17,9 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType, Tim
 from barwise.functions.guards import epoch_day
 from barwise.operators import grid
 from barwise.operators import signal as sg
+from barwise.operators.filters import zero_phase_columns
 from barwise.operators.kernels import double_outputs, run_kernel
+from barwise.operators.scan import CHUNK_MS
 from barwise.plans.common import PRICES_ONLY, clean_bars
 from barwise.plans.leadlag import listed_pairs
 from barwise.sources import tables
@@ -25,21 +27,13 @@ from barwise.sources import tables
 FS_MINUTES = 1440.0  # rows per day for one-minute bars
 
 
-def band_split_frame(bars: DataFrame, fs: float = FS_MINUTES, low: float = 10.0, high: float = 50.0, order: int = 6) -> DataFrame:
-    lp = sg.butter_sos(order, low, fs, "lowpass")
-    bp = sg.butter_sos(order, (low, high), fs, "bandpass")
-    hp = sg.butter_sos(order, high, fs, "highpass")
-
-    def kern(a):
-        x = a["x"]
-        out = {}
-        for name, sos in (("low", lp), ("middle", bp), ("high", hp)):
-            y = sg.zero_phase(sos, x) if np.isfinite(x).all() else None
-            out[name] = np.full(len(x), np.nan) if y is None else y
-        return out
-
-    d = bars.select("coin", "ts", F.col("open").alias("x"))
-    return run_kernel(d, kern, ["x"], double_outputs("low", "middle", "high"))
+def band_split_frame(bars: DataFrame, fs: float = FS_MINUTES, low: float = 10.0, high: float = 50.0, order: int = 6, chunk_ms: int = CHUNK_MS) -> DataFrame:
+    filters = {
+        "low": sg.butter_sos(order, low, fs, "lowpass"),
+        "middle": sg.butter_sos(order, (low, high), fs, "bandpass"),
+        "high": sg.butter_sos(order, high, fs, "highpass"),
+    }
+    return zero_phase_columns(bars, "open", filters, chunk_ms=chunk_ms)
 
 
 def band_split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,22 +43,14 @@ def band_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def frequency_filters_frame(
-    bars: DataFrame, fs: float = FS_MINUTES, low_cut: float = 10.0, high_cut: float = 50.0, order: int = 5
+    bars: DataFrame, fs: float = FS_MINUTES, low_cut: float = 10.0, high_cut: float = 50.0, order: int = 5, chunk_ms: int = CHUNK_MS
 ) -> DataFrame:
-    lp = sg.butter_sos(order, low_cut, fs, "lowpass")
-    hp = sg.butter_sos(order, high_cut, fs, "highpass")
-    bp = sg.butter_sos(order, (low_cut, high_cut), fs, "bandpass")
-
-    def kern(a):
-        x = a["x"]
-        out = {}
-        for name, sos in (("lowpass", lp), ("highpass", hp), ("bandpass", bp)):
-            y = sg.zero_phase(sos, x) if np.isfinite(x).all() else None
-            out[name] = np.full(len(x), np.nan) if y is None else y
-        return out
-
-    d = bars.select("coin", "ts", F.col("open").alias("x"))
-    return run_kernel(d, kern, ["x"], double_outputs("lowpass", "highpass", "bandpass"))
+    filters = {
+        "lowpass": sg.butter_sos(order, low_cut, fs, "lowpass"),
+        "highpass": sg.butter_sos(order, high_cut, fs, "highpass"),
+        "bandpass": sg.butter_sos(order, (low_cut, high_cut), fs, "bandpass"),
+    }
+    return zero_phase_columns(bars, "open", filters, chunk_ms=chunk_ms)
 
 
 def frequency_filters(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ import datetime as dt
 
 import numpy as np
 
+from barwise.operators import signal as sg
+from barwise.operators.filters import zero_phase_columns
 from barwise.plans import signals as S
 
 T0 = dt.datetime(2026, 3, 2)
@@ -47,6 +49,23 @@ def test_too_short_series_gives_null(spark):
     assert d[["low", "middle", "high"]].isna().all().all()
 
 
+def test_filters_in_chunks_equal_the_whole_series(spark):
+    """Also where the first and last chunks hold fewer rows than the padding."""
+    walk = 100 + np.cumsum(np.random.default_rng(4).normal(size=700))
+    rows = [("AUSDT", T0 + dt.timedelta(minutes=i + 55), float(v)) for i, v in enumerate(walk)]
+    rows += [("BUSDT", T0 + dt.timedelta(minutes=i), None if i == 90 else 1.0) for i in range(200)]
+    rows += [("CUSDT", T0 + dt.timedelta(minutes=i), float(i % 9)) for i in range(30)]
+    filters = {"low": sg.butter_sos(6, 10, 1440, "lowpass"), "middle": sg.butter_sos(6, (10, 50), 1440, "bandpass"), "high": sg.butter_sos(5, 50, 1440, "highpass")}
+    bars = spark.createDataFrame(rows, "coin string, ts timestamp, open double")
+    got = zero_phase_columns(bars, "open", filters, chunk_ms=60 * 60_000).toPandas().sort_values(["coin", "ts"]).set_index("coin")
+    assert len(got) == len(rows)
+    for name, sos in filters.items():
+        np.testing.assert_allclose(got.loc["AUSDT", name], sg.zero_phase(sos, walk), atol=1e-6)
+        assert got.loc["BUSDT", name].isna().all()
+        short = sg.zero_phase(sos, np.arange(30) % 9.0)
+        assert got.loc["CUSDT", name].isna().all() if short is None else np.allclose(got.loc["CUSDT", name], short, atol=1e-6)
+
+
 def test_identical_series_are_in_sync(spark):
     bars = sine_bars(spark, {"AUSDT": 20, "BUSDT": 20})
     pairs = spark.createDataFrame([(1, "AUSDT", "BUSDT"), (2, "AUSDT", "AUSDT")], "pair_id bigint, left_coin string, right_coin string")
