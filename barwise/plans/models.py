@@ -29,9 +29,11 @@ from pyspark.sql.types import (
 from barwise.config import checkpoint_root, table_state, workspace_path
 from barwise.operators import learners as lrn
 from barwise.operators import regimes as rg
+from barwise.operators.backtest import fixed_share_ledger
 from barwise.operators.iterated_models import START, fit_in_passes
 from barwise.operators.linear_models import KEY, SOLVE, fit_from_sums
 from barwise.operators.scan import CHUNK_MS
+from barwise.operators.series import BARS
 from barwise.plans.features import basket_beta_frame
 from barwise.plans.leadlag import MAX_LAG, lead_lag_edges
 from barwise.plans.recursive import directional_movement_frame, rsi_bollinger_frame
@@ -521,6 +523,12 @@ def stored_predictions(rows: DataFrame, models: DataFrame, fill: bool) -> DataFr
     return predictions(matrix.withColumn("fold", F.lit(0)), fits.withColumn("fold", F.lit(0)))
 
 
+def highest_regimes(spark: SparkSession, uri: str) -> DataFrame:
+    """(coin, horizon, highest): the regime of the largest returns over each horizon."""
+    horizon = F.regexp_extract("feature", r"(\d+)$", 1).cast("int").alias("horizon")
+    return components.read_centres(spark, uri).groupBy("coin", horizon).agg(F.max("cluster").alias("highest"))
+
+
 def holdout_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """How the stored models do on the holdout period, which no fit has seen.
 
@@ -536,7 +544,7 @@ def holdout_report(spark: SparkSession, base_dir: str) -> DataFrame:
     w = Window.partitionBy("coin").orderBy("ts")
     later = F.array(*[F.struct(F.lit(h).alias("horizon"), F.lead(f"pct_change_{h}", h).over(w).alias("later")) for h in rg.HORIZONS])
     returns = sweep.inputs.changes.select("coin", "ts", later.alias("r")).select("coin", "ts", F.inline("r"))
-    highest = components.read_centres(spark, paths["components"]).groupBy("coin", F.regexp_extract("feature", r"(\d+)$", 1).cast("int").alias("horizon")).agg(F.max("cluster").alias("highest"))
+    highest = highest_regimes(spark, paths["components"])
     judged = found.join(returns, ["coin", "ts", "horizon"], "left").join(usual, ["coin", "horizon"], "left").join(highest, ["coin", "horizon"], "left")
     report = judged.groupBy("coin", "horizon").agg(
         F.count(F.lit(1)).alias("labelled_rows"),
@@ -566,3 +574,19 @@ def batch_score(spark: SparkSession, base_dir: str) -> DataFrame:
     return preds.groupBy("coin", "ts").pivot("horizon", list(rg.HORIZONS)).agg(F.first("pred")).select(
         "coin", "ts", *[F.col(str(h)).alias(f"pred_{h}") for h in rg.HORIZONS]
     )
+
+
+def prediction_portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trade on the stored models' predictions alone: per coin and horizon, hold 100
+    shares while the highest regime is predicted, and write down cash and stock."""
+    sweep = Sweep(spark, base_dir)
+    paths = sweep.ensure()
+    each = F.array(*[F.struct(F.lit(h).alias("horizon"), F.col(f"pred_{h}").alias("prediction")) for h in rg.HORIZONS])
+    scored = batch_score(spark, base_dir).select("coin", "ts", F.inline(each))
+    kept = scored.join(load_models(spark, paths["models"]), ["coin", "horizon"], "left_semi")
+    judged = kept.join(highest_regimes(spark, paths["components"]), ["coin", "horizon"], "left")
+    prices = sweep.inputs.bars.select("coin", "ts", F.col("open").alias("price")).join(sweep.inputs.changes.select("coin", "ts", F.col("pct_change_1").alias("base_return")), ["coin", "ts"])
+    signal = F.coalesce(F.col("prediction") == F.col("highest"), F.lit(False)).cast("int").alias("signal")
+    signals = judged.join(prices, ["coin", "ts"]).select("coin", "horizon", "ts", "prediction", signal, "price", "base_return")
+    ledger = fixed_share_ledger(signals, BARS.with_keys("horizon"))
+    return ledger.select("coin", "horizon", "ts", "prediction", "signal", "positions", "price", "base_return", "cash", "stock", "total", "returns")
