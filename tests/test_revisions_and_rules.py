@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barwise.operators import indicators as ind
+from barwise.operators.leadlag import all_lagged_correlations, lagged_correlations, pair_series
 from barwise.plans import bars
 from barwise.plans.leadlag import lead_lag_edges
 from barwise.sources import strategies as st
@@ -78,3 +79,19 @@ def test_lead_lag_finds_a_known_shift(spark):
     edge = lead_lag_edges(spark.createDataFrame(rows, "coin string, ts timestamp, open double"), max_lag=9).collect()
     assert [(e["leader"], e["follower"], e["lag"]) for e in edge] == [("AUSDT", "BUSDT", 9)]
     assert edge[0]["corr"] == pytest.approx(1.0)
+
+
+def test_all_pairs_agree_with_listed_pairs_in_any_groups_and_chunks(spark):
+    rng = np.random.default_rng(8)
+    rows = [(c, T0 + dt.timedelta(minutes=i), 7.0 if c == "DUSDT" else float(rng.uniform(1, 2))) for c in ("AUSDT", "BUSDT", "CUSDT", "DUSDT", "EUSDT") for i in range(200) if rng.uniform() < 0.7]
+    bars = spark.createDataFrame(rows, "coin string, ts timestamp, open double")
+    coins = sorted({r[0] for r in rows})
+    pairs = spark.createDataFrame([(10 * i + j, a, b) for i, a in enumerate(coins) for j, b in enumerate(coins) if a < b], "pair_id bigint, left_coin string, right_coin string")
+    lags = [-30, -3, 0, 4, 50]
+    columns = ["left_coin", "right_coin", "lag", "rows", "corr"]
+    want = lagged_correlations(pair_series(bars, pairs), lags).join(pairs, "pair_id").select(columns).toPandas().sort_values(columns[:3], ignore_index=True)
+    everything = all_lagged_correlations(bars, lags, size=2, chunk_ms=17 * 60_000)
+    got = everything.toPandas().sort_values(columns[:3], ignore_index=True)
+    assert len(got) == 50 and got[columns[:4]].equals(want[columns[:4]].astype(got[columns[:4]].dtypes))
+    np.testing.assert_allclose(got["corr"], want["corr"], atol=1e-12)
+    assert got["corr"].isna().sum() == 20
