@@ -134,3 +134,15 @@ def test_lead_lag_on_listed_pairs_agrees_with_all_pairs(spark, sf001):
     row = listed.iloc[0]
     same = everything[(everything.leader == row.leader) & (everything.follower == row.follower)]
     assert len(same) == 1 and abs(same.iloc[0]["corr"] - row["corr"]) < 1e-12
+
+
+def test_clustering_takes_few_steps_for_many_values(monkeypatch):
+    calls = []
+    costs = rg._segment_costs
+    monkeypatch.setattr(rg, "_segment_costs", lambda *a: calls.append(1) or costs(*a))
+    values = np.random.default_rng(6).normal(size=4000)
+    sse = rg.optimal_partitions(values)[2]
+    assert len(calls) <= 9 * 12  # halving 4,000 values twelve times for each further cluster
+    cut = np.sort(values)
+    split = min(cut[:i].var() * i + cut[i:].var() * (4000 - i) for i in range(1, 4000))
+    assert np.isclose(sse[2], split)
