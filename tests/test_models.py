@@ -132,3 +132,19 @@ def test_metrics_of_perfect_and_inverted_scores(spark):
     assert m.loc["broken", "status"].startswith("failed") and np.isnan(m.loc["broken", "accuracy"])
     lb = M.leaderboard(M.fold_metrics(preds)).toPandas().set_index("model")
     assert lb.loc["good", "rank"] == 1 and lb.loc["broken", "rank"] == 3
+
+
+def test_folds_are_found_without_shuffling_features(spark):
+    ids = spark.range(40).select(F.lit("AUSDT").alias("coin"), F.timestamp_seconds("id").alias("ts"), F.lit("train").alias("split"), F.lit(1).alias("target_5"))
+    prepared = ids.select("*", *[F.col("ts").cast("double").alias(c) for c in M.FEATURES])
+    plan = M.fold_rows(prepared, (5,))._jdf.queryExecution().optimizedPlan().toString()
+    assert "adx" not in plan[plan.index("Window") :] and "strategy=broadcast" in plan
+
+
+def test_rows_without_a_label_are_predicted(spark):
+    fit = L.dumps({"linear": np.array([[-1.0], [1.0]]), "constant": np.zeros(2), "classes": np.array([1, 2])})
+    fits = spark.createDataFrame([("AUSDT", 5, 0, "ridge", fit, "ok")], "coin string, horizon int, fold int, model string, params string, status string")
+    rows = [("AUSDT", 5, 0, T0 + dt.timedelta(minutes=i), [x], y) for i, (x, y) in enumerate([(3.0, None), (-3.0, 1), (None, None)])]
+    table = spark.createDataFrame(rows, "coin string, horizon int, fold int, ts timestamp, features array<double>, y int")
+    got = M.predictions(table, fits).orderBy("ts").collect()
+    assert [(r["ts"], r["y"], r["pred"]) for r in got] == [(rows[0][3], None, 2), (rows[1][3], 1, 1), (rows[2][3], None, None)]
