@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from barwise.config import table_state
 from barwise.operators import learners as L
+from barwise.operators import linear_models
 from barwise.operators import regimes as rg
 from barwise.operators.linear_models import fit_from_sums
 from barwise.operators.scan import CHUNK_MS
@@ -148,3 +149,26 @@ def test_rows_without_a_label_are_predicted(spark):
     table = spark.createDataFrame(rows, "coin string, horizon int, fold int, ts timestamp, features array<double>, y int")
     got = M.predictions(table, fits).orderBy("ts").collect()
     assert [(r["ts"], r["y"], r["pred"]) for r in got] == [(rows[0][3], None, 2), (rows[1][3], 1, 1), (rows[2][3], None, None)]
+
+
+def test_candidates_learn_from_the_model_matrix(spark):
+    """Models of ``judged_rows`` predict as those learned from ``encoded_rows``."""
+    rng = np.random.default_rng(4)
+    n = 200
+    rows = []
+    for i in range(n):
+        value = {c: None if rng.random() < 0.1 else float(rng.normal()) for c in M.NUMERIC} | {c: int(rng.integers(1, 5)) for c in M.CLUSTERS} | {c: int(rng.choice([-1, 1])) for c in M.FLAGS}
+        y = None if i % 50 == 7 else 1 + int((value["adx"] or 0) > 0)
+        rows.append(("AUSDT", T0 + dt.timedelta(minutes=i), "train", *[value[c] for c in M.FEATURES], *[y if h == 5 else None for h in rg.HORIZONS]))
+    schema = "coin string, ts timestamp, split string, " + ", ".join([*[f"{c} double" for c in M.NUMERIC], *[f"{c} int" for c in M.CATEGORICAL], *[f"target_{h} int" for h in rg.HORIZONS]])
+    prepared = spark.createDataFrame(rows, schema)
+    got = M.judged_rows(prepared, ("lda",)).toPandas()
+    folds = M.fold_rows(prepared)
+    matrix = M.encoded_rows(folds, M.training_fills(folds)).toPandas().sort_values(["fold", "ts"])
+    for fold in (1, 2, 3):
+        train, valid = (matrix[(matrix["fold"] == fold) & (matrix["role"] == role)] for role in ("train", "valid"))
+        (_, params, _), = linear_models.train(np.stack(train["features"]), train["y"].to_numpy(), ("lda",))
+        pred, scores = L.predict(params, "lda", np.stack(valid["features"]))
+        mine = got[got["fold"] == fold]
+        assert mine["y"].tolist() == valid["y"].tolist() and mine["pred"].tolist() == pred.tolist()
+        np.testing.assert_allclose(np.stack(mine["scores"]), scores, atol=1e-9)
