@@ -172,3 +172,25 @@ def test_candidates_learn_from_the_model_matrix(spark):
         mine = got[got["fold"] == fold]
         assert mine["y"].tolist() == valid["y"].tolist() and mine["pred"].tolist() == pred.tolist()
         np.testing.assert_allclose(np.stack(mine["scores"]), scores, atol=1e-9)
+    metrics = M.cross_validated(prepared, ("lda",))
+    assert sorted(metrics.collect()) == sorted(M.fold_metrics(M.judged_rows(prepared, ("lda",))).collect())
+
+
+def test_counts_of_predictions_give_the_auc_with_ties():
+    rng = np.random.default_rng(6)
+    y, scores = rng.integers(1, 4, 60), rng.integers(0, 5, (60, 3)).astype(float)
+    lines = list(M.counted(("lda", "AUSDT", 5, 1), y, scores.argmax(axis=1) + 1, np.array([1, 2, 3]), scores, "ok"))
+    for i, c in enumerate((1, 2, 3)):
+        own, others = scores[y == c, i], scores[y != c, i]
+        wins = (own[:, None] > others).sum() + (own[:, None] == others).sum() / 2
+        mine = [line for line in lines if line[5] == i]
+        assert sum(line[-1] for line in mine) == wins and sum(line[-2] for line in mine) == len(y)
+
+
+def test_bars_get_leaders_without_being_joined(spark):
+    schema = "coin string, ts timestamp, " + ", ".join(f"{f} double" for f in M.SERIES) + ", outlier int"
+    leaders = spark.createDataFrame([("AUSDT", "BUSDT", 1)], "coin string, leader string, place int")
+    values = spark.createDataFrame([("AUSDT", T0, *[1.0] * len(M.SERIES), 1)], schema)
+    plan = M.with_leaders(values, values, leaders)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert joins and all("Cross" in line or "strategy=broadcast" in line for line in joins)
