@@ -24,6 +24,12 @@ from barwise.operators.series import BARS, SeriesSpec
 KernelFn = Callable[[Mapping[str, np.ndarray]], Mapping[str, np.ndarray]]
 
 
+def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows dealt out by key for work that takes long and little data: by their size
+    alone Spark would give most keys to one task."""
+    return rows.repartition(4 * rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def run_kernel(
     df: DataFrame,
     fn: KernelFn,

@@ -18,7 +18,7 @@ from barwise.functions.guards import epoch_day
 from barwise.operators import grid
 from barwise.operators import signal as sg
 from barwise.operators.filters import zero_phase_columns
-from barwise.operators.kernels import double_outputs, run_kernel
+from barwise.operators.kernels import dealt_out, double_outputs, run_kernel
 from barwise.operators.scan import CHUNK_MS
 from barwise.plans.common import PRICES_ONLY, clean_bars
 from barwise.plans.leadlag import listed_pairs
@@ -65,11 +65,18 @@ def _interpolated_pair_coins(bars: DataFrame, pairs: DataFrame) -> DataFrame:
     dropped."""
     g = grid.align_grid(bars, values=("open",))
     coins = pairs.select(F.col("left_coin").alias("coin")).union(pairs.select(F.col("right_coin").alias("coin"))).distinct()
-    g = g.join(coins, on="coin", how="left_semi")
+    g = dealt_out(g.join(coins, on="coin", how="left_semi"), "coin")
     filled = grid.gap_fill(g, "open")
     return filled.filter(F.col("interp").isNotNull()).select("coin", "ts", F.col("interp").alias("x"))
 
 
+def _paired(series: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The series of both coins of every pair, with ``pair_id`` and ``side`` (0 for the
+    left coin).  The pairs go to the rows, which are derived once."""
+    sides = F.inline(F.array(*[F.struct(F.col(c).alias("coin"), F.lit(i).alias("side")) for i, c in enumerate(("left_coin", "right_coin"))]))
+    return series.join(F.broadcast(pairs.select("pair_id", sides)), on="coin")
+
+
 def phase_synchrony_frame(bars: DataFrame, pairs: DataFrame, fs: float = FS_MINUTES, low: float = 10.0, high: float = 50.0, order: int = 6) -> DataFrame:
     """1 - sin(|phase_left - phase_right| / 2) at every common time, with
     each phase taken once per coin (not per pair) from the band-passed,
@@ -85,10 +92,9 @@ def phase_synchrony_frame(bars: DataFrame, pairs: DataFrame, fs: float = FS_MINU
         return {"phase": sg.analytic_phase(y)}
 
     phase = run_kernel(series, kern, ["x"], double_outputs("phase"))
-    lp = phase.select(F.col("coin").alias("left_coin"), "ts", F.col("phase").alias("pl"))
-    rp = phase.select(F.col("coin").alias("right_coin"), "ts", F.col("phase").alias("pr"))
-    j = valid.select("pair_id", "left_coin", "right_coin").join(lp, on="left_coin").join(rp, on=["right_coin", "ts"])
-    return j.select("pair_id", "ts", (F.lit(1.0) - F.sin(F.abs(F.col("pl") - F.col("pr")) / 2)).alias("sync"))
+    left, right = (F.max(F.when(F.col("side") == side, F.col("phase"))) for side in (0, 1))
+    both = _paired(phase, valid).groupBy("pair_id", "ts").agg(left.alias("pl"), right.alias("pr"), F.count(F.lit(1)).alias("sides"))
+    return both.where(F.col("sides") == 2).select("pair_id", "ts", (F.lit(1.0) - F.sin(F.abs(F.col("pl") - F.col("pr")) / 2)).alias("sync"))
 
 
 def phase_synchrony(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -143,10 +149,8 @@ def dtw_alignment_frame(bars: DataFrame, pairs: DataFrame, daily: bool = True) -
     be z-scored (constant) is left blank."""
     valid = pairs.filter(F.col("left_coin") != F.col("right_coin"))
     series = _interpolated_pair_coins(bars, valid)
-    left = valid.select("pair_id", F.col("left_coin").alias("coin")).join(series, on="coin").withColumn("side", F.lit(0))
-    right = valid.select("pair_id", F.col("right_coin").alias("coin")).join(series, on="coin").withColumn("side", F.lit(1))
-    both = left.unionByName(right).withColumn("day", epoch_day("ts") if daily else F.lit(0))
-    return both.select("pair_id", "day", "side", "ts", "x").groupBy("pair_id", "day").applyInPandas(_warp_group, DTW_SCHEMA)
+    both = _paired(series, valid).withColumn("day", epoch_day("ts") if daily else F.lit(0))
+    return dealt_out(both.select("pair_id", "day", "side", "ts", "x"), "pair_id", "day").groupBy("pair_id", "day").applyInPandas(_warp_group, DTW_SCHEMA)
 
 
 def dtw_alignment(spark: SparkSession, base_dir: str) -> DataFrame:

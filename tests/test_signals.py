@@ -91,3 +91,15 @@ def test_dtw_follows_a_shifted_copy(spark):
     offset = inner["match_row"].astype(int) - inner.index
     assert 4 <= offset.median() <= 6
     assert (d["match_row"].astype(int).diff().dropna() >= 0).all()
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_pairs_share_one_series_a_coin_without_frames_to_its_end(spark):
+    bars = sine_bars(spark, {"AUSDT": 20, "BUSDT": 30}, n=300)
+    pairs = spark.createDataFrame([(1, "AUSDT", "BUSDT"), (2, "BUSDT", "AUSDT")], "pair_id long, left_coin string, right_coin string")
+    plan = plan_of(S.phase_synchrony_frame(bars, pairs))
+    assert plan.count("FlatMapGroupsInPandas") == 1
+    assert "unboundedfollowing" not in plan.lower()
