@@ -211,39 +211,33 @@ def dtw_last_match(a: np.ndarray, b: np.ndarray) -> np.ndarray | None:
     optimal path; None if the inputs are not finite.
 
     The cumulative cost is filled one anti-diagonal at a time (every cell of
-    an anti-diagonal depends only on the two previous ones), so each step is
-    one vectorised NumPy operation.  Ties in the backtrack prefer the
-    diagonal, then the step in ``a``, then the step in ``b``."""
+    an anti-diagonal depends only on the two previous ones).  Along it ``a`` runs
+    forward and ``b`` backward, so all operands are slices, and only each cell's best
+    step is kept.  Ties prefer the diagonal, then the step in ``a``, then the step in
+    ``b``."""
     n, m = len(a), len(b)
     if n == 0 or m == 0 or not (np.isfinite(a).all() and np.isfinite(b).all()):
         return None
-    d = np.abs(a[:, None] - b[None, :])
-    g = np.full((n, m), np.inf)
-    g[0, 0] = d[0, 0]
+    backward = b[::-1]
+    steps = np.zeros((n + m - 1, n), dtype=np.int8)
+    # costs of the last two anti-diagonals by row of ``a``, led by a place for row -1
+    older, old = np.full(n + 1, np.inf), np.full(n + 1, np.inf)
+    old[1] = abs(a[0] - b[0])
     for s in range(1, n + m - 1):
-        i = np.arange(max(0, s - m + 1), min(n - 1, s) + 1)
-        j = s - i
-        diag = np.where((i > 0) & (j > 0), g[np.maximum(i - 1, 0), np.maximum(j - 1, 0)] + 2 * d[i, j], np.inf)
-        up = np.where(i > 0, g[np.maximum(i - 1, 0), j] + d[i, j], np.inf)
-        left = np.where(j > 0, g[i, np.maximum(j - 1, 0)] + d[i, j], np.inf)
-        g[i, j] = np.minimum(diag, np.minimum(up, left))
+        lo, hi = max(0, s - m + 1), min(n - 1, s) + 1
+        d = np.abs(a[lo:hi] - backward[m - 1 - s + lo : m - 1 - s + hi])
+        diagonal, in_a, in_b = older[lo:hi] + 2 * d, old[lo:hi] + d, old[lo + 1 : hi + 1] + d
+        one = np.minimum(in_a, in_b)
+        new = np.full(n + 1, np.inf)
+        new[lo + 1 : hi + 1] = np.minimum(diagonal, one)
+        steps[s, lo:hi] = (diagonal > one) * (1 + (in_a > in_b))
+        older, old = old, new
     last = np.full(n, -1, dtype=np.int64)
     i, j = n - 1, m - 1
     last[i] = j
     while i > 0 or j > 0:
-        if i > 0 and j > 0:
-            cand = (g[i - 1, j - 1] + 2 * d[i, j], g[i - 1, j] + d[i, j], g[i, j - 1] + d[i, j])
-            k = int(np.argmin(cand))
-            if k == 0:
-                i, j = i - 1, j - 1
-            elif k == 1:
-                i -= 1
-            else:
-                j -= 1
-        elif i > 0:
-            i -= 1
-        else:
-            j -= 1
+        step = steps[i + j, i]
+        i, j = i - (step != 2), j - (step != 1)
         last[i] = max(last[i], j)
     return last
 

@@ -103,3 +103,32 @@ def test_pairs_share_one_series_a_coin_without_frames_to_its_end(spark):
     plan = plan_of(S.phase_synchrony_frame(bars, pairs))
     assert plan.count("FlatMapGroupsInPandas") == 1
     assert "unboundedfollowing" not in plan.lower()
+
+
+def test_warping_takes_the_cheapest_path_with_ties_to_the_diagonal():
+    rng = np.random.default_rng(3)
+    for n, m in rng.integers(1, 12, (60, 2)):
+        a, b = rng.integers(0, 3, n).astype(float), rng.integers(0, 3, m).astype(float)
+        cost = {(0, 0): (abs(a[0] - b[0]), None)}
+        for i in range(n):
+            for j in range(m):
+                ways = [(i - 1, j - 1, 2), (i - 1, j, 1), (i, j - 1, 1)]
+                known = [(cost[p, q][0] + w * abs(a[i] - b[j]), (p, q)) for p, q, w in ways if p >= 0 and q >= 0]
+                if known:
+                    cost[i, j] = min(known, key=lambda way: way[0])
+        last, at = {}, (n - 1, m - 1)
+        while at:
+            last[at[0]] = max(last.get(at[0], 0), at[1])
+            at = cost[at][1]
+        assert sg.dtw_last_match(a, b).tolist() == [last[i] for i in range(n)]
+
+
+def test_warping_a_day_of_minutes_needs_little_memory():
+    import tracemalloc
+
+    a, b = np.random.default_rng(5).normal(size=(2, 1440)).cumsum(axis=1)
+    tracemalloc.start()
+    sg.dtw_last_match(a, b)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8e6  # a byte for each cell
