@@ -57,15 +57,16 @@ def normalize_trades(trades: DataFrame) -> DataFrame:
     )
 
 
-def trade_minute_bars(valid_prints: DataFrame) -> DataFrame:
+def trade_minute_bars(valid_prints: DataFrame, tasks: int | None = None) -> DataFrame:
     """One-minute OHLCV bars from valid prints, each trade_id counted once.
 
     The prints are hash-partitioned once by ``(coin, ts)``; copies of a print
     are identical rows and land in the same partition, so removing them and
     building the bar reuse that one shuffle.  A heavily traded symbol spreads
-    over its minutes, so no single task holds a whole symbol."""
+    over its minutes, so no single task holds a whole symbol.  ``tasks`` replaces the
+    session's number of partitions."""
     order = F.struct("trade_time", "trade_id")
-    distinct_prints = valid_prints.repartition("coin", "ts").dropDuplicates(["coin", "ts", "trade_id"])
+    distinct_prints = valid_prints.repartition(*([tasks] if tasks else []), "coin", "ts").dropDuplicates(["coin", "ts", "trade_id"])
     return distinct_prints.groupBy("coin", "ts").agg(
         F.min_by("price", order).alias("open"),
         F.max("price").alias("high"),

@@ -25,6 +25,8 @@ from barwise.streaming import common as sc
 BAR_COLUMNS = [
     "coin", "ts", "open", "high", "low", "close", "volume", "quote_volume", "number_of_trades", "taker_buy_base_volume",
 ]
+#: A task sorts about so many prints: some 300 MB.
+PRINTS_A_TASK = 250_000
 SIGNAL_COLUMNS = ["strategy_id", "coin", "ts", "enter", "exit", "signal"]
 
 
@@ -54,7 +56,9 @@ class TradeBarStream:
             touched.unpersist()
             return
         prints = sc.read_log(spark, self.prints_log).filter(sc.partition_filter(touched))
-        new_bars = sc.with_partition_cols(bar_ops.trade_minute_bars(prints))
+        tasks = -(-prints.count() // PRINTS_A_TASK)
+        usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        new_bars = sc.with_partition_cols(bar_ops.trade_minute_bars(prints, tasks if tasks > usual else None))
         with sc.dynamic_overwrite(spark):
             new_bars.select(*BAR_COLUMNS, *sc.PART_COLS).write.mode("overwrite").partitionBy(*sc.PART_COLS).parquet(
                 self.bars_path

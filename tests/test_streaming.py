@@ -180,3 +180,17 @@ def test_live_signals_across_days_with_late_prints(spark, scratch):
     want = one.signals().toPandas()
     assert len(want) > 1000
     assert_frames_match(got, want, ["strategy_id", "coin", "ts"])
+
+
+def test_more_prints_take_more_tasks(spark, sf0001, scratch, monkeypatch):
+    from barwise.streaming import trade_bars
+
+    used = []
+    build = trade_bars.bar_ops.trade_minute_bars
+    monkeypatch.setattr(trade_bars, "PRINTS_A_TASK", 100)
+    monkeypatch.setattr(trade_bars.bar_ops, "trade_minute_bars", lambda prints, *tasks: used.append((prints.count(), *tasks)) or build(prints, *tasks))
+    job = TradeBarStream(spark, os.path.join(scratch, "out"))
+    job.process(spark.read.parquet(os.path.join(sf0001, "trades.parquet")), 0)
+    (prints, tasks), = used
+    assert tasks == -(-prints // 100) > 8
+    check_against_sql(job.bars(), sf0001, TRADE_BARS_QUERY, ["coin", "ts"])
