@@ -174,3 +174,16 @@ def test_settings_with_equal_values_keep_their_columns(spark):
     bars = spark.createDataFrame(rows, "coin string, ts timestamp, open double, high double, low double, close double, volume double")
     got = with_indicators(bars, [("APO", {"fast": 5}), ("APO", {"slow": 5}), ("SMA", {"n": 5})])
     assert got.columns == ["coin", "ts", "apo_fast_5", "apo_slow_5", "sma_5"]
+
+
+def test_stored_rows_leave_no_shuffle_files(spark):
+    from barwise.config import CLEANUP_CONF, stored
+
+    def shuffles() -> int:
+        return spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().shuffleStatuses().size()
+
+    before, setting = shuffles(), spark.conf.get(CLEANUP_CONF)
+    rows = stored(spark.range(1000).selectExpr("id % 7 AS k").groupBy("k").count(), "counts")
+    assert shuffles() <= before
+    assert sorted(map(tuple, rows.collect())) == [(k, 143 if k < 6 else 142) for k in range(7)]
+    assert spark.conf.get(CLEANUP_CONF) == setting
